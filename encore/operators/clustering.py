@@ -18,6 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from encore import spec as S
+from encore.storage import checkpointed
 from encore.functions.vectors import array_elements, cosine_literal, norm
 from encore.spec import DEFAULT_SPEC, FeatureSpec
 
@@ -75,25 +76,24 @@ def with_assignment(
 ) -> DataFrame:
     """Add the most similar centre and its cosine; ties to the lowest id; zero vector gives nulls.
 
-    Built in stages (vector, norm, one cosine per centre, best) so that each
-    value is computed once and referenced by name, instead of being repeated
-    inside the comparison chain.
+    The best centre is the largest ``(cosine, -cluster)`` pair, so each
+    cosine appears once in the expression; a later filter on the cluster
+    stays small when Spark pushes it down into the scan stage.
     """
-    width = len(cols)
-    xs = [F.col(f"_x{i}") for i in range(width)]
-    staged = df.withColumns({f"_x{i}": c for i, c in enumerate(cols)})
-    staged = staged.withColumn("_norm", norm(xs))
-    staged = staged.withColumns(
-        {f"_cos{c}": cosine_literal(xs, F.col("_norm"), model.centers[c]) for c in model.ids}
+    staged = df.withColumn("_norm", norm(list(cols)))
+    vec_norm = F.col("_norm")
+    pairs = [
+        F.struct(cosine_literal(list(cols), vec_norm, model.centers[c]).alias("cos"), F.lit(-c).alias("neg"))
+        for c in model.ids
+    ]
+    best = F.array_max(F.array(*pairs))
+    assigned = staged.withColumns(
+        {
+            cluster: F.when(vec_norm != 0, -best["neg"]).cast("int"),
+            cosine: F.when(vec_norm != 0, best["cos"]),
+        }
     )
-    cos_cols = [F.col(f"_cos{c}") for c in model.ids]
-    staged = staged.withColumn("_best", F.greatest(*cos_cols) if len(cos_cols) > 1 else cos_cols[0])
-    choice = None
-    for c in model.ids:
-        hit = F.col(f"_cos{c}") == F.col("_best")
-        choice = F.when(hit, F.lit(c)) if choice is None else choice.when(hit, F.lit(c))
-    temps = [f"_x{i}" for i in range(width)] + ["_norm", "_best"] + [f"_cos{c}" for c in model.ids]
-    return staged.withColumns({cluster: choice.cast("int"), cosine: F.col("_best")}).drop(*temps)
+    return assigned.drop("_norm")
 
 
 def assign_clusters(vectors: DataFrame, model: ClusterModel, spec: FeatureSpec = DEFAULT_SPEC) -> DataFrame:
@@ -182,7 +182,8 @@ def kmeans_fit(
     labels = dict(S.CLUSTER_LABELS if labels is None else labels)
     arr = scaled.select(vector_to_array("scaled_features").alias("v"))
     width = len(arr.first()["v"])
-    nonzero = arr.filter(norm(vector_columns(F.col("v"), width)) > 0)
+    # The fit and the refinement rounds each scan the vectors; checkpoint them once.
+    nonzero = checkpointed(arr.filter(norm(vector_columns(F.col("v"), width)) > 0))
     train = nonzero.select(array_to_vector("v").alias("features"))
     fitted = KMeans(
         featuresCol="features",

@@ -9,7 +9,6 @@ from pyspark.sql import functions as F
 from encore import storage
 from encore.operators import clustering, evaluation, features, taste
 from encore.plans.common import FEATURE_NAMES, assigned_catalog, prepared_catalog, stored_model
-from encore.sources.tables import catalog_scan
 
 
 def _weighted(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -138,6 +137,5 @@ def train_and_write(spark: SparkSession, prepared: features.PreparedCatalog, out
 def run_cluster_training(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fit, label and store five cosine clusters with their sizes and a quality score."""
     out = storage.new_run_dir(spark, "cluster_training")
-    prepared = features.prepare_catalog(catalog_scan(spark, data_dir))
-    _, summary = train_and_write(spark, prepared, out)
+    _, summary = train_and_write(spark, prepared_catalog(spark, data_dir), out)
     return summary

@@ -99,3 +99,16 @@ def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None)
     return df.sparkSession.read.schema(df.schema).parquet(path) if not partition_by else (
         df.sparkSession.read.parquet(path).select(*df.columns)
     )
+
+
+def ensure_checkpoint_dir(spark: SparkSession) -> None:
+    """Use the cluster's checkpoint folder; name one under the output root only if none is set."""
+    sc = spark.sparkContext
+    if sc.getCheckpointDir() is None:
+        sc.setCheckpointDir(f"{output_root(spark)}/_checkpoints")
+
+
+def checkpointed(df: DataFrame) -> DataFrame:
+    """Reliable checkpoint of ``df`` to the shared folder, cutting its lineage."""
+    ensure_checkpoint_dir(df.sparkSession)
+    return df.checkpoint(eager=True)
