@@ -41,3 +41,23 @@ def read_catalog_csv(spark: SparkSession, path: str, sep: str = ";") -> DataFram
 def listener_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stored listener documents: key, email and the ranked top tracks as stored."""
     return read_table(spark, data_dir, "listener_docs").select("listener_id", "email", "top_tracks")
+
+
+def stream_table(spark: SparkSession, data_dir: str, name: str, max_files: int | None = None) -> DataFrame:
+    """Stream one input table of ``data_dir`` with its declared schema.
+
+    Files named ``<name>.parquet`` in the folder are picked up as they land;
+    ``max_files`` bounds how many enter each micro-batch.
+    """
+    reader = spark.readStream.schema(TABLE_SCHEMAS[name]).option("pathGlobFilter", f"{name}.parquet")
+    if max_files:
+        reader = reader.option("maxFilesPerTrigger", max_files)
+    return reader.parquet(data_dir)
+
+
+def stream_folder(spark: SparkSession, path: str, name: str, max_files: int | None = None) -> DataFrame:
+    """Stream every Parquet file landing in ``path`` with the schema of table ``name``."""
+    reader = spark.readStream.schema(TABLE_SCHEMAS[name])
+    if max_files:
+        reader = reader.option("maxFilesPerTrigger", max_files)
+    return reader.parquet(path)
