@@ -132,10 +132,14 @@ def best_fuzzy_keys(candidates: DataFrame, dictionary_keys: DataFrame, threshold
     sorted_a = cand.select(F.col("key").alias("title_key"), token_sort(F.col("key")).alias("a"))
     sorted_b = dic.select(F.col("key").alias("matched_key"), token_sort(F.col("key")).alias("b"))
     n_total = F.col("m_a") + F.col("m_b")
+    # Largest edit distance a qualifying pair can have; the banded form of
+    # levenshtein stops early and returns -1 beyond it.
+    max_edits = F.expr(f"CAST(((m_a + m_b) * {200 * q - 2 * p}) div {200 * q} AS INT)")
     scored = (
         pairs.join(sorted_a, "title_key")
         .join(sorted_b, "matched_key")
-        .filter(F.lit(200 * q) * F.levenshtein("a", "b") <= F.lit(200 * q - 2 * p) * n_total)
+        .withColumn("max_edits", max_edits)
+        .filter(F.expr("levenshtein(a, b, max_edits)") >= 0)
         .withColumn("lcs", lcs_length_udf("a", "b"))
         .filter(F.lit(200 * q) * F.col("lcs") >= F.lit(p) * n_total)
         .withColumn("match_score", F.lit(200.0) * F.col("lcs") / n_total)
