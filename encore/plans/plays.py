@@ -53,3 +53,8 @@ def run_track_play_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 def run_late_play_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Late arrivals and duplicate deliveries per day of play."""
     return ops.late_play_report(read_table(spark, data_dir, "plays"))
+
+
+def run_daily_play_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Distinct plays and listeners per UTC day of play, over the deduplicated log."""
+    return ops.daily_play_counts(_plays(spark, data_dir))
