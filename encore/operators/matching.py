@@ -19,8 +19,11 @@ Prefix filtering (Chaudhuri et al., ICDE 2006) turns the count filter into
 an equi-join: order bigram tokens by global rarity and keep only each
 string's first ``tokens - bound + 1`` tokens, with the bound taken at the
 shortest admissible partner. Any qualifying pair shares a token in both
-prefixes, and rare tokens keep the join output small. Survivors of the
-length and edit-distance filters get the exact LCS.
+prefixes. A positional bound (Xiao et al., WWW 2008) then drops pairs whose
+shared prefix tokens, plus the tokens left after the last of them, cannot
+reach the pair's own required overlap. Survivors of the length and
+edit-distance filters get the exact LCS. Rare tokens keep the join small;
+titles built from a small vocabulary prune less.
 """
 
 from __future__ import annotations
@@ -115,20 +118,26 @@ def best_fuzzy_keys(candidates: DataFrame, dictionary_keys: DataFrame, threshold
     )
     prefix = ranked.filter(F.col("r") <= _prefix_length("m", p, q))
     left = prefix.filter(F.col("side") == 0).select(
-        F.col("key").alias("title_key"), F.col("m").alias("m_a"), "bg", "occ"
+        F.col("key").alias("title_key"), F.col("m").alias("m_a"), F.col("r").alias("r_a"), "bg", "occ"
     )
     right = prefix.filter(F.col("side") == 1).select(
-        F.col("key").alias("matched_key"), F.col("m").alias("m_b"), "bg", "occ"
+        F.col("key").alias("matched_key"), F.col("m").alias("m_b"), F.col("r").alias("r_b"), "bg", "occ"
     )
     d = 200 * q - p
     shortest = F.least("m_a", "m_b")
     longest = F.greatest("m_a", "m_b")
-    pairs = (
+    shared = (
         left.join(right, ["bg", "occ"])
         .filter(F.lit(d) * shortest >= F.lit(p) * longest)
-        .select("title_key", "matched_key", "m_a", "m_b")
-        .distinct()
+        .groupBy("title_key", "matched_key", "m_a", "m_b")
+        .agg(F.count(F.lit(1)).alias("shared"), F.max("r_a").alias("last_a"), F.max("r_b").alias("last_b"))
     )
+    # Positional bound: common tokens up to the last shared prefix token are
+    # all in both prefixes (counted in ``shared``); after it, at most the
+    # tokens left on the shorter side. A pair needs 3 * ceil(tN/200) + 1 - N.
+    upper = F.col("shared") + F.least(F.col("m_a") + 1 - F.col("last_a"), F.col("m_b") + 1 - F.col("last_b"))
+    needed = F.expr(f"3 * ((({p} * (m_a + m_b)) + {200 * q - 1}) div {200 * q}) + 1 - (m_a + m_b)")
+    pairs = shared.filter(upper >= needed).select("title_key", "matched_key", "m_a", "m_b")
     sorted_a = cand.select(F.col("key").alias("title_key"), token_sort(F.col("key")).alias("a"))
     sorted_b = dic.select(F.col("key").alias("matched_key"), token_sort(F.col("key")).alias("b"))
     n_total = F.col("m_a") + F.col("m_b")
