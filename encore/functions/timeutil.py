@@ -20,16 +20,14 @@ def utc_date(col: Column) -> Column:
     return F.date_from_unix_date(days)
 
 
-def _micros(moment: datetime) -> int:
-    return int(moment.timestamp()) * MICROS_PER_SECOND
-
-
 def in_utc_year(col: Column, year: int) -> Column:
-    """True when the instant falls in the UTC calendar year ``year``."""
-    start = _micros(datetime(year, 1, 1, tzinfo=timezone.utc))
-    end = _micros(datetime(year + 1, 1, 1, tzinfo=timezone.utc))
-    micros = F.unix_micros(col)
-    return (micros >= F.lit(start)) & (micros < F.lit(end))
+    """True when the instant falls in the UTC calendar year ``year``.
+
+    Compared with timestamp literals, so Parquet scans can skip row groups.
+    """
+    start = datetime(year, 1, 1, tzinfo=timezone.utc)
+    end = datetime(year + 1, 1, 1, tzinfo=timezone.utc)
+    return (col >= F.lit(start)) & (col < F.lit(end))
 
 
 def delay_micros(later: Column, earlier: Column) -> Column:

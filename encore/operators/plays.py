@@ -136,16 +136,19 @@ def late_play_report(raw_plays: DataFrame) -> DataFrame:
 def yearly_listening_summary(plays: DataFrame, catalog: DataFrame, year: int = 2025) -> DataFrame:
     """Per listener year-in-review figures over plays in ``year`` (UTC).
 
-    Plays are first summed per (listener, track); distinct tracks, artists,
-    top track and top artist all come from those sums. Active days come
-    from the distinct (listener, date) pairs.
+    One aggregate per (listener, track, day) feeds everything: plays, first
+    and last play, distinct tracks, top track, active days, and (joined to
+    the catalog) distinct artists and top artist.
     """
     in_year = plays.filter(in_utc_year(F.col("played_at"), year))
-    per_track = in_year.groupBy("listener_id", "track_id").agg(
+    per_day = in_year.groupBy("listener_id", "track_id", utc_date(F.col("played_at")).alias("d")).agg(
         F.count(F.lit(1)).alias("n"),
         F.min("played_at").alias("first_at"),
         F.max("played_at").alias("last_at"),
     )
+    per_track = per_day.groupBy("listener_id", "track_id").agg(
+        F.sum("n").alias("n"), F.min("first_at").alias("first_at"), F.max("last_at").alias("last_at")
+    )
     listener = per_track.groupBy("listener_id").agg(
         F.sum("n").alias("n_plays"),
         F.count("track_id").alias("n_tracks"),
@@ -167,11 +170,8 @@ def yearly_listening_summary(plays: DataFrame, catalog: DataFrame, year: int = 2
             F.min_by("artist_name", F.struct(-F.col("n"), F.col("artist_name"))).alias("top_artist"),
         )
     )
-    days = (
-        in_year.select("listener_id", utc_date(F.col("played_at")).alias("d"))
-        .distinct()
-        .groupBy("listener_id")
-        .agg(F.count(F.lit(1)).alias("active_days"))
+    days = per_day.select("listener_id", "d").distinct().groupBy("listener_id").agg(
+        F.count(F.lit(1)).alias("active_days")
     )
     joined = listener.join(per_artist, "listener_id", "left").join(days, "listener_id", "left")
     return joined.select(

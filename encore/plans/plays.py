@@ -4,7 +4,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from pyspark.sql import functions as F
+
 from encore import storage
+from encore.functions.timeutil import in_utc_year
 from encore.operators import plays as ops
 from encore.sources.tables import catalog_scan, read_table
 
@@ -41,8 +44,13 @@ def run_listeners_from_plays(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def run_yearly_listening_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per listener year-in-review figures for 2025."""
-    return ops.yearly_listening_summary(_plays(spark, data_dir), catalog_scan(spark, data_dir), 2025)
+    """Per listener year-in-review figures for 2025.
+
+    Copies of a play are identical rows, so the year filter runs before
+    deduplication, where it reaches the Parquet scan.
+    """
+    raw = read_table(spark, data_dir, "plays").filter(in_utc_year(F.col("played_at"), 2025))
+    return ops.yearly_listening_summary(ops.plays_dedup(raw), catalog_scan(spark, data_dir), 2025)
 
 
 def run_track_play_counts(spark: SparkSession, data_dir: str) -> DataFrame:
