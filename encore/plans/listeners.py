@@ -22,7 +22,7 @@ def ingest_and_write(raw: DataFrame, out_dir: str) -> tuple[DataFrame, DataFrame
     accepted = payloads.parse_snapshots(classified.filter(F.col("reason").isNull()))
     snapshots = storage.write_table(accepted, f"{out_dir}/snapshots")
     quarantine = classified.filter(F.col("reason").isNotNull())
-    quarantine.write.mode("errorifexists").partitionBy("reason").parquet(f"{out_dir}/quarantine")
+    quarantine.repartition("reason").write.mode("errorifexists").partitionBy("reason").parquet(f"{out_dir}/quarantine")
     spark = raw.sparkSession
     rejected = spark.read.parquet(f"{out_dir}/quarantine").select(
         "snapshot_id", "fetched_at", "received_at", "reason"

@@ -59,7 +59,9 @@ def _write_ingest(batch: DataFrame, batch_id: int, paths: ListenerStreamPaths) -
     accepted = payloads.parse_snapshots(classified.filter(F.col("reason").isNull()))
     accepted.write.mode("overwrite").parquet(f"{paths.snapshots}/batch={batch_id}")
     rejected = classified.filter(F.col("reason").isNotNull())
-    rejected.write.mode("overwrite").partitionBy("reason").parquet(f"{paths.quarantine}/batch={batch_id}")
+    rejected.repartition("reason").write.mode("overwrite").partitionBy("reason").parquet(
+        f"{paths.quarantine}/batch={batch_id}"
+    )
     classified.unpersist()
     spark = batch.sparkSession
     return spark.read.schema(SNAPSHOTS).parquet(f"{paths.snapshots}/batch={batch_id}")
@@ -115,6 +117,8 @@ def start_listener_stream(
     )
 
     def process(batch: DataFrame, batch_id: int) -> None:
+        if batch.isEmpty():
+            return
         snapshots = _write_ingest(batch, batch_id, paths)
         if merge:
             _merge_version(spark, snapshots, batch_id, paths, cards)

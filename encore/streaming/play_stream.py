@@ -12,7 +12,7 @@ Each micro-batch of first copies then updates:
   versions; only listeners touched by the batch are re-ranked;
 * per-day counts: plays are added, and a day's listener count grows by the
   (date, listener) pairs not seen before. Pairs are kept in folders by
-  batch and date, so looking up earlier pairs reads only the touched dates.
+  batch and month, so looking up earlier pairs reads only touched months.
 
 Re-running a batch after a failure rewrites the same folders and versions.
 """
@@ -100,17 +100,23 @@ def _update_daily(spark: SparkSession, batch: DataFrame, batch_id: int, version:
     dated = batch.select("listener_id", utc_date(F.col("played_at")).alias("play_date"))
     pairs = dated.distinct()
     dates = [r["play_date"] for r in pairs.select("play_date").distinct().collect()]
+    months = sorted({d.strftime("%Y-%m") for d in dates})
     if storage.path_exists(spark, paths.pairs) and dates:
         earlier = (
-            spark.read.schema(PAIRS_SCHEMA + ", batch long").option("basePath", paths.pairs)
+            spark.read.schema(PAIRS_SCHEMA + ", batch long, play_month string").option("basePath", paths.pairs)
             .parquet(paths.pairs)
-            .filter((F.col("batch") < batch_id) & F.col("play_date").isin(dates))
+            .filter((F.col("batch") < batch_id) & F.col("play_month").isin(months) & F.col("play_date").isin(dates))
             .select("listener_id", "play_date")
         )
         new_pairs = pairs.join(earlier, ["listener_id", "play_date"], "left_anti")
     else:
         new_pairs = pairs
-    new_pairs.write.mode("overwrite").partitionBy("play_date").parquet(f"{paths.pairs}/batch={batch_id}")
+    # Folders by month keep the file count low; lookups prune by month and
+    # filter by day inside.
+    by_month = new_pairs.withColumn("play_month", F.date_format("play_date", "yyyy-MM"))
+    by_month.repartition("play_month").write.mode("overwrite").partitionBy("play_month").parquet(
+        f"{paths.pairs}/batch={batch_id}"
+    )
     written = spark.read.schema(PAIRS_SCHEMA).parquet(f"{paths.pairs}/batch={batch_id}")
     delta = (
         dated.groupBy("play_date").agg(F.count(F.lit(1)).alias("n_plays"), F.lit(0).cast("long").alias("n_listeners"))
@@ -141,6 +147,8 @@ def start_play_stream(
     firsts = play_stream.withWatermark("logged_at", copy_window).dropDuplicatesWithinWatermark(["play_id"])
 
     def process(batch: DataFrame, batch_id: int) -> None:
+        if batch.isEmpty():
+            return
         batch.select(*PLAY_COLUMNS).write.mode("overwrite").parquet(f"{paths.plays}/batch={batch_id}")
         written = spark.read.schema(PLAYS).parquet(f"{paths.plays}/batch={batch_id}")
         if top_tracks:

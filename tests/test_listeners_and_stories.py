@@ -6,8 +6,6 @@ import json
 import random
 from datetime import datetime, timezone
 
-from pyspark.sql import functions as F
-
 from encore.operators import listeners as ops
 from encore.operators import stories
 from encore.sources import payloads
@@ -164,4 +162,3 @@ def test_lookup_reports_unknown_ids(spark):
     assert found == {1: True, 2: False, 3: False, 4: False}
     lookup = {r["listener_id"]: (r["n_requests"], r["found"]) for r in ops.listener_lookup(requests, docs).collect()}
     assert lookup[None] == (1, False) and lookup["u1"] == (1, True)
-    assert F is not None

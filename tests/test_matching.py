@@ -5,7 +5,6 @@ from __future__ import annotations
 import random
 
 import pytest
-from pyspark.sql import functions as F
 
 from encore.functions.similarity import lcs_length_table
 from encore.operators import matching, titles
@@ -124,4 +123,3 @@ def test_fuzzy_plan_has_no_cartesian_product(spark):
 def test_title_key_column_on_catalog(spark):
     catalog = _catalog(spark, ["Blue Moon (Live) [2011]!"])
     assert titles.normalize_titles(catalog).select("title_key").first()[0] == "blue moon"
-    assert F is not None
