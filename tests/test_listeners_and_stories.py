@@ -121,7 +121,7 @@ def _story_doc(spark, tracks, artists, name="User"):
     return spark.createDataFrame([("u1", "u@x", name, artists, tracks, [], _t(1), _t(1), None, None)], LISTENERS)
 
 
-def test_two_cards_from_reference_fixture(spark):
+def test_two_cards_from_first_track_and_artist(spark):
     docs = _story_doc(
         spark,
         [{"name": "Track 1", "album": {"images": [{"url": "img_url"}]}, "artists": [{"name": "Artist A"}]}],
