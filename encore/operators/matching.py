@@ -23,7 +23,9 @@ prefixes. A positional bound (Xiao et al., WWW 2008) then drops pairs whose
 shared prefix tokens, plus the tokens left after the last of them, cannot
 reach the pair's own required overlap. Survivors of the length and
 edit-distance filters get the exact LCS. Rare tokens keep the join small;
-titles built from a small vocabulary prune less.
+titles built from a small vocabulary prune less, which is why the join runs
+as a cascade: a strict threshold first (short prefixes, few pairs), and the
+loose one only for the keys still unmatched.
 """
 
 from __future__ import annotations
@@ -35,7 +37,8 @@ from pyspark.sql import functions as F
 
 from encore.functions.similarity import lcs_length_udf
 from encore.functions.text import strip_space, title_key, token_sort
-from encore.spec import FUZZY_THRESHOLD, MISSING_EMAIL
+from encore.spec import FUZZY_CASCADE, FUZZY_THRESHOLD, MISSING_EMAIL
+from encore.storage import checkpointed
 
 _PAD_START = "\u0001"
 _PAD_END = "\u0002"
@@ -73,7 +76,7 @@ def _threshold_parts(threshold) -> tuple[int, int]:
     return p, q
 
 
-def _bigram_tokens(keys: DataFrame, p: int, q: int) -> DataFrame:
+def _bigram_tokens(keys: DataFrame) -> DataFrame:
     """Prefix tokens of each key: (key, m, bg, occ) for the first rarest tokens.
 
     ``m`` is the token-sorted length; tokens are end-padded bigrams numbered
@@ -98,28 +101,30 @@ def _prefix_length(m: str, p: int, q: int):
     return F.expr(f"least({m} + 1, greatest(1, {m} + 2 - {bound}))")
 
 
-def best_fuzzy_keys(candidates: DataFrame, dictionary_keys: DataFrame, threshold=FUZZY_THRESHOLD) -> DataFrame:
-    """Best dictionary key for each candidate key, kept when it reaches ``threshold``.
+def _ranked_tokens(cand: DataFrame, dic: DataFrame) -> DataFrame:
+    """Bigram tokens of both sides with each string's tokens ranked by global rarity.
 
-    Inputs hold distinct keys in a column ``title_key``. The best score wins,
-    ties going to the smallest key by code point. Returns ``title_key``,
-    ``matched_key`` and ``match_score`` (0-100).
+    Any fixed total order keeps prefix filtering exact; ordering by rarity
+    makes prefixes selective. The ranks do not depend on the threshold, so
+    every stage of the cascade reuses them.
     """
-    p, q = _threshold_parts(threshold)
-    cand = candidates.select(F.col("title_key").alias("key"))
-    dic = dictionary_keys.select(F.col("title_key").alias("key"))
-    cand_tokens = _bigram_tokens(cand, p, q).withColumn("side", F.lit(0))
-    dict_tokens = _bigram_tokens(dic, p, q).withColumn("side", F.lit(1))
-    tokens = cand_tokens.unionByName(dict_tokens)
+    tokens = _bigram_tokens(cand).withColumn("side", F.lit(0)).unionByName(
+        _bigram_tokens(dic).withColumn("side", F.lit(1))
+    )
     freq = tokens.groupBy("bg", "occ").agg(F.count(F.lit(1)).alias("freq"))
-    ranked = tokens.join(freq, ["bg", "occ"]).withColumn(
+    return tokens.join(freq, ["bg", "occ"]).withColumn(
         "r",
         F.row_number().over(Window.partitionBy("side", "key").orderBy("freq", "bg", "occ")),
     )
+
+
+def _stage_matches(ranked: DataFrame, remaining: DataFrame, sorted_a: DataFrame, sorted_b: DataFrame,
+                   threshold) -> DataFrame:
+    """Best key scoring at least ``threshold`` for each remaining candidate key."""
+    p, q = _threshold_parts(threshold)
     prefix = ranked.filter(F.col("r") <= _prefix_length("m", p, q))
-    left = prefix.filter(F.col("side") == 0).select(
-        F.col("key").alias("title_key"), F.col("m").alias("m_a"), F.col("r").alias("r_a"), "bg", "occ"
-    )
+    left = prefix.filter(F.col("side") == 0).join(remaining.select(F.col("title_key").alias("key")), "key", "left_semi")
+    left = left.select(F.col("key").alias("title_key"), F.col("m").alias("m_a"), F.col("r").alias("r_a"), "bg", "occ")
     right = prefix.filter(F.col("side") == 1).select(
         F.col("key").alias("matched_key"), F.col("m").alias("m_b"), F.col("r").alias("r_b"), "bg", "occ"
     )
@@ -138,8 +143,6 @@ def best_fuzzy_keys(candidates: DataFrame, dictionary_keys: DataFrame, threshold
     upper = F.col("shared") + F.least(F.col("m_a") + 1 - F.col("last_a"), F.col("m_b") + 1 - F.col("last_b"))
     needed = F.expr(f"3 * ((({p} * (m_a + m_b)) + {200 * q - 1}) div {200 * q}) + 1 - (m_a + m_b)")
     pairs = shared.filter(upper >= needed).select("title_key", "matched_key", "m_a", "m_b")
-    sorted_a = cand.select(F.col("key").alias("title_key"), token_sort(F.col("key")).alias("a"))
-    sorted_b = dic.select(F.col("key").alias("matched_key"), token_sort(F.col("key")).alias("b"))
     n_total = F.col("m_a") + F.col("m_b")
     # Largest edit distance a qualifying pair can have; the banded form of
     # levenshtein stops early and returns -1 beyond it.
@@ -159,6 +162,41 @@ def best_fuzzy_keys(candidates: DataFrame, dictionary_keys: DataFrame, threshold
     )
 
 
+def best_fuzzy_keys(candidates: DataFrame, dictionary_keys: DataFrame, threshold=FUZZY_THRESHOLD,
+                    cascade: tuple = FUZZY_CASCADE) -> DataFrame:
+    """Best dictionary key for each candidate key, kept when it reaches ``threshold``.
+
+    Inputs hold distinct keys in a column ``title_key``. The best score wins,
+    ties going to the smallest key by code point. Returns ``title_key``,
+    ``matched_key`` and ``match_score`` (0-100).
+
+    The join runs as a cascade of thresholds, highest first, ending at
+    ``threshold``. A candidate matched at stage threshold ``s`` has its
+    overall best there: any key scoring at least as well also clears ``s``.
+    Only candidates without a match move on, and high thresholds prune much
+    harder, so most candidates never meet the loose final stage.
+    """
+    _threshold_parts(threshold)
+    stages = [t for t in sorted(set(cascade), reverse=True) if t > threshold] + [threshold]
+    cand = candidates.select(F.col("title_key").alias("key"))
+    dic = dictionary_keys.select(F.col("title_key").alias("key"))
+    ranked = checkpointed(_ranked_tokens(cand, dic))
+    sorted_a = cand.select(F.col("key").alias("title_key"), token_sort(F.col("key")).alias("a"))
+    sorted_b = dic.select(F.col("key").alias("matched_key"), token_sort(F.col("key")).alias("b"))
+    remaining = candidates.select("title_key")
+    found = []
+    for stage in stages:
+        hits = _stage_matches(ranked, remaining, sorted_a, sorted_b, stage)
+        if stage != stages[-1]:
+            hits = checkpointed(hits)
+            remaining = checkpointed(remaining.join(hits.select("title_key"), "title_key", "left_anti"))
+        found.append(hits)
+    result = found[0]
+    for hits in found[1:]:
+        result = result.unionByName(hits)
+    return result
+
+
 def resolve_title_keys(keys: DataFrame, dictionary: DataFrame, threshold=FUZZY_THRESHOLD) -> DataFrame:
     """Resolve distinct non-empty keys: exact hit, fuzzy hit, or none.
 

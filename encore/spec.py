@@ -82,6 +82,9 @@ SIZE_FACTOR_SPAN = 0.15
 # Fuzzy title matching keeps a best match scoring at least this (0-100).
 FUZZY_THRESHOLD = 80
 
+# Stricter thresholds tried first; they prune harder and give the same best match.
+FUZZY_CASCADE = (90,)
+
 # Ranked lists hold at most this many items.
 LIST_LIMIT = 20
 

@@ -52,8 +52,8 @@ def test_fuzzy_examples(spark):
     assert _best(spark, ["abcde"], ["abcdy", "abcdx"]) == {"abcde": ("abcdx", 80.0)}
 
 
-@pytest.mark.parametrize("seed", [1, 2, 3])
-def test_pruned_fuzzy_join_equals_brute_force(spark, seed):
+@pytest.mark.parametrize("seed,cascade", [(1, (95,)), (2, ()), (3, (95, 90, 85))])
+def test_pruned_fuzzy_join_equals_brute_force(spark, seed, cascade):
     rng = random.Random(seed)
 
     def word():
@@ -65,7 +65,7 @@ def test_pruned_fuzzy_join_equals_brute_force(spark, seed):
     keys = sorted({title() for _ in range(250)})
     cands = sorted({title() for _ in range(150)} - set(keys))
     got = {r["title_key"]: (r["matched_key"], r["match_score"])
-           for r in matching.best_fuzzy_keys(_keys(spark, cands), _keys(spark, keys)).collect()}
+           for r in matching.best_fuzzy_keys(_keys(spark, cands), _keys(spark, keys), cascade=cascade).collect()}
     for cand in cands:
         want = brute_force_best(cand, keys)
         if want is None:
