@@ -145,6 +145,8 @@ def test_bounded_sample_is_repeatable_and_bounded(spark):
     first = [r["track_id"] for r in evaluation.bounded_sample(df, 50).collect()]
     second = [r["track_id"] for r in evaluation.bounded_sample(df, 50).collect()]
     assert len(first) == 50 == len(set(first)) and sorted(first) == sorted(second)
+    plain = df.withColumn("_o", evaluation.sample_order(F.col("track_id"))).orderBy("_o", "track_id").limit(50)
+    assert sorted(first) == sorted(r["track_id"] for r in plain.collect())
     assert evaluation.bounded_sample(df, 1000).count() == 300
 
 
