@@ -178,18 +178,23 @@ def best_fuzzy_keys(candidates: DataFrame, dictionary_keys: DataFrame, threshold
     """
     _threshold_parts(threshold)
     stages = [t for t in sorted(set(cascade), reverse=True) if t > threshold] + [threshold]
-    cand = candidates.select(F.col("title_key").alias("key"))
-    dic = dictionary_keys.select(F.col("title_key").alias("key"))
-    ranked = checkpointed(_ranked_tokens(cand, dic))
+    # The key sets are small next to their lineage (listener lists, the
+    # catalog); checkpoint them so each stage starts from the keys alone.
+    staged = len(stages) > 1
+    cand_keys = checkpointed(candidates.select("title_key")) if staged else candidates.select("title_key")
+    dict_keys = checkpointed(dictionary_keys.select("title_key")) if staged else dictionary_keys.select("title_key")
+    cand = cand_keys.select(F.col("title_key").alias("key"))
+    dic = dict_keys.select(F.col("title_key").alias("key"))
+    ranked = checkpointed(_ranked_tokens(cand, dic)) if staged else _ranked_tokens(cand, dic)
     sorted_a = cand.select(F.col("key").alias("title_key"), token_sort(F.col("key")).alias("a"))
     sorted_b = dic.select(F.col("key").alias("matched_key"), token_sort(F.col("key")).alias("b"))
-    remaining = candidates.select("title_key")
+    remaining = cand_keys
     found = []
     for stage in stages:
         hits = _stage_matches(ranked, remaining, sorted_a, sorted_b, stage)
         if stage != stages[-1]:
             hits = checkpointed(hits)
-            remaining = checkpointed(remaining.join(hits.select("title_key"), "title_key", "left_anti"))
+            remaining = remaining.join(hits.select("title_key"), "title_key", "left_anti")
         found.append(hits)
     result = found[0]
     for hits in found[1:]:
