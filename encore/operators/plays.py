@@ -192,3 +192,29 @@ def daily_play_counts(plays: DataFrame) -> DataFrame:
     return plays.groupBy(utc_date(F.col("played_at")).alias("play_date")).agg(
         F.count(F.lit(1)).alias("n_plays"), F.countDistinct("listener_id").alias("n_listeners")
     )
+
+
+def listener_genre_mix(plays: DataFrame, catalog: DataFrame, year: int = 2025) -> DataFrame:
+    """Per listener and catalog genre: plays in ``year``, share of the listener's genred plays, rank.
+
+    Plays are summed per (listener, track) before the catalog join, so a hit
+    track reaches the join as one row per listener. Shares are over plays
+    whose track has a genre; ranks go by plays descending, then genre.
+    """
+    in_year = plays.filter(in_utc_year(F.col("played_at"), year))
+    genres = catalog.select("track_id", "genre").filter(F.col("genre").isNotNull())
+    per_genre = (
+        track_counts(in_year)
+        .join(genres, "track_id")
+        .groupBy("listener_id", "genre")
+        .agg(F.sum("n_plays").alias("n_plays"))
+    )
+    listener = Window.partitionBy("listener_id")
+    order = listener.orderBy(F.desc("n_plays"), F.asc("genre"))
+    return per_genre.select(
+        "listener_id",
+        "genre",
+        "n_plays",
+        (F.col("n_plays") / F.sum("n_plays").over(listener)).alias("share"),
+        F.row_number().over(order).alias("rank"),
+    )

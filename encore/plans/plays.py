@@ -66,3 +66,9 @@ def run_late_play_report(spark: SparkSession, data_dir: str) -> DataFrame:
 def run_daily_play_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Distinct plays and listeners per UTC day of play, over the deduplicated log."""
     return ops.daily_play_counts(_plays(spark, data_dir))
+
+
+def run_listener_genre_mix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each listener's 2025 plays by catalog genre, with shares and ranks, for a genre card."""
+    raw = read_table(spark, data_dir, "plays").filter(in_utc_year(F.col("played_at"), 2025))
+    return ops.listener_genre_mix(ops.plays_dedup(raw), catalog_scan(spark, data_dir), 2025)
