@@ -123,3 +123,23 @@ def test_fuzzy_plan_has_no_cartesian_product(spark):
 def test_title_key_column_on_catalog(spark):
     catalog = _catalog(spark, ["Blue Moon (Live) [2011]!"])
     assert titles.normalize_titles(catalog).select("title_key").first()[0] == "blue moon"
+
+
+def test_resolution_unmatched_and_coverage_reports(spark):
+    catalog = _catalog(spark, ["Blue Moon", "River Song", "Home"])
+    dictionary = titles.title_dictionary(catalog)
+    docs = _listener(spark, "L1", ["Blue Moon", "blue mon", "(Intro)", "Nothing Like It", "Home", "  "])
+    matched = matching.match_tracks(matching.listener_tracks(docs), dictionary)
+    resolution = {r["title_key"]: (r["method"], r["matched_key"], r["match_score"], r["n_rows"])
+                  for r in matching.title_resolution(matched).collect()}
+    assert resolution["blue moon"] == ("exact", "blue moon", 100.0, 1)
+    assert resolution["blue mon"][:2] == ("fuzzy", "blue moon")
+    assert resolution["nothing like it"] == ("none", None, None, 1)
+    assert "" not in resolution
+    unmatched = {r["title_key"]: (r["n_listeners"], r["n_rows"], r["example_name"])
+                 for r in matching.unmatched_titles(matched).collect()}
+    assert unmatched == {"nothing like it": (1, 1, "Nothing Like It"), "": (1, 1, "(Intro)")}
+    distinct = matching.distinct_matches(matched)
+    coverage = matching.match_coverage(docs, matched, distinct).first()
+    assert (coverage["n_tracks"], coverage["n_named"], coverage["n_exact"], coverage["n_fuzzy"],
+            coverage["n_unmatched"], coverage["matched_count"]) == (6, 5, 2, 1, 2, 2)
