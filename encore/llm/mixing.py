@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import LongType
 
 from encore.llm.text import chunks, words
+from encore.storage import checkpointed
 
 #: Weights that sources get in code-point order of their names, repeating.
 WEIGHTS = (1, 2, 3)
@@ -67,11 +68,11 @@ def mix_sources(sized: DataFrame, weights: tuple[float, ...] = WEIGHTS, share: f
     without words take none. Repeated rows count each; equal hashes are
     ordered by doc_id. Runs agree whatever the partitions are.
     """
-    rows = sized.select("doc_id", "source", "size", F.xxhash64(F.lit(seed), "doc_id").alias("_order"))
+    rows = checkpointed(sized.select("doc_id", "source", "size", F.xxhash64(F.lit(seed), "doc_id").alias("_order")))
     totals = rows.groupBy("source").agg(F.sum("size").alias("source_size"), F.count(F.lit(1)).alias("_docs"))
     targets = source_targets(totals, weights, share, max_epochs).withColumnRenamed("source", "_source")
     part = F.floor((F.col("_order") / F.lit(2.0**64) + 0.5) * F.ceil(F.sqrt("_docs"))).cast("long")
-    rows = rows.join(F.broadcast(targets), F.col("source").eqNullSafe(F.col("_source"))).withColumn("_part", part)
+    rows = rows.join(targets, F.col("source").eqNullSafe(F.col("_source"))).withColumn("_part", part)
 
     ranges = rows.groupBy("_source", "_part").agg(F.sum("size").alias("_words"))
     earlier = Window.partitionBy("_source").orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)

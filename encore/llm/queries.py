@@ -5,7 +5,16 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from encore.llm import contamination, language, mixing, near_duplicates, personal_data
+from encore.llm import contamination, fingerprints, language, licences, mixing, near_duplicates, personal_data, quality, repeats, url_trust
+from encore.llm.url_trust import Rule
+
+URL_RULES = [
+    Rule("com", "/", "allow"),
+    Rule("example.com", "/en/", "block"),
+    Rule("www.example.com", "/en/", "allow"),
+    Rule("net", "/es/", "block"),
+    Rule("net", "/fr/", "block"),
+]
 
 
 def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -44,3 +53,55 @@ def run_source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many words a weighted mix of all sources takes of every document."""
     docs = _table(spark, data_dir, "documents")
     return mixing.mix_sources(docs.select("doc_id", "source", mixing.word_count("text").alias("size")))
+
+
+def run_url_trust(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every page's host and path, the rule that fits it, and whether to use it."""
+    return url_trust.judge_urls(_table(spark, data_dir, "pages"), URL_RULES)
+
+
+def run_fingerprints(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's fingerprint, and how it compares after an edit and with the next document."""
+    docs = _table(spark, data_dir, "documents").select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
+    printed = docs.withColumn("print", fingerprints.fingerprint(F.col("text")))
+    near = fingerprints.with_next(printed, ["text", "print"])
+    edited = near.select("doc_id", F.length("text").cast("long").alias("n_chars"), "print", "next_print", fingerprints.edited_text(F.col("text"), F.col("next_text")).alias("edited"))
+    edited = edited.withColumn("edited_print", fingerprints.fingerprint(F.col("edited")))
+    return edited.select(
+        "doc_id",
+        "n_chars",
+        F.sha2("edited", 256).alias("edited_sha256"),
+        fingerprints.as_text(F.col("print")).alias("fingerprint"),
+        fingerprints.as_text(F.col("edited_print")).alias("edited_fingerprint"),
+        fingerprints.containment(F.col("print"), F.col("edited_print")).alias("near_edited"),
+        fingerprints.containment(F.col("print"), F.col("next_print")).alias("near_next"),
+    )
+
+
+def run_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's quality score, by a network that never saw a quarter of them."""
+    docs = _table(spark, data_dir, "documents")
+    labels = _table(spark, data_dir, "labels").select("doc_id", F.col("quality").alias("label"))
+    unseen = held_out(4, 2)
+    model = quality.fit(docs.select("doc_id", "text").filter(~unseen).join(labels.filter(~unseen), "doc_id"))
+    scored = quality.score_quality(docs, model, also={"held_out": unseen})
+    return scored.withColumn("predicted", (F.col("score") >= 0.7).cast("int"))
+
+
+def run_licences(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every paragraph that puts a document under a known licence."""
+    docs = _table(spark, data_dir, "documents")
+    return licences.licence_statements(docs, licences.fit(docs))
+
+
+def run_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much of every document repeats earlier passages, and a digest of what is left."""
+    cut = repeats.remove_repeats(_table(spark, data_dir, "documents"))
+    removed = F.aggregate("removed", F.lit(0).cast("long"), lambda n, s: n + s.end - s.start)
+    return cut.select(
+        "doc_id",
+        (F.octet_length("kept") + removed).cast("long").alias("n_bytes"),
+        removed.alias("n_removed"),
+        F.size("removed").cast("long").alias("n_spans"),
+        F.sha2("kept", 256).alias("kept_sha256"),
+    )
