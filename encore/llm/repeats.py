@@ -2,11 +2,12 @@
 
 Sorting all suffixes of a corpus at once is no work for a cluster, so equal
 passages are first brought to one place. The smallest hash among a passage's
-32-byte runs is its anchor; equal passages have equal anchors. Only anchors that
-occur again send their surroundings on: the bytes of all passages that have this
-anchor. Equal surroundings are merged on the way.
+20-byte runs is its anchor; equal passages have equal anchors. Only anchors that
+occur again count: their surroundings are the bytes of all passages that have
+this anchor. Equal surroundings are merged by a hash first, then the first of
+each kind sends its bytes on.
 
-There, suffixes are sorted and the common prefixes of neighbours derived by
+Where an anchor has several different surroundings, suffixes are sorted and the common prefixes of neighbours derived by
 increasing length: intervals of equal prefixes are extended backwards on the
 transform, breadth first, and each boundary gets the length at which it first
 appears. The search stops at the length of a passage; boundaries not reached by
@@ -16,6 +17,7 @@ then part suffixes that share a whole passage. Of equal passages the first in
 
 from __future__ import annotations
 
+from collections import Counter
 from collections.abc import Iterator
 
 import numpy as np
@@ -29,11 +31,12 @@ from encore.storage import checkpointed
 #: Bytes of a passage.
 LENGTH = 100
 #: Bytes of the runs that anchors are chosen from.
-RUN = 32
+RUN = 20
 #: Bytes of surroundings whose suffixes are sorted together, unless one anchor alone has more.
-SORTED_BYTES = 1 << 20
+SORTED_BYTES = 1 << 18
 
 _BYTE_HASH = np.random.default_rng(23).integers(1, 2**63, 256, dtype=np.uint64) | np.uint64(1)
+_MARK_HASH = np.random.default_rng(29).integers(1, 2**63, 256, dtype=np.uint64) | np.uint64(1)
 _POSITION_BITS = np.uint64(30)
 
 
@@ -82,9 +85,30 @@ def _repeated(batch: pa.RecordBatch) -> Iterator[tuple[Chunk, np.ndarray, np.nda
         yield chunk, hashes[known], first[known], last[known]
 
 
+def _marks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """A hash of every surrounding, with its place."""
+    for batch in batches:
+        for chunk, hashes, first, last in _repeated(batch):
+            doc = np.searchsorted(chunk.offsets, first, "right") - 1
+            marks = range_hash(rolling_sums(chunk.data, _MARK_HASH), first, last + LENGTH) if len(first) else hashes
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(hashes.view(np.int64)), pa.array(marks.view(np.int64)), batch.column("doc_id").take(pa.array(doc + chunk.first)), pa.array(first - chunk.offsets[doc])],
+                names=["anchor", "mark", "doc_id", "start"],
+            )
+
+
 def _surroundings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The bytes of the surroundings that begin at the places listed in ``firsts``."""
     for batch in batches:
+        firsts = batch.column("firsts")
+        counts = np.diff(firsts.offsets.to_numpy())
+        places = firsts.flatten().to_numpy(zero_copy_only=False).astype(np.int64)
         for chunk, hashes, first, last in _repeated(batch):
+            own = slice(chunk.first, chunk.first + len(chunk))
+            before = int(counts[: chunk.first].sum())
+            wanted = places[before : before + int(counts[own].sum())] + np.repeat(chunk.offsets[:-1], counts[own])
+            picked = np.isin(first, wanted)
+            hashes, first, last = hashes[picked], first[picked], last[picked]
             sizes = last - first + LENGTH
             ends = np.cumsum(sizes)
             data = chunk.data[np.arange(int(ends[-1]) if len(ends) else 0) + np.repeat(first - (ends - sizes), sizes)]
@@ -97,24 +121,35 @@ def _surroundings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
             )
 
 
+def _order_of(major: np.ndarray, minor: np.ndarray) -> np.ndarray:
+    """Positions sorted by two keys below 2**21 each."""
+    n, bits = len(major), np.uint64(21)
+    if n >= 1 << 21:
+        return np.lexsort((minor, major))
+    # Sorting values with their position inside is several times faster than sorting positions.
+    packed = np.sort((major << bits | minor) << bits | np.arange(n, dtype=np.uint64))
+    return (packed & ((np.uint64(1) << bits) - np.uint64(1))).astype(np.int64)
+
+
 def suffix_order(text: np.ndarray, depth: int) -> np.ndarray:
     """Positions of ``text`` sorted by at least the next ``depth`` values; its last value must be a unique 0."""
     n = len(text)
-    padded = np.concatenate([text, np.zeros(7, text.dtype)]).astype(np.uint64)
-    key = np.zeros(n, np.uint64)
-    for k in range(7):
-        key = key << np.uint64(9) | padded[k : k + n]
-    reach = 7
+    values, rank = np.unique(text, return_inverse=True)
+    rank = one = rank.astype(np.uint64)
+    reach = 1
+    while len(values) ** (reach + 1) < 1 << 21:  # as many values as fit into one key
+        rank = rank * np.uint64(len(values)) + np.append(one, np.zeros(reach, np.uint64))[reach:]
+        reach += 1
     while True:
-        order = np.argsort(key)
-        rank = np.empty(n, np.uint64)
-        rank[order] = np.cumsum(np.diff(key[order], prepend=key[order[:1]]) != 0, dtype=np.uint64)
-        if reach >= depth or int(rank[order[-1]]) == n - 1:
-            return order
         further = np.zeros(n, np.uint64)
         further[: max(0, n - reach)] = rank[reach:]
-        key = rank * np.uint64(n) + further
+        order = _order_of(rank, further)
+        a, b = rank[order], further[order]
+        ranks = np.cumsum(np.append(False, (a[1:] != a[:-1]) | (b[1:] != b[:-1])), dtype=np.uint64)
+        rank[order] = ranks
         reach *= 2
+        if reach >= depth or int(ranks[-1]) == n - 1:
+            return order
 
 
 def shared_prefixes(text: np.ndarray, order: np.ndarray, limit: int) -> np.ndarray:
@@ -139,9 +174,8 @@ def shared_prefixes(text: np.ndarray, order: np.ndarray, limit: int) -> np.ndarr
         sizes = end - start
         at = np.arange(sizes.sum()) + np.repeat(start - (np.cumsum(sizes) - sizes), sizes)
         origin = np.repeat(np.arange(len(start)), sizes)
-        moved = left[at]
-        by = np.argsort(moved)
-        moved, origin = moved[by], origin[by]
+        both = np.sort(left[at] << 32 | origin)
+        moved, origin = both >> 32, both & 0xFFFFFFFF
         new = np.ones(len(moved), bool)
         new[1:] = (np.diff(moved) != 1) | (np.diff(origin) != 0) | (np.diff(heads[moved]) != 0)
         first = np.flatnonzero(new)
@@ -174,9 +208,14 @@ def _survivors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Runs of surviving starts by document, from surroundings that arrive sorted by anchor."""
 
     def solve(rows: list[tuple[int, bytes, int, int]]) -> pa.RecordBatch:
-        docs, starts = np.array([r[2] for r in rows]), np.array([r[3] for r in rows], np.int64)
-        out = [(r[2], r[3] + int(run[0]), len(run)) for r, kept in zip(rows, first_passages([r[1] for r in rows], docs, starts), strict=True)
-               for run in np.split(kept, np.flatnonzero(np.diff(kept) != 1) + 1) if len(run)]
+        times = Counter(r[0] for r in rows)
+        # A surrounding that is alone has no equal passages: each of its starts has its anchor elsewhere.
+        out = [(r[2], r[3], len(r[1]) - LENGTH + 1) for r in rows if times[r[0]] == 1]
+        rows = [r for r in rows if times[r[0]] > 1]
+        if rows:
+            docs, starts = np.array([r[2] for r in rows]), np.array([r[3] for r in rows], np.int64)
+            for r, kept in zip(rows, first_passages([r[1] for r in rows], docs, starts), strict=True):
+                out += [(r[2], r[3] + int(run[0]), len(run)) for run in np.split(kept, np.flatnonzero(np.diff(kept) != 1) + 1) if len(run)]
         a, b, c = zip(*out, strict=True)
         return pa.RecordBatch.from_arrays([pa.array(a), pa.array(b, pa.int64()), pa.array(c, pa.int64())], names=["doc_id", "start", "n"])
 
@@ -236,11 +275,15 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
     again = found.groupBy("anchor").agg(F.count(F.lit(1)).alias("n")).filter("n > 1").select("anchor")
     again = checkpointed(found.join(again, "anchor").groupBy(F.col("doc_id").alias("_doc")).agg(F.collect_set("anchor").alias("again")))
 
-    # Both uses below have the same exchange of texts, which Spark then runs once.
+    # All uses below have the same exchange of texts, which Spark then runs once.
     parts = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    texts = rows.repartition(parts, "doc_id").join(again, F.col("doc_id") == F.col("_doc"), "left").select("doc_id", "text", F.coalesce("again", F.array().cast("array<bigint>")).alias("again"))
-    places = texts.mapInArrow(_surroundings, f"anchor long, bytes binary, doc_id {id_type}, start long")
-    places = places.groupBy("anchor", "bytes").agg(F.min(F.struct("doc_id", "start")).alias("first")).select("anchor", "bytes", "first.*")
+    none = F.array().cast("array<bigint>")
+    texts = rows.repartition(parts, "doc_id").join(again, F.col("doc_id") == F.col("_doc"), "left").select("doc_id", "text", F.coalesce("again", none).alias("again"))
+    marks = texts.mapInArrow(_marks, f"anchor long, mark long, doc_id {id_type}, start long")
+    firsts = marks.groupBy("anchor", "mark").agg(F.min(F.struct("doc_id", "start")).alias("first"))
+    firsts = firsts.groupBy(F.col("first.doc_id").alias("_first")).agg(F.collect_list("first.start").alias("firsts"))
+    places = texts.join(firsts, F.col("doc_id") == F.col("_first"), "left").select("doc_id", "text", "again", F.coalesce("firsts", none).alias("firsts"))
+    places = places.mapInArrow(_surroundings, f"anchor long, bytes binary, doc_id {id_type}, start long")
     survivors = places.repartition(parts, "anchor").sortWithinPartitions("anchor").mapInArrow(_survivors, f"doc_id {id_type}, start long, n long")
     survivors = survivors.groupBy(F.col("doc_id").alias("_kept")).agg(F.collect_list(F.struct("start", "n")).alias("survivors"))
     cut = texts.join(survivors, F.col("doc_id") == F.col("_kept"), "left").select("doc_id", "text", "again", "survivors")
