@@ -23,7 +23,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from encore import storage
@@ -80,7 +80,7 @@ def _sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _table_keys(classes: DataFrame) -> DataFrame:
-    """(key, doc) for every table in which a class representative meets another.
+    """(key, doc, f, s) for every table (f, s) in which a class representative meets another.
 
     Hashes that only one document has are left out before keys are formed.
     """
@@ -89,7 +89,7 @@ def _table_keys(classes: DataFrame) -> DataFrame:
     own = parts.join(shared, ["part", "hash"]).groupBy("doc").agg(F.collect_list(F.struct("part", "hash")).alias("own"))
     first, second = F.filter("own", lambda x: x.part < COLLECTION), F.filter("own", lambda x: x.part >= COLLECTION)
     pairs = own.select("doc", F.explode(first).alias("f"), second.alias("second")).select("doc", "f", F.explode("second").alias("s"))
-    keyed = pairs.select(F.xxhash64("f.part", "f.hash", "s.part", "s.hash").alias("key"), "doc")
+    keyed = pairs.select(F.xxhash64("f.part", "f.hash", "s.part", "s.hash").alias("key"), "doc", F.col("f.part").alias("f"), F.col("s.part").alias("s"))
     met = keyed.groupBy("key").agg(F.count(F.lit(1)).alias("_n")).filter("_n > 1").select("key")
     return keyed.join(met, "key")
 
@@ -102,6 +102,11 @@ def _linked(pairs: DataFrame, sets: DataFrame, threshold: int) -> DataFrame:
     return pairs.join(left, "a").join(right, "b").filter(both * 100 >= (F.size("_x") + F.size("_y") - both) * threshold).select("a", "b")
 
 
+def _first_equal(x: str, y: str, parts: range) -> Column:
+    """The first of the ``parts`` in which two documents have the same hash."""
+    return F.coalesce(*[F.when(F.get(F.col(x), F.lit(i)) == F.get(F.col(y), F.lit(i)), F.lit(i)) for i in parts])
+
+
 def near_duplicates(docs: DataFrame, threshold: int = THRESHOLD) -> DataFrame:
     """(doc_id, n_shingles, component_id, kept) for every document.
 
@@ -140,11 +145,15 @@ def near_duplicates(docs: DataFrame, threshold: int = THRESHOLD) -> DataFrame:
     keys = keys.join(names.withColumnRenamed("node", "doc"), "doc", "left").withColumn("part", F.coalesce("component", "doc"))
     parts = keys.groupBy("key", "part").agg(F.count(F.lit(1)).alias("n"))
     largest = parts.groupBy("key").agg(F.max(F.struct("n", "part"))["part"].alias("largest"), F.count(F.lit(1)).alias("parts"))
-    split = storage.checkpointed(keys.join(largest.filter("parts > 1"), "key").select("key", "doc", "part", "largest", "n", "common"))
+    split = keys.join(largest.filter("parts > 1"), "key").join(classes.select("doc", "hashes"), "doc")
+    split = storage.checkpointed(split.select("key", "doc", "f", "s", "part", "largest", "n", "common", "hashes"))
     x, y = split.filter("part != largest").alias("x"), split.alias("y")
     # Two sets share at most what each has in common with any other candidate.
     most = F.least("x.common", "y.common")
-    rest = x.join(y, (F.col("x.key") == F.col("y.key")) & (F.col("x.part") != F.col("y.part")) & (most * 100 >= (F.col("x.n") + F.col("y.n") - most) * threshold))
+    likely = most * 100 >= (F.col("x.n") + F.col("y.n") - most) * threshold
+    # Of all tables in which two documents meet, only the first gives the pair.
+    first = (F.col("x.f") == _first_equal("x.hashes", "y.hashes", range(COLLECTION))) & (F.col("x.s") == _first_equal("x.hashes", "y.hashes", range(COLLECTION, 2 * COLLECTION)))
+    rest = x.join(y, (F.col("x.key") == F.col("y.key")) & (F.col("x.part") != F.col("y.part")) & likely & first)
     rest = rest.select(F.least("x.doc", "y.doc").alias("a"), F.greatest("x.doc", "y.doc").alias("b")).distinct()
     more = storage.checkpointed(_linked(rest, sets, threshold))
     if not more.isEmpty():
