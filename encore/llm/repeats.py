@@ -25,7 +25,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from encore.llm.text import Chunk, chunks, range_hash, rolling_sums
+from encore.llm.text import Chunk, chunks, range_hash, rolling_sums, run_hashes
 from encore.storage import checkpointed
 
 #: Bytes of a passage.
@@ -34,6 +34,8 @@ LENGTH = 100
 RUN = 20
 #: Bytes of surroundings whose suffixes are sorted together, unless one anchor alone has more.
 SORTED_BYTES = 1 << 18
+#: Texts are hashed in pieces of about this size, which fit a processor's cache.
+CHUNK_BYTES = 1 << 18
 
 _BYTE_HASH = np.random.default_rng(23).integers(1, 2**63, 256, dtype=np.uint64) | np.uint64(1)
 _MARK_HASH = np.random.default_rng(29).integers(1, 2**63, 256, dtype=np.uint64) | np.uint64(1)
@@ -51,10 +53,9 @@ def anchors(chunk: Chunk) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     inside[chunk.offsets[:-1][fits]] += 1
     inside[chunk.offsets[:-1][fits] + lengths[fits] - LENGTH + 1] -= 1
     inside = np.cumsum(inside, dtype=np.int8)[:n].astype(bool)
-    at = np.arange(len(chunk.data) - RUN + 1)
-    hashes = range_hash(rolling_sums(chunk.data, _BYTE_HASH), at, at + RUN)
+    hashes = run_hashes(chunk.data, RUN, _BYTE_HASH)
     # The position in the low bits makes the leftmost of equal hashes the smallest.
-    least = (hashes >> _POSITION_BITS << _POSITION_BITS) | at.astype(np.uint64)
+    least = (hashes >> _POSITION_BITS << _POSITION_BITS) | np.arange(len(hashes), dtype=np.uint64)
     width, window = 1, LENGTH - RUN + 1
     while width < window:
         step = min(width, window - width)
@@ -70,7 +71,7 @@ def anchors(chunk: Chunk) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
 
 def _anchor_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        for chunk in chunks(batch.column(1)):
+        for chunk in chunks(batch.column(1), CHUNK_BYTES):
             hashes, first, _ = anchors(chunk)
             doc = np.searchsorted(chunk.offsets, first, "right") - 1 + chunk.first
             yield pa.RecordBatch.from_arrays([pa.array(hashes.view(np.int64)), batch.column(0).take(pa.array(doc))], names=["anchor", "doc_id"])
@@ -79,7 +80,7 @@ def _anchor_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def _repeated(batch: pa.RecordBatch) -> Iterator[tuple[Chunk, np.ndarray, np.ndarray, np.ndarray]]:
     """Each chunk of texts with those of its anchors that occur again."""
     again = np.unique(batch.column("again").flatten().to_numpy(zero_copy_only=False).astype(np.int64)).view(np.uint64)
-    for chunk in chunks(batch.column("text")):
+    for chunk in chunks(batch.column("text"), CHUNK_BYTES):
         hashes, first, last = anchors(chunk) if len(again) else (np.zeros(0, np.uint64), *[np.zeros(0, np.int64)] * 2)
         known = np.isin(hashes, again)
         yield chunk, hashes[known], first[known], last[known]

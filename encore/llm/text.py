@@ -90,6 +90,12 @@ def range_hash(sums: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.nda
     return mix((sums[ends] - sums[starts]) * _power(_BASE_INVERSE, len(sums))[starts])
 
 
+def run_hashes(data: np.ndarray, size: int, values: np.ndarray) -> np.ndarray:
+    """Hash of the ``size`` bytes from every position on."""
+    sums = rolling_sums(data, values)
+    return mix((sums[size:] - sums[:-size]) * _power(_BASE_INVERSE, len(sums) - size))
+
+
 def words(chunk: Chunk) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Start and end of every word, and where each text's words begin in those lists."""
     inside = IS_WORD[chunk.data].view(np.int8)
