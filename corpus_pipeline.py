@@ -47,7 +47,11 @@ def without_personal_data(spark: SparkSession, docs: DataFrame, data_dir: str) -
 
 
 def weighted_mix(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """The documents that the mix uses, with ``taken``: how many words of each, repeats counted."""
+    """The documents that the mix uses, with their ``size`` and the words ``taken`` of each, repeats counted.
+
+    Columns of these two names are replaced.
+    """
+    docs = docs.drop("size", "taken")
     mix = mixing.mix_sources(docs.select("doc_id", "source", mixing.word_count("text").alias("size")))
     return docs.join(mix.filter("taken > 0").select("doc_id", "size", "taken"), "doc_id").select(*docs.columns, "size", "taken")
 

@@ -57,14 +57,17 @@ def _as_chunks(text: bytes) -> np.ndarray:
 
 
 def train(texts: list[str], labels: np.ndarray, prior: float, epochs: int = EPOCHS, rate: float = 0.02, seed: int = 3) -> QualityModel:
-    """Fit the network by Adam on the texts; ``prior`` is the share of label 1 that scores should assume."""
+    """Fit the network by Adam on the texts; ``prior`` is the share of label 1 that scores should assume.
+
+    Without texts, the network stays untrained and leans on ``prior`` alone.
+    """
     rng = np.random.default_rng(seed)
     filters = rng.normal(0, 0.3, (WIDTH, 256, FILTERS)).astype(np.float32)
     output = np.concatenate([rng.normal(0, 0.1, 2 * FILTERS), [0.0]])
     parts = [_as_chunks(t.encode("utf-8", "replace")) for t in texts]
     state = [np.zeros_like(filters), np.zeros_like(filters), np.zeros_like(output), np.zeros_like(output)]
     step = 0
-    for _ in range(epochs):
+    for _ in range(epochs if parts else 0):
         order = rng.permutation(len(parts))
         for some in np.array_split(order, max(1, len(order) // 64)):
             step += 1
