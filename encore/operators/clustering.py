@@ -7,6 +7,7 @@ clustering step after the MLlib fit is one aggregate with ``k`` groups.
 
 from __future__ import annotations
 
+import logging
 import math
 from collections.abc import Sequence
 from dataclasses import dataclass
@@ -126,7 +127,7 @@ def _normalise(values: Sequence[float]) -> tuple[float, ...] | None:
 
 
 def refine_centers(
-    vectors: DataFrame, model: ClusterModel, max_rounds: int = 50, tol: float = 1e-12
+    vectors: DataFrame, model: ClusterModel, max_rounds: int = S.KMEANS_MAX_ITER, tol: float = S.KMEANS_TOL
 ) -> ClusterModel:
     """Lloyd steps for cosine k-means until the centres stop moving.
 
@@ -161,7 +162,8 @@ def refine_centers(
         )
         current = ClusterModel(centers, current.labels)
         if moved <= tol:
-            break
+            return current
+    logging.getLogger(__name__).warning("k-means centres still moved after %d rounds", max_rounds)
     return current
 
 
@@ -177,7 +179,9 @@ def kmeans_fit(
     """Cosine k-means on ``scaled_features``; zero vectors are left out of the fit.
 
     MLlib's fit gives the centres; a few exact Lloyd rounds then settle them
-    on a fixed point of the cosine objective.
+    on a fixed point of the cosine objective. Both together take at most
+    ``max_iter`` rounds. There are always ``k`` centres: with fewer distinct
+    vectors, the rest repeat the first centre and get no tracks.
     """
     labels = dict(S.CLUSTER_LABELS if labels is None else labels)
     arr = scaled.select(vector_to_array("scaled_features").alias("v"))
@@ -198,8 +202,9 @@ def kmeans_fit(
         i: _normalise([float(x) for x in c]) or tuple(float(x) for x in c)
         for i, c in enumerate(fitted.clusterCenters())
     }
+    centers |= {i: centers[0] for i in range(len(centers), k)}
     model = ClusterModel(centers, {i: labels.get(i) for i in centers})
-    return refine_centers(nonzero, model)
+    return refine_centers(nonzero, model, max(1, max_iter - fitted.summary.numIter), tol)
 
 
 def scaled_vectors(prepared_z: DataFrame, spec: FeatureSpec = DEFAULT_SPEC) -> DataFrame:

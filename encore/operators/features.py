@@ -11,14 +11,14 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from encore.spec import DEFAULT_SPEC, FeatureSpec
 
 # A decimal number: optional sign, digits with an optional fraction (or a
 # bare fraction), optional exponent.
-NUMBER_PATTERN = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$"
+NUMBER_PATTERN = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?\z"
 _EDGE_SPACES_TABS = r"^[ \t]+|[ \t]+$"
 _BLANK = r"^\s*$"
 
@@ -83,8 +83,10 @@ class FeatureStats:
 def _stats_aggregates(spec: FeatureSpec) -> list[Column]:
     cols = [F.count(F.lit(1)).alias("n_rows")]
     for f in spec.names:
-        cols.append(F.avg(f).alias(f"{f}__mean"))
-        cols.append(F.stddev_samp(f).alias(f"{f}__sd"))
+        # Sums of equal values round, so a constant column is told by its range.
+        constant = F.min(f) == F.max(f)
+        cols.append(F.when(constant, F.min(f)).otherwise(F.avg(f)).alias(f"{f}__mean"))
+        cols.append(F.when(constant & (F.count(f) > 1), 0.0).otherwise(F.stddev_samp(f)).alias(f"{f}__sd"))
     return cols
 
 
@@ -122,6 +124,12 @@ def feature_stats_table(imputed: DataFrame, spec: FeatureSpec = DEFAULT_SPEC) ->
     )
 
 
+def stats_as_table(spark: SparkSession, stats: FeatureStats) -> DataFrame:
+    """The rows of :func:`feature_stats_table` from statistics already at hand."""
+    rows = [(f, i, stats.n_rows, stats.mean[f], stats.sd[f], stats.divisor(f)) for i, f in enumerate(stats.mean)]
+    return spark.createDataFrame(rows, "feature string, position int, n_rows long, mean double, sd double, divisor double")
+
+
 def stats_from_table(stats: DataFrame) -> FeatureStats:
     """Rebuild ``FeatureStats`` from a written feature-statistics table."""
     rows = stats.collect()

@@ -23,16 +23,20 @@ prefixes. A positional bound (Xiao et al., WWW 2008) then drops pairs whose
 shared prefix tokens, plus the tokens left after the last of them, cannot
 reach the pair's own required overlap. Survivors of the length and
 edit-distance filters get the exact LCS. Rare tokens keep the join small;
-titles built from a small vocabulary prune less, which is why the join runs
-as a cascade: a strict threshold first (short prefixes, few pairs), and the
-loose one only for the keys still unmatched.
+titles built from a small vocabulary prune less. Inside the join, a pair must
+therefore also have enough characters in common, counted by letter: the LCS
+cannot be longer than that. Nearly all chance pairs fail there and are never
+shuffled.
 """
 
 from __future__ import annotations
 
 from fractions import Fraction
+from functools import reduce
+from operator import add
+from string import ascii_lowercase
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from encore.functions.similarity import lcs_length_udf
@@ -76,6 +80,12 @@ def _threshold_parts(threshold) -> tuple[int, int]:
     return p, q
 
 
+def _letter_counts(text: Column) -> Column:
+    """How often each Latin letter occurs, and how many other characters there are."""
+    counts = [F.length(text) - F.length(F.replace(text, F.lit(c))) for c in ascii_lowercase]
+    return F.array(*counts, F.length(text) - reduce(add, counts))
+
+
 def _bigram_tokens(keys: DataFrame) -> DataFrame:
     """Prefix tokens of each key: (key, m, bg, occ) for the first rarest tokens.
 
@@ -84,10 +94,10 @@ def _bigram_tokens(keys: DataFrame) -> DataFrame:
     """
     sorted_keys = keys.select("key", token_sort(F.col("key")).alias("sorted")).withColumn(
         "m", F.length("sorted")
-    )
+    ).withColumn("letters", _letter_counts(F.col("sorted")))
     padded = F.concat(F.lit(_PAD_START), F.col("sorted"), F.lit(_PAD_END))
     bigrams = F.transform(F.sequence(F.lit(1), F.col("m") + 1), lambda i: F.substring(padded, i, 2))
-    exploded = sorted_keys.select("key", "m", F.posexplode(bigrams).alias("pos", "bg"))
+    exploded = sorted_keys.select("key", "m", "letters", F.posexplode(bigrams).alias("pos", "bg"))
     by_repeat = Window.partitionBy("key", "bg").orderBy("pos")
     return exploded.withColumn("occ", F.row_number().over(by_repeat)).drop("pos")
 
@@ -124,16 +134,17 @@ def _stage_matches(ranked: DataFrame, remaining: DataFrame, sorted_a: DataFrame,
     p, q = _threshold_parts(threshold)
     prefix = ranked.filter(F.col("r") <= _prefix_length("m", p, q))
     left = prefix.filter(F.col("side") == 0).join(remaining.select(F.col("title_key").alias("key")), "key", "left_semi")
-    left = left.select(F.col("key").alias("title_key"), F.col("m").alias("m_a"), F.col("r").alias("r_a"), "bg", "occ")
+    left = left.select(F.col("key").alias("title_key"), F.col("m").alias("m_a"), F.col("r").alias("r_a"), F.col("letters").alias("l_a"), "bg", "occ")
     right = prefix.filter(F.col("side") == 1).select(
-        F.col("key").alias("matched_key"), F.col("m").alias("m_b"), F.col("r").alias("r_b"), "bg", "occ"
+        F.col("key").alias("matched_key"), F.col("m").alias("m_b"), F.col("r").alias("r_b"), F.col("letters").alias("l_b"), "bg", "occ"
     )
     d = 200 * q - p
     shortest = F.least("m_a", "m_b")
     longest = F.greatest("m_a", "m_b")
+    common = reduce(add, [F.least(F.get("l_a", F.lit(i)), F.get("l_b", F.lit(i))) for i in range(len(ascii_lowercase) + 1)])
     shared = (
         left.join(right, ["bg", "occ"])
-        .filter(F.lit(d) * shortest >= F.lit(p) * longest)
+        .filter((F.lit(d) * shortest >= F.lit(p) * longest) & (F.lit(200 * q) * common >= F.lit(p) * (F.col("m_a") + F.col("m_b"))))
         .groupBy("title_key", "matched_key", "m_a", "m_b")
         .agg(F.count(F.lit(1)).alias("shared"), F.max("r_a").alias("last_a"), F.max("r_b").alias("last_b"))
     )
@@ -245,8 +256,11 @@ def match_tracks(tracks: DataFrame, dictionary: DataFrame, threshold=FUZZY_THRES
     )
 
 
-def exact_title_match(matches: DataFrame) -> DataFrame:
-    return matches.filter(F.col("method") == "exact").select("listener_id", "rank", "name", "matched_key")
+def exact_title_match(tracks: DataFrame, dictionary: DataFrame) -> DataFrame:
+    """Listener tracks whose key is a dictionary key, by an equi-join alone."""
+    keyed = keyed_tracks(tracks).filter(F.col("title_key") != "")
+    return keyed.join(dictionary.select("title_key"), "title_key").select(
+        "listener_id", "rank", "name", F.col("title_key").alias("matched_key"))
 
 
 def fuzzy_title_match(matches: DataFrame) -> DataFrame:

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from encore import storage
 from encore.operators import listeners as ops
 from encore.sources import payloads
-from encore.sources.schemas import LISTENERS, SNAPSHOTS
+from encore.sources.schemas import LISTENERS, QUARANTINE, SNAPSHOTS
 from encore.sources.tables import read_table
 
 
@@ -22,9 +22,9 @@ def ingest_and_write(raw: DataFrame, out_dir: str) -> tuple[DataFrame, DataFrame
     accepted = payloads.parse_snapshots(classified.filter(F.col("reason").isNull()))
     snapshots = storage.write_table(accepted, f"{out_dir}/snapshots")
     quarantine = classified.filter(F.col("reason").isNotNull())
-    quarantine.repartition("reason").write.mode("errorifexists").partitionBy("reason").parquet(f"{out_dir}/quarantine")
+    quarantine.write.mode("errorifexists").partitionBy("reason").parquet(f"{out_dir}/quarantine")
     spark = raw.sparkSession
-    rejected = spark.read.parquet(f"{out_dir}/quarantine").select(
+    rejected = spark.read.schema(QUARANTINE).parquet(f"{out_dir}/quarantine").select(
         "snapshot_id", "fetched_at", "received_at", "reason"
     )
     return snapshots, rejected

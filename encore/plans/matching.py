@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from encore.operators import matching
+from encore.operators import matching, titles
 from encore.plans.common import listener_matches
 from encore.sources.tables import catalog_scan, listener_scan, read_table
 
@@ -21,7 +21,8 @@ def run_listener_tracks(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def run_exact_title_match(spark: SparkSession, data_dir: str) -> DataFrame:
     """Listener tracks whose normalised title is a dictionary key."""
-    return matching.exact_title_match(listener_matches(spark, data_dir).matches)
+    tracks = matching.listener_tracks(read_table(spark, data_dir, "listener_docs"))
+    return matching.exact_title_match(tracks, titles.title_dictionary(catalog_scan(spark, data_dir)))
 
 
 def run_fuzzy_title_match(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -119,3 +119,6 @@ TABLE_SCHEMAS: dict[str, T.StructType] = {
     "story_requests": STORY_REQUESTS,
     "centroids": CENTROIDS,
 }
+
+#: Rejected login deliveries as stored: the delivery unchanged, with its reason.
+QUARANTINE = T.StructType([*TABLE_SCHEMAS["listener_payloads"].fields, T.StructField("reason", T.StringType())])

@@ -3,8 +3,10 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from encore.sources.schemas import CATALOG_RAW, TABLE_SCHEMAS
+from encore.storage import is_folder
 
 
 def table_path(data_dir: str, name: str) -> str:
@@ -24,18 +26,18 @@ def catalog_scan(spark: SparkSession, data_dir: str) -> DataFrame:
 def read_catalog_csv(spark: SparkSession, path: str, sep: str = ";") -> DataFrame:
     """Read a headed, delimited catalog file with every column as text.
 
-    The file carries no key, so ``track_id`` is assigned from the file order
+    Columns are found by their header names, in any order; other columns are
+    ignored and a missing one is an error. The file carries no key, so
+    ``track_id`` is assigned from the file order
     (``monotonically_increasing_id`` grows with the position in the file).
     Persist the result before relying on the key in later runs.
     """
-    from pyspark.sql import functions as F
-    from pyspark.sql import types as T
-
-    text_schema = T.StructType(
-        [f for f in CATALOG_RAW.fields if f.name != "track_id"]
-    )
-    raw = spark.read.schema(text_schema).option("header", True).option("sep", sep).csv(path)
-    return raw.select(F.monotonically_increasing_id().alias("track_id"), *text_schema.fieldNames())
+    names = [f for f in CATALOG_RAW.fieldNames() if f != "track_id"]
+    raw = spark.read.option("header", True).option("sep", sep).csv(path)
+    missing = [name for name in names if name not in raw.columns]
+    if missing:
+        raise ValueError(f"{path} has no column {', '.join(missing)}")
+    return raw.select(F.monotonically_increasing_id().alias("track_id"), *names)
 
 
 def listener_scan(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -46,9 +48,11 @@ def listener_scan(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_table(spark: SparkSession, data_dir: str, name: str, max_files: int | None = None) -> DataFrame:
     """Stream one input table of ``data_dir`` with its declared schema.
 
-    Files named ``<name>.parquet`` in the folder are picked up as they land;
-    ``max_files`` bounds how many enter each micro-batch.
+    The table is a folder of part files, which are picked up as they land, or
+    one file; ``max_files`` bounds how many enter each micro-batch.
     """
+    if is_folder(spark, table_path(data_dir, name)):
+        return stream_folder(spark, table_path(data_dir, name), name, max_files)
     reader = spark.readStream.schema(TABLE_SCHEMAS[name]).option("pathGlobFilter", f"{name}.parquet")
     if max_files:
         reader = reader.option("maxFilesPerTrigger", max_files)

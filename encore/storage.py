@@ -23,8 +23,14 @@ _VERSION_RE = re.compile(r"^v=(\d+)$")
 
 
 def output_root(spark: SparkSession) -> str:
-    """Shared folder for written tables: the session's checkpoint folder."""
+    """Shared folder for written tables: the session's checkpoint folder.
+
+    Only a local session may do without one and use its warehouse folder; on a
+    cluster that may be a folder of one machine.
+    """
     root = spark.conf.get("spark.checkpoint.dir", None)
+    if not root and not re.match(r"local(\[|$)", spark.sparkContext.master):
+        raise RuntimeError("set spark.checkpoint.dir to a folder that all machines share")
     if not root:
         root = spark.conf.get("spark.sql.warehouse.dir")
     return root.rstrip("/") + "/" + ROOT_NAME
@@ -42,6 +48,11 @@ def _fs(spark: SparkSession, path: str):
     return jpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), jpath
 
 
+def is_folder(spark: SparkSession, path: str) -> bool:
+    fs, jpath = _fs(spark, path)
+    return bool(fs.exists(jpath)) and bool(fs.getFileStatus(jpath).isDirectory())
+
+
 def path_exists(spark: SparkSession, path: str) -> bool:
     fs, jpath = _fs(spark, path)
     return bool(fs.exists(jpath))

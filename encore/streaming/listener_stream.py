@@ -24,7 +24,7 @@ from encore import storage
 from encore.operators import listeners as listener_ops
 from encore.operators import stories
 from encore.sources import payloads
-from encore.sources.schemas import LISTENERS, SNAPSHOTS
+from encore.sources.schemas import LISTENERS, QUARANTINE, SNAPSHOTS
 
 
 @dataclass(frozen=True)
@@ -59,7 +59,7 @@ def _write_ingest(batch: DataFrame, batch_id: int, paths: ListenerStreamPaths) -
     accepted = payloads.parse_snapshots(classified.filter(F.col("reason").isNull()))
     accepted.write.mode("overwrite").parquet(f"{paths.snapshots}/batch={batch_id}")
     rejected = classified.filter(F.col("reason").isNotNull())
-    rejected.repartition("reason").write.mode("overwrite").partitionBy("reason").parquet(
+    rejected.write.mode("overwrite").partitionBy("reason").parquet(
         f"{paths.quarantine}/batch={batch_id}"
     )
     classified.unpersist()
@@ -100,21 +100,17 @@ def start_listener_stream(
     merge: bool = True,
     cards: bool = False,
     available_now: bool = True,
-    replay_window: str = "3 days",
 ):
     """Start the payload stream; returns the ``StreamingQuery``.
 
-    Replayed deliveries repeat the whole row, arrival time included, and are
-    dropped with streaming state kept for ``replay_window`` of arrival time.
+    Files may land in any order. Replayed deliveries need no state: the merge
+    ignores them, and readers return each snapshot once.
     With ``merge`` the listener table is kept current, with ``cards`` also
     the year-in-review cards. ``available_now`` drains what has landed and
     stops; otherwise the query keeps running.
     """
     if merge:
         bootstrap(spark, docs, paths, cards)
-    payload_stream = payload_stream.withWatermark("received_at", replay_window).dropDuplicatesWithinWatermark(
-        ["snapshot_id"]
-    )
 
     def process(batch: DataFrame, batch_id: int) -> None:
         if batch.isEmpty():
@@ -141,7 +137,7 @@ def read_quarantine(spark: SparkSession, paths: ListenerStreamPaths) -> DataFram
     cols = ["snapshot_id", "fetched_at", "received_at", "reason"]
     if not storage.path_exists(spark, paths.quarantine):
         return spark.createDataFrame([], "snapshot_id long, fetched_at timestamp, received_at timestamp, reason string")
-    rows = spark.read.option("basePath", paths.quarantine).parquet(paths.quarantine)
+    rows = spark.read.schema(QUARANTINE).option("basePath", paths.quarantine).parquet(paths.quarantine)
     return rows.select(*cols).dropDuplicates(["snapshot_id"])
 
 

@@ -1,9 +1,8 @@
 """Streaming ingest of the play log: deduplicated plays, top tracks, daily counts.
 
-Plays arrive in delivery (``logged_at``) order. Repeated deliveries follow
-their first copy within a day, so a watermark of one day on ``logged_at``
-bounds the deduplication state while no play is ever dropped for being
-late in ``played_at``.
+Files may land in any order and no play is ever too late. Copies of a play
+share its ``logged_at``, so the play table is kept by that day, and a batch is
+compared with the earlier plays of its own days only.
 
 Each micro-batch of first copies then updates:
 
@@ -23,6 +22,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from encore import storage
 from encore.functions.timeutil import utc_date
@@ -65,6 +65,7 @@ class PlayStreamPaths:
 COUNTS_SCHEMA = "listener_id string, track_id long, n_plays long"
 RANKING_SCHEMA = "listener_id string, rank int, track_id long, n_plays long"
 DAYS_SCHEMA = "play_date date, n_plays long, n_listeners long"
+PLAYS_SCHEMA = T.StructType([*PLAYS.fields, T.StructField("batch", T.LongType()), T.StructField("logged_day", T.StringType())])
 PAIRS_SCHEMA = "listener_id string, play_date date"
 
 
@@ -114,7 +115,7 @@ def _update_daily(spark: SparkSession, batch: DataFrame, batch_id: int, version:
     # Folders by month keep the file count low; lookups prune by month and
     # filter by day inside.
     by_month = new_pairs.withColumn("play_month", F.date_format("play_date", "yyyy-MM"))
-    by_month.repartition("play_month").write.mode("overwrite").partitionBy("play_month").parquet(
+    by_month.hint("rebalance", "play_month").write.mode("overwrite").partitionBy("play_month").parquet(
         f"{paths.pairs}/batch={batch_id}"
     )
     written = spark.read.schema(PAIRS_SCHEMA).parquet(f"{paths.pairs}/batch={batch_id}")
@@ -133,30 +134,39 @@ def _update_daily(spark: SparkSession, batch: DataFrame, batch_id: int, version:
     storage.write_version(days, paths.days, version)
 
 
+def _write_first_copies(spark: SparkSession, batch: DataFrame, batch_id: int, paths: PlayStreamPaths) -> DataFrame:
+    """Append the plays that no earlier batch has, and return them."""
+    fresh = batch.select(*PLAY_COLUMNS, utc_date(F.col("logged_at")).cast("string").alias("logged_day")).dropDuplicates(["play_id"])
+    if storage.path_exists(spark, paths.plays):
+        days = [r["logged_day"] for r in fresh.select("logged_day").distinct().collect()]
+        stored = spark.read.schema(PLAYS_SCHEMA).option("basePath", paths.plays).parquet(paths.plays)
+        earlier = stored.filter((F.col("batch") < batch_id) & F.col("logged_day").isin(days))
+        fresh = fresh.join(earlier.select("play_id"), "play_id", "left_anti")
+    out = f"{paths.plays}/batch={batch_id}"
+    fresh.hint("rebalance", "logged_day").write.mode("overwrite").partitionBy("logged_day").parquet(out)
+    return spark.read.schema(PLAYS).parquet(out)
+
+
 def start_play_stream(
     spark: SparkSession,
     play_stream: DataFrame,
     paths: PlayStreamPaths,
     top_tracks: bool = False,
     daily: bool = False,
-    copy_window: str = "1 day",
     limit: int = LIST_LIMIT,
     available_now: bool = True,
 ):
     """Start the play stream; returns the ``StreamingQuery``."""
-    firsts = play_stream.withWatermark("logged_at", copy_window).dropDuplicatesWithinWatermark(["play_id"])
-
     def process(batch: DataFrame, batch_id: int) -> None:
         if batch.isEmpty():
             return
-        batch.select(*PLAY_COLUMNS).write.mode("overwrite").parquet(f"{paths.plays}/batch={batch_id}")
-        written = spark.read.schema(PLAYS).parquet(f"{paths.plays}/batch={batch_id}")
+        written = _write_first_copies(spark, batch, batch_id, paths)
         if top_tracks:
             _update_top_tracks(spark, written, batch_id, paths, limit)
         if daily:
             _update_daily(spark, written, batch_id, batch_id, paths)
 
-    writer = firsts.writeStream.foreachBatch(process).option("checkpointLocation", paths.checkpoint)
+    writer = play_stream.writeStream.foreachBatch(process).option("checkpointLocation", paths.checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
     return writer.start()
 

@@ -7,7 +7,7 @@ import math
 import pytest
 from pyspark.sql import functions as F
 
-from encore.operators import features
+from encore.operators import clustering, features
 from encore.sources.schemas import CATALOG_RAW
 from encore.spec import FEATURES
 
@@ -81,3 +81,23 @@ def test_quality_report_counts_each_cell_once(spark):
     assert (e["n_missing"], e["n_nan"], e["n_unreadable"], e["n_out_of_range"]) == (3, 1, 2, 1)
     assert e["n_repaired"] == 7
     assert e["raw_mean"] == pytest.approx(1.5)
+
+
+def test_constant_columns_standardise_to_zero(spark):
+    rows = [(i, "t", "a", "g", *["0.3"] * len(FEATURES)) for i in range(1003)]
+    raw = spark.createDataFrame(rows, CATALOG_RAW).repartition(7)
+    prepared = features.prepare_catalog(raw)
+    # 0.3 is out of range for some features, whose cells all become one mean.
+    assert all(prepared.stats.divisor(f) == 1.0 for f in FEATURES)
+    worst = prepared.zscored.agg(*[F.max(F.abs(f)).alias(f) for f in FEATURES]).first()
+    assert all(v <= 1e-9 for v in worst)
+    table = features.feature_stats_table(prepared.imputed)
+    again = features.stats_as_table(spark, prepared.stats)
+    assert sorted(table.collect()) == sorted(again.collect())
+    scaled, _ = clustering.standard_scale(clustering.assemble_vectors(prepared.zscored))
+    assert max(abs(x) for x in scaled.first()["scaled_features"]) == 0
+
+
+def test_number_with_a_line_break_is_unreadable(spark):
+    row = spark.createDataFrame([("0.5\n", "0.5\t")], "a string, b string").select(features.parse_feature(F.col("a")), features.parse_feature(F.col("b"))).first()
+    assert row[0] is None and row[1] == 0.5

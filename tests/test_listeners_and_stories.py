@@ -3,11 +3,13 @@
 from __future__ import annotations
 
 import json
+import os
 import random
 from datetime import datetime, timezone
 
 from encore.operators import listeners as ops
 from encore.operators import stories
+from encore.plans.listeners import ingest_and_write
 from encore.sources import payloads
 from encore.sources.schemas import LISTENERS, PAYLOADS, SNAPSHOTS
 
@@ -31,12 +33,20 @@ def _payload(snapshot_id, fetched, profile, artists=(), tracks=(), recent=()):
     )
 
 
+def test_ingest_without_any_rejected_payload(spark, scratch):
+    rows = [_payload(n, _t(1), {"id": f"listener {n}"}) for n in (1, 2)]
+    snapshots, rejected = ingest_and_write(spark.createDataFrame(rows, PAYLOADS), os.path.join(scratch, "ingest"))
+    assert snapshots.count() == 2 and rejected.count() == 0
+
+
 def test_payload_reasons_and_parsing(spark):
-    track = {"name": "Track 1", "album": {"images": [{"url": "img_url"}]}, "artists": [{"name": "Artist A"}], "id": "x"}
+    # A made-up song by two artists, with two sizes of its cover.
+    track = {"name": "Harbour Lights", "album": {"images": [{"url": "https://covers.test/64"}, {"url": "https://covers.test/640"}]},
+             "artists": [{"name": "The Tides"}, {"name": "Mira Ost"}], "id": "hl-9", "duration_ms": 201000}
     rows = [
-        _payload(1, _t(1), {"id": "123", "email": "a@a.com", "display_name": "A"},
+        _payload(1, _t(1), {"id": "north-wind", "email": "nw@mail.test", "display_name": "North Wind", "followers": {"total": 4}},
                  tracks=[track] * 25 + [None],
-                 recent=[{"track": track, "played_at": "2024-01-01T00:00:00Z"}, {"track": track, "played_at": "junk"}]),
+                 recent=[{"track": track, "played_at": "2025-03-09T21:14:05.250Z"}, {"track": track, "played_at": "junk"}]),
         _payload(2, _t(1), "{truncated"),
         _payload(3, _t(1), {"id": 5}),
         _payload(4, _t(1), {"id": "   "}),
@@ -50,12 +60,12 @@ def test_payload_reasons_and_parsing(spark):
     snap = accepted.collect()
     assert len(snap) == 1
     s = snap[0]
-    assert s["listener_id"] == "123" and s["email"] == "a@a.com"
-    assert len(s["top_tracks"]) == 20 and s["top_tracks"][0]["artists"][0]["name"] == "Artist A"
-    assert s["recently_played"][0]["played_at"] == datetime(2024, 1, 1)
+    assert s["listener_id"] == "north-wind" and s["email"] == "nw@mail.test"
+    assert len(s["top_tracks"]) == 20 and [a["name"] for a in s["top_tracks"][0]["artists"]] == ["The Tides", "Mira Ost"]
+    assert s["recently_played"][0]["played_at"] == datetime(2025, 3, 9, 21, 14, 5, 250000)
     assert s["recently_played"][1]["played_at"] is None
     projected = payloads.recent_plays_projection(accepted).orderBy("position").collect()
-    assert [(r["position"], r["first_artist"]) for r in projected] == [(1, "Artist A"), (2, "Artist A")]
+    assert [(r["position"], r["first_artist"]) for r in projected] == [(1, "The Tides"), (2, "The Tides")]
 
 
 def _doc(lid, email, updated, last_id, tracks=()):
@@ -124,15 +134,17 @@ def _story_doc(spark, tracks, artists, name="User"):
 def test_two_cards_from_first_track_and_artist(spark):
     docs = _story_doc(
         spark,
-        [{"name": "Track 1", "album": {"images": [{"url": "img_url"}]}, "artists": [{"name": "Artist A"}]}],
-        [{"name": "Artist X", "images": [{"url": "artist_img"}], "genres": ["pop"]}],
+        [{"name": "Glass Stairs", "album": {"images": [{"url": "https://covers.test/gs"}, {"url": "https://covers.test/gs2"}]}, "artists": [{"name": "Lowland Choir"}]},
+         {"name": "Second Best", "album": None, "artists": []}],
+        [{"name": "Paper Comet", "images": [{"url": "https://faces.test/pc"}], "genres": ["dream pop", "folk"]}],
+        name="Ines",
     )
     cards = stories.listener_stories(docs).orderBy("position").collect()
     assert [c["type"] for c in cards] == ["topTrack", "topArtist"]
-    assert cards[0]["display_name"] == "User"
-    assert (cards[0]["track_name"], cards[0]["artist"], cards[0]["image"]) == ("Track 1", "Artist A", "img_url")
-    assert (cards[1]["artist_name"], cards[1]["image"], cards[1]["genres"]) == ("Artist X", "artist_img", ["pop"])
-    assert json.loads(cards[0]["data"])["name"] == "Track 1"
+    assert cards[0]["display_name"] == "Ines"
+    assert (cards[0]["track_name"], cards[0]["artist"], cards[0]["image"]) == ("Glass Stairs", "Lowland Choir", "https://covers.test/gs")
+    assert (cards[1]["artist_name"], cards[1]["image"], cards[1]["genres"]) == ("Paper Comet", "https://faces.test/pc", ["dream pop", "folk"])
+    assert json.loads(cards[0]["data"])["name"] == "Glass Stairs"
 
 
 def test_empty_lists_give_cards_with_only_type_and_title(spark):

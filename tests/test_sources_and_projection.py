@@ -16,10 +16,12 @@ from encore.spec import DEFAULT_SPEC, FEATURES
 
 def test_delimited_catalog_reads_every_column_as_text(spark, scratch):
     path = os.path.join(scratch, "catalog.csv")
-    header = ";".join(["track_name", "artist_name", "genre", *FEATURES])
+    # Another order than the table's, with columns that it does not have.
+    header = ";".join(["popularity", *reversed(FEATURES), "genre", "track_name", "key", "artist_name"])
+    values = [" 0,53", "NaN", "215373", "n/a", "1.19e-06", "", "-7.3", "?", "120", "1"]
     rows = [
-        ";".join(["Song A", "Artist", "pop", *["0.5"] * 10]),
-        ";".join(["Şarkı (Live)", "", "rock", " 0,53", "NaN", "215373", "n/a", "1.19e-06", "", "-7.3", "?", "120", "1"]),
+        ";".join(["7", *["0.5"] * 10, "pop", "Song A", "C#", "Artist"]),
+        ";".join(["8", *reversed(values), "rock", "Şarkı (Live)", "D", ""]),
     ]
     with open(path, "w", encoding="utf-8") as fh:
         fh.write("\n".join([header, *rows]) + "\n")
@@ -33,6 +35,14 @@ def test_delimited_catalog_reads_every_column_as_text(spark, scratch):
     assert parsed[1]["acousticness"] is None and parsed[1]["duration_ms"] == 215373.0
 
 
+def test_catalog_file_without_a_needed_column_is_refused(spark, scratch):
+    path = os.path.join(scratch, "catalog.csv")
+    with open(path, "w", encoding="utf-8") as fh:
+        fh.write("track_name;artist_name\nSong A;Artist\n")
+    with pytest.raises(ValueError, match="genre"):
+        read_catalog_csv(spark, path)
+
+
 def test_profile_through_weights_and_fitted_scaler_equals_mean_zscore(spark):
     """Weighting, re-standardising and the fitted scaler cancel on a profile."""
     rng = np.random.default_rng(8)

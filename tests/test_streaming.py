@@ -14,6 +14,7 @@ from encore.operators import plays as play_ops
 from encore.operators import stories
 from encore.sources import payloads
 from encore.sources.tables import read_table, stream_folder
+from encore.streaming import jobs
 from encore.streaming import listener_stream as ls
 from encore.streaming import play_stream as ps
 from tests.compare import assert_same_rows, rows_of
@@ -66,6 +67,44 @@ def test_payload_stream_equals_batch_after_restart(spark, sf001, scratch, cards)
         assert_same_rows(_rows(ls.read_cards(spark, paths).select(*expected_cards.columns)), _rows(expected_cards))
 
 
+def _as_folders(spark, source: str, target: str, tables: list[str]) -> str:
+    """The tables of a folder, each as a folder of three part files."""
+    for name in tables:
+        read_table(spark, source, name).repartition(3).write.parquet(os.path.join(target, f"{name}.parquet"))
+    return target
+
+
+def test_streams_read_tables_stored_as_folders(spark, sf0001, scratch):
+    data = _as_folders(spark, sf0001, os.path.join(scratch, "data"), ["plays", "listener_payloads", "listener_docs"])
+    dedup = play_ops.plays_dedup(read_table(spark, sf0001, "plays"))
+    accepted, _ = payloads.snapshot_ingest(read_table(spark, sf0001, "listener_payloads"))
+    assert dedup.count() > 0 and accepted.count() > 0
+    assert_same_rows(_rows(jobs.run_streaming_play_dedup(spark, data)), _rows(dedup))
+    assert_same_rows(_rows(jobs.run_streaming_top_tracks(spark, data)), _rows(play_ops.top_tracks(dedup)))
+    assert_same_rows(_rows(jobs.run_streaming_snapshot_ingest(spark, data)), _rows(accepted))
+
+
+def test_files_landing_newest_first_lose_nothing(spark, sf0001, scratch):
+    landing = {}
+    for name, order in (("plays", "logged_at"), ("listener_payloads", "received_at")):
+        parts = _land_in_parts(read_table(spark, sf0001, name), order, 4, os.path.join(scratch, name))
+        landing[name] = os.path.join(scratch, f"{name}-landing")
+        for i, part in enumerate(reversed(parts)):
+            _land(part, landing[name], i)
+            for file in os.listdir(landing[name]):
+                if file.startswith(f"{i:03d}-"):
+                    os.utime(os.path.join(landing[name], file), (1_700_000_000 + i, 1_700_000_000 + i))
+    plays, logins = ps.PlayStreamPaths(os.path.join(scratch, "p")), ls.ListenerStreamPaths(os.path.join(scratch, "l"))
+    ps.start_play_stream(spark, stream_folder(spark, landing["plays"], "plays", 1), plays, daily=True).awaitTermination()
+    docs = read_table(spark, sf0001, "listener_docs")
+    ls.start_listener_stream(spark, stream_folder(spark, landing["listener_payloads"], "listener_payloads", 1), docs, logins).awaitTermination()
+    dedup = play_ops.plays_dedup(read_table(spark, sf0001, "plays"))
+    assert_same_rows(_rows(ps.read_plays(spark, plays)), _rows(dedup))
+    assert_same_rows(_rows(ps.read_latest(spark, plays.days, ps.DAYS_SCHEMA)), _rows(play_ops.daily_play_counts(dedup)))
+    accepted, _ = payloads.snapshot_ingest(read_table(spark, sf0001, "listener_payloads"))
+    assert_same_rows(_rows(ls.read_snapshots(spark, logins)), _rows(accepted))
+
+
 def test_play_stream_equals_batch_after_restart(spark, sf001, scratch):
     raw = read_table(spark, sf001, "plays")
     parts = _land_in_parts(raw, "logged_at", 3, os.path.join(scratch, "parts"))

@@ -186,3 +186,14 @@ def test_kmeans_reaches_a_fixed_point_on_planted_groups(spark):
             mean = members.sum(axis=0)
             assert np.allclose(centers[c], mean / np.linalg.norm(mean), atol=1e-3)
     assert len(set(assign)) == 5
+
+
+def test_kmeans_gives_five_centres_for_three_distinct_vectors(spark):
+    from pyspark.ml.functions import array_to_vector
+
+    points = [[1.0, 0.0, 0.0], [0.0, 1.0, 0.0], [0.0, 0.0, 1.0]]
+    df = spark.createDataFrame([(p,) for p in points for _ in range(4)], "v array<double>")
+    model = clustering.kmeans_fit(df.select(array_to_vector("v").alias("scaled_features")), k=5)
+    assert sorted(model.ids) == [0, 1, 2, 3, 4]
+    assigned = clustering.with_assignment(df, clustering.vector_columns(F.col("v"), 3), model)
+    assert sorted(r["n_tracks"] for r in clustering.cluster_sizes(assigned, model).collect()) == [0, 0, 4, 4, 4]
