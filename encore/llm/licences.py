@@ -106,7 +106,7 @@ def train(others: list[str], seed: int = 7, copies: int = 30, steps: int = 150,
                 texts.append(" ".join([*around[0], *words, *around[1]]))
                 labels.append(label)
     gold = np.eye(len(FAMILIES))[labels]
-    chunk = next(chunks(pa.array(texts), 1 << 30))
+    chunk = next(chunks(pa.array(texts), 1 << 30, len(texts)))
     hashes, first = word_hashes(chunk)
     one, two = _slots(hashes, first)
     owner = np.repeat(np.arange(len(texts)), np.diff(first))

@@ -104,7 +104,7 @@ def _slot(name: str) -> int:
     return int.from_bytes(hashlib.blake2b(name.encode(), digest_size=4).digest()) % _FEATURES
 
 
-@lru_cache(maxsize=100_000)
+@lru_cache(maxsize=20_000)
 def _word_features(word: str, cue: str) -> tuple[int, ...]:
     """Slots of the word's shape, of its punctuation and digits, and of both with the cue word before."""
     word = word[:64].strip('.,;:!?"')

@@ -14,7 +14,9 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-CHUNK_BYTES = 2 << 20
+CHUNK_BYTES = 1 << 19
+#: Texts of a batch that are copied at once.
+CHUNK_TEXTS = 1000
 SHINGLE_WORDS = 5
 
 IS_WORD = np.ones(256, bool)
@@ -41,10 +43,13 @@ class Chunk:
         return len(self.offsets) - 1
 
 
-def chunks(texts: pa.Array, limit: int = CHUNK_BYTES) -> Iterator[Chunk]:
-    """The texts of a column (null counts as empty) in chunks of about ``limit`` bytes."""
-    if len(texts) == 0:
-        return
+def chunks(texts: pa.Array, limit: int = CHUNK_BYTES, at_once: int = CHUNK_TEXTS) -> Iterator[Chunk]:
+    """The texts of a column (null counts as empty) in chunks of about ``limit`` bytes and ``at_once`` texts at most."""
+    for begin in range(0, len(texts), at_once):
+        yield from _chunks(texts.slice(begin, at_once), begin, limit)
+
+
+def _chunks(texts: pa.Array, begin: int, limit: int) -> Iterator[Chunk]:
     texts = pc.fill_null(texts.cast(pa.large_string()), "")
     texts = pc.binary_join_element_wise(texts, pa.scalar("", pa.large_string()), pa.scalar(" ", pa.large_string()))
     _, offsets, data = texts.buffers()
@@ -53,7 +58,7 @@ def chunks(texts: pa.Array, limit: int = CHUNK_BYTES) -> Iterator[Chunk]:
     first = 0
     while first < len(texts):
         last = max(first + 1, int(np.searchsorted(offsets, offsets[first] + limit, "right")) - 1)
-        yield Chunk(first, data[offsets[first] : offsets[last]], offsets[first : last + 1] - offsets[first])
+        yield Chunk(begin + first, data[offsets[first] : offsets[last]], offsets[first : last + 1] - offsets[first])
         first = last
 
 
