@@ -15,7 +15,7 @@ from dataclasses import dataclass
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import StandardScaler, VectorAssembler
 from pyspark.ml.functions import array_to_vector, vector_to_array
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from encore import spec as S
@@ -236,3 +236,28 @@ def cluster_feature_means(assigned_imputed: DataFrame, model: ClusterModel,
         F.coalesce(F.col("n_tracks"), F.lit(0).cast("long")).alias("n_tracks"),
         *spec.names,
     ).orderBy("cluster")
+
+
+def cluster_genres(assigned: DataFrame, model: ClusterModel) -> DataFrame:
+    """Per model cluster, the genres of its tracks from most to least common, next to its label.
+
+    ``share`` is the genre's part of the cluster's tracks with a genre and
+    ``catalog_share`` its part of all such tracks. A cluster without any keeps
+    one row with ``n_tracks`` 0.
+    """
+    with_genre = assigned.filter(F.col("genre").isNotNull())
+    total = with_genre.count()
+    counts = with_genre.groupBy("cluster", "genre").agg(F.count(F.lit(1)).alias("n"))
+    in_cluster, of_genre = Window.partitionBy("cluster"), Window.partitionBy("genre")
+    shares = counts.select(
+        "cluster",
+        F.row_number().over(in_cluster.orderBy(F.desc("n"), F.asc("genre"))).alias("rank"),
+        "genre",
+        "n",
+        (F.col("n") / F.sum("n").over(in_cluster)).alias("share"),
+        (F.sum("n").over(of_genre) / F.lit(max(total, 1))).alias("catalog_share"),
+    )
+    labels = model_table(assigned.sparkSession, model).select("cluster", "label")
+    return labels.join(shares, "cluster", "left").select(
+        "cluster", "label", "rank", "genre", F.coalesce("n", F.lit(0).cast("long")).alias("n_tracks"), "share", "catalog_share"
+    )

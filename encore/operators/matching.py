@@ -337,3 +337,24 @@ def match_coverage(listeners: DataFrame, matches: DataFrame, distinct: DataFrame
         (named - exact - fuzzy).alias("n_unmatched"),
         F.coalesce(F.col("matched_count"), zero).alias("matched_count"),
     )
+
+
+def title_match_audit(fuzzy: DataFrame, dictionary: DataFrame, band: int = 5) -> DataFrame:
+    """Every listener spelling that was matched by similarity, next to the catalog title it got.
+
+    ``band`` groups the scores by their largest multiple not above them.
+    """
+    names = fuzzy.groupBy(F.col("name").alias("listener_title")).agg(
+        F.first("matched_key").alias("title_key"),
+        F.first("match_score").alias("match_score"),
+        F.countDistinct("listener_id").alias("n_listeners"),
+        F.count(F.lit(1)).alias("n_rows"),
+    )
+    return names.join(dictionary.select("title_key", "track_name"), "title_key").select(
+        (F.floor(F.col("match_score") / band) * band).cast("int").alias("band"),
+        "match_score",
+        "listener_title",
+        F.col("track_name").alias("catalog_title"),
+        "n_listeners",
+        "n_rows",
+    )

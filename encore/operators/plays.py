@@ -218,3 +218,65 @@ def listener_genre_mix(plays: DataFrame, catalog: DataFrame, year: int = 2025) -
         (F.col("n_plays") / F.sum("n_plays").over(listener)).alias("share"),
         F.row_number().over(order).alias("rank"),
     )
+
+
+def listening_sessions(plays: DataFrame, gap_minutes: int = 30) -> DataFrame:
+    """Per listener: number and mean length of listening sessions, and the longest one.
+
+    A play ``gap_minutes`` or more after the previous one opens a session. Two
+    plays in one clock slot of that width are always closer, so each slot is
+    first summed up to one row. What is then ordered per listener grows with
+    the time covered, not with the number of plays.
+    """
+    width = F.lit(gap_minutes * 60 * MICROS_PER_SECOND)
+    at = F.unix_micros("played_at")
+    slots = plays.groupBy("listener_id", (at - F.pmod(at, width)).alias("slot")).agg(
+        F.min(at).alias("first"), F.max(at).alias("last"), F.count(F.lit(1)).alias("n")
+    )
+    in_order = Window.partitionBy("listener_id").orderBy("slot")
+    gap = F.col("first") - F.lag("last").over(in_order)
+    opened = slots.withColumn("opens", F.when(gap < width, 0).otherwise(1))
+    sessions = (
+        opened.withColumn("session", F.sum("opens").over(in_order))
+        .groupBy("listener_id", "session")
+        .agg(F.min("first").alias("first"), (F.max("last") - F.min("first")).alias("length"), F.sum("n").alias("n"))
+    )
+    longest = F.max_by(F.struct("first", "length", "n"), F.struct(F.col("length"), -F.col("first")))
+    per_listener = sessions.groupBy("listener_id").agg(
+        F.count(F.lit(1)).alias("n_sessions"), F.avg("length").alias("mean"), longest.alias("longest")
+    )
+    return per_listener.select(
+        "listener_id",
+        "n_sessions",
+        (F.col("mean") / MICROS_PER_SECOND).alias("mean_seconds"),
+        (F.col("longest.length") / MICROS_PER_SECOND).alias("longest_seconds"),
+        F.timestamp_micros("longest.first").alias("longest_started_at"),
+        F.col("longest.n").alias("longest_plays"),
+    )
+
+
+def taste_by_month(plays: DataFrame, track_labels: DataFrame) -> DataFrame:
+    """Per listener and UTC month of play: the cluster that most plays fell into.
+
+    ``track_labels`` holds (track_id, cluster, label); plays of tracks without a
+    cluster are left out. Ties go to the lowest cluster. ``previous_label`` is
+    that of the listener's latest earlier month with such plays. Plays are
+    summed per track and month before they meet the catalog.
+    """
+    per_track = plays.filter(F.col("track_id").isNotNull()).groupBy(
+        "listener_id", F.trunc(utc_date(F.col("played_at")), "month").alias("month"), "track_id"
+    ).agg(F.count(F.lit(1)).alias("n"))
+    clustered = track_labels.filter(F.col("cluster").isNotNull()).select("track_id", "cluster", "label")
+    per_cluster = per_track.join(clustered, "track_id").groupBy("listener_id", "month", "cluster", "label").agg(F.sum("n").alias("n"))
+    months = per_cluster.groupBy("listener_id", "month").agg(
+        F.sum("n").alias("n_plays"), F.min_by(F.struct("cluster", "label", "n"), F.struct(-F.col("n"), F.col("cluster"))).alias("top")
+    )
+    return months.select(
+        "listener_id",
+        "month",
+        "n_plays",
+        "top.cluster",
+        "top.label",
+        (F.col("top.n") / F.col("n_plays")).alias("share"),
+        F.lag("top.label").over(Window.partitionBy("listener_id").orderBy("month")).alias("previous_label"),
+    )

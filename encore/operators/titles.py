@@ -51,3 +51,17 @@ def title_collisions(catalog: DataFrame) -> DataFrame:
         F.array_sort(F.array_remove(F.col("titles"), F.col("kept_title"))).alias("lost_titles"),
         "n_titles",
     )
+
+
+def catalog_songs(parsed: DataFrame, features: list[str]) -> DataFrame:
+    """One row per song: catalog rows with equal title, artist and parsed ``features``.
+
+    ``song_id`` is the lowest track id. The genre plays no part, since a song is
+    often listed again under another one; all its genres are gathered.
+    """
+    songs = parsed.groupBy("track_name", "artist_name", *features).agg(
+        F.min("track_id").alias("song_id"),
+        F.array_sort(F.collect_list("track_id")).alias("track_ids"),
+        F.array_sort(F.collect_set("genre")).alias("genres"),
+    )
+    return songs.select("song_id", "track_name", "artist_name", "track_ids", "genres")

@@ -56,3 +56,9 @@ def run_match_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
 def run_unmatched_titles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Listener titles with no catalog match, by how many listeners hold them."""
     return matching.unmatched_titles(listener_matches(spark, data_dir).matches)
+
+
+def run_title_match_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every fuzzy title match with both raw titles, to review the threshold by hand."""
+    m = listener_matches(spark, data_dir)
+    return matching.title_match_audit(matching.fuzzy_title_match(m.matches), m.dictionary)

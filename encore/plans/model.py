@@ -139,3 +139,9 @@ def run_cluster_training(spark: SparkSession, data_dir: str) -> DataFrame:
     out = storage.new_run_dir(spark, "cluster_training")
     _, summary = train_and_write(spark, prepared_catalog(spark, data_dir), out)
     return summary
+
+
+def run_cluster_label_review(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Genres of each stored cluster's tracks next to its label, to check labels that are fixed by index."""
+    model = stored_model(spark, data_dir)
+    return clustering.cluster_genres(assigned_catalog(prepared_catalog(spark, data_dir), model), model)

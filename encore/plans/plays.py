@@ -72,3 +72,8 @@ def run_listener_genre_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each listener's 2025 plays by catalog genre, with shares and ranks, for a genre card."""
     raw = read_table(spark, data_dir, "plays").filter(in_utc_year(F.col("played_at"), 2025))
     return ops.listener_genre_mix(ops.plays_dedup(raw), catalog_scan(spark, data_dir), 2025)
+
+
+def run_listening_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each listener's sessions, split at pauses of 30 minutes, for a "your longest session" card."""
+    return ops.listening_sessions(_plays(spark, data_dir))

@@ -17,7 +17,7 @@ from encore.plans.common import (
     size_factors,
     stored_model,
 )
-from encore.plans.model import train_and_write
+from encore.plans.model import run_label_clusters, train_and_write
 from encore.sources.tables import catalog_scan, read_table
 
 
@@ -118,3 +118,8 @@ def run_taste_analysis(spark: SparkSession, data_dir: str) -> DataFrame:
     report = report_rows(scored, docs)
     return storage.write_table(report, f"{out}/report")
 
+
+def run_taste_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The cluster that most of each listener's plays fell into, month by month."""
+    plays = play_ops.plays_dedup(read_table(spark, data_dir, "plays"))
+    return play_ops.taste_by_month(plays, run_label_clusters(spark, data_dir))
