@@ -54,6 +54,13 @@ def model_table(spark, model: ClusterModel) -> DataFrame:
     return spark.createDataFrame(rows, "cluster int, label string, center array<double>")
 
 
+def weighted_model(model: ClusterModel, spec: FeatureSpec = DEFAULT_SPEC) -> ClusterModel:
+    """The model's centres in the space of weighted features."""
+    weights = [spec.weights[f] for f in spec.names]
+    centers = {c: tuple(x * w for x, w in zip(center, weights)) for c, center in model.centers.items()}
+    return ClusterModel(centers, model.labels)
+
+
 def assemble_vectors(weighted: DataFrame, spec: FeatureSpec = DEFAULT_SPEC) -> DataFrame:
     """Pack features in spec order into ``features_vec``; rows with null or NaN are skipped."""
     assembler = VectorAssembler(inputCols=list(spec.names), outputCol="features_vec", handleInvalid="skip")
@@ -220,6 +227,13 @@ def scaled_vectors(prepared_z: DataFrame, spec: FeatureSpec = DEFAULT_SPEC) -> D
     return scaled
 
 
+def weighted_vectors(prepared_z: DataFrame, spec: FeatureSpec = DEFAULT_SPEC) -> DataFrame:
+    """Weighted catalog vectors as ``scaled_features``, not rescaled, so that the weights count."""
+    from encore.operators.features import weight_features
+
+    return assemble_vectors(weight_features(prepared_z, spec), spec).withColumnRenamed("features_vec", "scaled_features")
+
+
 def cluster_feature_means(assigned_imputed: DataFrame, model: ClusterModel,
                           spec: FeatureSpec = DEFAULT_SPEC) -> DataFrame:
     """Per model cluster: size and the mean repaired raw value of each feature.

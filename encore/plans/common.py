@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from encore import storage
 from encore.operators import clustering, features, matching, taste, titles
 from encore.sources.tables import catalog_scan, read_table
-from encore.spec import DEFAULT_SPEC, MISSING_EMAIL
+from encore.spec import DEFAULT_SPEC, MISSING_EMAIL, FeatureSpec
 
 
 def materialize_prepared(prepared: features.PreparedCatalog, out_dir: str) -> features.PreparedCatalog:
@@ -102,11 +102,36 @@ def score_listeners(
     return Scored(taste.score_profiles(profile, model, factors), m.distinct)
 
 
+def matched_counts(distinct: DataFrame) -> DataFrame:
+    """Distinct catalog keys matched per listener."""
+    return distinct.groupBy("listener_id").agg(F.count(F.lit(1)).alias("matched_count"))
+
+
+def weighted_report(
+    plain: Scored, catalog: DataFrame, model: clustering.ClusterModel, n_catalog: int, spec: FeatureSpec = DEFAULT_SPEC
+) -> DataFrame:
+    """The listener report with weights on tracks, profiles and centres alike, next to the unweighted label.
+
+    ``plain`` holds the unweighted scores and ``catalog`` the z-scores. Nothing
+    is rescaled after weighting, so the weights take effect.
+    """
+    weighted = clustering.weighted_model(model, spec)
+    assigned = clustering.assign_clusters(features.weight_features(catalog, spec), weighted, spec)
+    profiles = plain.scored.select("listener_id", F.col("dominant.label").alias("plain_label"), *spec.names)
+    scored = taste.score_profiles(
+        features.weight_features(profiles, spec), weighted, size_factors(assigned, weighted, n_catalog), spec
+    )
+    base = scored.join(matched_counts(plain.distinct), "listener_id")
+    return taste.tier_rows(base, "listener_id", "matched_count", "plain_label", outer=True).select(
+        "listener_id", "matched_count", F.col("dominant.label").alias("dominant_label"), "plain_label",
+        "rank", "label", "score", "tier", "percent",
+    )
+
+
 def report_rows(scored: Scored, listeners: DataFrame) -> DataFrame:
     """The listener report: dominant label and significant affinities, one null row when none."""
-    counts = scored.distinct.groupBy("listener_id").agg(F.count(F.lit(1)).alias("matched_count"))
     emails = listeners.select("listener_id", F.coalesce(F.col("email"), F.lit(MISSING_EMAIL)).alias("email"))
-    base = scored.scored.join(counts, "listener_id").join(emails, "listener_id")
+    base = scored.scored.join(matched_counts(scored.distinct), "listener_id").join(emails, "listener_id")
     rows = taste.tier_rows(base, "listener_id", "email", "matched_count", outer=True)
     return rows.select(
         "listener_id",

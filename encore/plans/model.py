@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from encore import storage
 from encore.operators import clustering, evaluation, features, taste
 from encore.plans.common import FEATURE_NAMES, assigned_catalog, prepared_catalog, stored_model
+from encore.spec import DEFAULT_SPEC
 
 
 def _weighted(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -141,6 +142,18 @@ def run_cluster_training(spark: SparkSession, data_dir: str) -> DataFrame:
     return summary
 
 
+def run_weighted_cluster_training(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Five cosine clusters fitted with feature weights that take effect; the model is written with its weights."""
+    prepared = prepared_catalog(spark, data_dir)
+    model = clustering.kmeans_fit(clustering.weighted_vectors(prepared.zscored))
+    assigned = clustering.assign_clusters(features.weight_features(prepared.zscored), model)
+    sizes = clustering.cluster_sizes(assigned, model).select("cluster", "n_tracks")
+    weights = F.array(*[F.lit(DEFAULT_SPEC.weights[f]) for f in FEATURE_NAMES])
+    table = clustering.model_table(spark, model).join(sizes, "cluster").withColumn("weights", weights)
+    out = storage.new_run_dir(spark, "weighted_cluster_training")
+    return storage.write_table(table, f"{out}/model").select("cluster", "label", "center", "n_tracks")
+
+
 def run_cluster_label_review(spark: SparkSession, data_dir: str) -> DataFrame:
     """Genres of each stored cluster's tracks next to its label, to check labels that are fixed by index."""
     model = stored_model(spark, data_dir)

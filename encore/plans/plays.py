@@ -16,6 +16,16 @@ def _plays(spark: SparkSession, data_dir: str) -> DataFrame:
     return ops.plays_dedup(read_table(spark, data_dir, "plays"))
 
 
+def plays_of_year(spark: SparkSession, data_dir: str, year: int) -> DataFrame:
+    """Distinct plays of one UTC year.
+
+    Copies of a play are identical rows, so the year filter runs before
+    deduplication, where it reaches the Parquet scan.
+    """
+    raw = read_table(spark, data_dir, "plays").filter(in_utc_year(F.col("played_at"), year))
+    return ops.plays_dedup(raw).select("play_id", "listener_id", "track_id", "played_at")
+
+
 def run_plays_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     """The play log with repeated deliveries removed; written as a table."""
     out = storage.new_run_dir(spark, "plays_dedup")
@@ -39,18 +49,20 @@ def run_latest_plays(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def run_listeners_from_plays(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One document per listener with top tracks, top artists and latest plays."""
-    return ops.listeners_from_plays(_plays(spark, data_dir), catalog_scan(spark, data_dir))
+    """One document per listener with top tracks, top artists and latest plays.
 
+    The distinct plays are written once, since every list reads them.
+    """
+    distinct = _plays(spark, data_dir).select("play_id", "listener_id", "track_id", "played_at")
+    plays = storage.write_table(distinct, f"{storage.new_run_dir(spark, 'listeners_from_plays')}/plays")
+    return ops.listeners_from_plays(plays, catalog_scan(spark, data_dir))
 
-def run_yearly_listening_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per listener year-in-review figures for 2025.
 
-    Copies of a play are identical rows, so the year filter runs before
-    deduplication, where it reaches the Parquet scan.
-    """
-    raw = read_table(spark, data_dir, "plays").filter(in_utc_year(F.col("played_at"), 2025))
-    return ops.yearly_listening_summary(ops.plays_dedup(raw), catalog_scan(spark, data_dir), 2025)
+def run_yearly_listening_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per listener year-in-review figures for 2025; the year's distinct plays are written once."""
+    out = storage.new_run_dir(spark, "yearly_listening_summary")
+    plays = storage.write_table(plays_of_year(spark, data_dir, 2025), f"{out}/plays")
+    return ops.yearly_listening_summary(plays, catalog_scan(spark, data_dir), 2025)
 
 
 def run_track_play_counts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -70,8 +82,7 @@ def run_daily_play_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def run_listener_genre_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each listener's 2025 plays by catalog genre, with shares and ranks, for a genre card."""
-    raw = read_table(spark, data_dir, "plays").filter(in_utc_year(F.col("played_at"), 2025))
-    return ops.listener_genre_mix(ops.plays_dedup(raw), catalog_scan(spark, data_dir), 2025)
+    return ops.listener_genre_mix(plays_of_year(spark, data_dir, 2025), catalog_scan(spark, data_dir), 2025)
 
 
 def run_listening_sessions(spark: SparkSession, data_dir: str) -> DataFrame:

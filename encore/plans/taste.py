@@ -7,6 +7,8 @@ from pyspark.sql import functions as F
 
 from encore import storage
 from encore.operators import features, plays as play_ops, taste
+from encore.operators.clustering import ClusterModel
+from encore.operators.year_review import year_review
 from encore.plans.catalog import prepare_and_write
 from encore.plans.common import (
     assigned_catalog,
@@ -16,8 +18,10 @@ from encore.plans.common import (
     score_listeners,
     size_factors,
     stored_model,
+    weighted_report,
 )
 from encore.plans.model import run_label_clusters, train_and_write
+from encore.plans.plays import plays_of_year
 from encore.sources.tables import catalog_scan, read_table
 
 
@@ -76,20 +80,30 @@ def run_taste_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return storage.write_table(report, f"{out}/report")
 
 
+def run_weighted_taste_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The taste report with feature weights that take effect, next to the unweighted label; written as a table."""
+    prepared = prepared_catalog(spark, data_dir)
+    model = stored_model(spark, data_dir)
+    plain = score_listeners(spark, data_dir, model=model, prepared=prepared)
+    report = weighted_report(plain, prepared.zscored, model, prepared.stats.n_rows)
+    return storage.write_table(report, f"{storage.new_run_dir(spark, 'weighted_taste_report')}/report")
+
+
 def run_cluster_story(spark: SparkSession, data_dir: str) -> DataFrame:
     """Music-style card per matched listener: dominant and other positive cluster labels."""
     return taste.cluster_story(score_listeners(spark, data_dir).scored)
 
 
+def _score_plays(plays: DataFrame, prepared: features.PreparedCatalog, model: ClusterModel) -> DataFrame:
+    """Listeners scored by their 20 most played catalog tracks."""
+    factors = size_factors(assigned_catalog(prepared, model), model, prepared.stats.n_rows)
+    return taste.score_profiles(taste.track_profile(play_ops.top_tracks(plays), prepared.zscored), model, factors)
+
+
 def run_play_taste_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Taste from each listener's 20 most played catalog tracks instead of the stored list."""
-    prepared = prepared_catalog(spark, data_dir)
-    model = stored_model(spark, data_dir)
-    factors = size_factors(assigned_catalog(prepared, model), model, prepared.stats.n_rows)
     plays = play_ops.plays_dedup(read_table(spark, data_dir, "plays"))
-    top = play_ops.top_tracks(plays)
-    profile = taste.track_profile(top, prepared.zscored)
-    scored = taste.score_profiles(profile, model, factors)
+    scored = _score_plays(plays, prepared_catalog(spark, data_dir), stored_model(spark, data_dir))
     rows = taste.tier_rows(scored, "listener_id", "n_tracks", outer=True)
     report = rows.select(
         "listener_id", "n_tracks", F.col("dominant.label").alias("dominant_label"),
@@ -123,3 +137,13 @@ def run_taste_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
     """The cluster that most of each listener's plays fell into, month by month."""
     plays = play_ops.plays_dedup(read_table(spark, data_dir, "plays"))
     return play_ops.taste_by_month(plays, run_label_clusters(spark, data_dir))
+
+
+def run_play_year_review(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every listener's 2025 from the play log: minutes, favourites, fan rank, longest session and streak, taste label."""
+    out = storage.new_run_dir(spark, "play_year_review")
+    plays = storage.write_table(plays_of_year(spark, data_dir, 2025), f"{out}/plays")
+    prepared = prepared_catalog(spark, data_dir)
+    labels = _score_plays(plays, prepared, stored_model(spark, data_dir)).select("listener_id", F.col("dominant.label").alias("taste_label"))
+    names = read_table(spark, data_dir, "listener_docs").select("listener_id", "display_name")
+    return storage.write_table(year_review(plays, prepared.imputed, names, labels), f"{out}/reviews")
