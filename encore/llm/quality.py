@@ -21,6 +21,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from encore import storage
 from encore.llm.text import chunks
 
 FILTERS = 8
@@ -99,12 +100,18 @@ def train(texts: list[str], labels: np.ndarray, prior: float, epochs: int = EPOC
     return QualityModel(filters, output)
 
 
-def fit(labelled: DataFrame, label: str = "label", sample: int = SAMPLE_TEXTS) -> QualityModel:
-    """Learn from (doc_id, text, ``label``) on at most about ``sample`` texts; null texts and labels are left out."""
-    rows = labelled.filter(F.col("text").isNotNull() & F.col(label).isin(0, 1)).select("doc_id", "text", F.col(label).alias("label"), F.xxhash64("doc_id").alias("h"))
+def fit(docs: DataFrame, labels: DataFrame, label: str = "label", sample: int = SAMPLE_TEXTS) -> QualityModel:
+    """Learn from the texts of ``docs`` that ``labels`` (doc_id, ``label``) marks 0 or 1, on at most about ``sample`` of them.
+
+    The chosen ids are written first: Spark then knows how few they are, and
+    shuffles no texts to find theirs. Null texts and labels teach nothing.
+    """
+    rows = labels.filter(F.col(label).isin(0, 1)).select("doc_id", F.col(label).alias("label"))
     totals = {r["label"]: r["n"] for r in rows.groupBy("label").agg(F.count(F.lit(1)).alias("n")).collect()}
     share = F.when(F.col("label") == 1, sample / 2 / max(1, totals.get(1, 0))).otherwise(sample / 2 / max(1, totals.get(0, 0)))
-    picked = rows.filter(F.pmod("h", F.lit(1_000_003)) < share * 1_000_003).select("doc_id", "text", "label").toPandas().sort_values("doc_id")
+    chosen = rows.filter(F.pmod(F.xxhash64("doc_id"), F.lit(1_000_003)) < share * 1_000_003).repartition(1)
+    chosen = storage.write_table(chosen, f"{storage.new_run_dir(docs.sparkSession, 'quality_sample')}/labels")
+    picked = docs.select("doc_id", "text").filter(F.col("text").isNotNull()).join(chosen, "doc_id").toPandas().sort_values("doc_id")
     return train(list(picked["text"]), picked["label"].to_numpy(float), totals.get(1, 0) / max(1, sum(totals.values())))
 
 

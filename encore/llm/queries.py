@@ -83,7 +83,7 @@ def run_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     docs = _table(spark, data_dir, "documents")
     labels = _table(spark, data_dir, "labels").select("doc_id", F.col("quality").alias("label"))
     unseen = held_out(4, 2)
-    model = quality.fit(docs.select("doc_id", "text").filter(~unseen).join(labels.filter(~unseen), "doc_id"))
+    model = quality.fit(docs, labels.filter(~unseen))
     scored = quality.score_quality(docs, model, also={"held_out": unseen})
     return scored.withColumn("predicted", (F.col("score") >= 0.7).cast("int"))
 

@@ -33,6 +33,15 @@ def test_quality_separates_held_out_documents(spark, sf001):
     assert sum((g > b) + 0.5 * (g == b) for g in good for b in bad) / (len(good) * len(bad)) > 0.9
 
 
+def test_quality_learns_from_labelled_texts_alone(spark):
+    docs = spark.createDataFrame([(i, "plain words here" if i % 2 else "### $$$ ###") for i in range(200)] + [(200, None), (201, "unlabelled")], "doc_id long, text string")
+    labels = docs.select("doc_id", F.when(F.col("doc_id") < 201, F.col("doc_id") % 2).alias("label"))
+    model = quality.fit(docs, labels)
+    scores = {r["doc_id"]: r["score"] for r in quality.score_quality(docs.filter("doc_id < 2"), model).collect()}
+    assert scores[1] > 0.7 > 0.3 > scores[0]
+    assert 0 <= quality.score_quality(docs, quality.fit(docs, labels.filter("false"))).first()["score"] <= 1
+
+
 def test_quality_scores_every_text_the_same_in_any_batch(spark):
     model = quality.train(["plain words here"] * 20 + ["### $$$ ###"] * 20, quality.np.array([1.0] * 20 + [0.0] * 20), 0.5, epochs=3)
     texts = [None, "", "a", "plain words", "### $$$" * 400]
