@@ -1,11 +1,13 @@
-"""Licence statements in documents, by a trained paragraph classifier.
+"""Licence statements in documents, by a trained passage classifier.
 
-Word pairs and single words of a paragraph, hashed to slots, feed a multinomial
+A passage is a line or several lines in a row without a blank one between, so
+that notices wrapped at any width are read whole. Its word pairs and single words, hashed to slots, feed a multinomial
 logistic regression over licence families and "none". It learns from the
 statements in :data:`STATEMENTS`, from damaged copies of them, and from
-ordinary paragraphs of a bounded sample of the corpus. A probability is
+ordinary lines of a bounded sample of the corpus. A probability is
 calibrated by one temperature on copies kept aside. A predicted family counts
-only if the paragraph also shares enough words with one of its statements.
+only if the passage also shares enough words with one of its statements. Of
+passages that overlap, the one that holds most of a statement is reported.
 """
 
 from __future__ import annotations
@@ -22,17 +24,21 @@ from pyspark.sql import functions as F
 
 from encore.llm.text import Chunk, chunks, mix, sum_by_text, word_hashes
 
-#: How licences of each family are usually named in running text.
+#: How licences of each family are usually named in running text, their usual notices, and how their own texts begin.
 STATEMENTS = {
     "apache": (
         "Licensed under the Apache License, Version 2.0.",
         "Distributed under the terms of the Apache License 2.0.",
         "SPDX-License-Identifier: Apache-2.0",
+        'Licensed under the Apache License, Version 2.0 (the "License"); you may not use this file except in compliance with the License.',
+        "Apache License Version 2.0, January 2004 http://www.apache.org/licenses/",
     ),
     "bsd": (
         "Released under the BSD 3-Clause License.",
         "Use of this source code is governed by a BSD-style license.",
         "SPDX-License-Identifier: BSD-3-Clause",
+        "Use of this source code is governed by a BSD-style license that can be found in the LICENSE file.",
+        "Redistribution and use in source and binary forms, with or without modification, are permitted provided that the following conditions are met:",
     ),
     "creative-commons": (
         "Licensed under CC BY 4.0.",
@@ -40,30 +46,48 @@ STATEMENTS = {
         "Licensed under CC BY-SA 4.0.",
         "This work is licensed under a Creative Commons Attribution 4.0 International License.",
         "Text is available under the Creative Commons Attribution-ShareAlike License.",
+        "To view a copy of this license, visit http://creativecommons.org/licenses/by/4.0/ or send a letter to Creative Commons, PO Box 1866, Mountain View, CA 94042, USA.",
+        "By exercising the Licensed Rights (defined below), You accept and agree to be bound by the terms and conditions of this Creative Commons Attribution 4.0 International Public License",
     ),
     "gpl": (
         "This work is licensed under the GNU General Public License, version 3.",
         "This program is free software under the terms of the GNU General Public License, version 2 or later.",
         "Licensed under the GNU Lesser General Public License.",
         "SPDX-License-Identifier: GPL-3.0-only",
+        "This program is free software: you can redistribute it and/or modify it under the terms of the GNU General Public License as published by "
+        "the Free Software Foundation, either version 3 of the License, or (at your option) any later version.",
+        "This library is free software; you can redistribute it and/or modify it under the terms of the GNU Lesser General Public License as published by "
+        "the Free Software Foundation; either version 2.1 of the License, or (at your option) any later version.",
+        "You should have received a copy of the GNU General Public License along with this program. If not, see <https://www.gnu.org/licenses/>.",
+        "GNU GENERAL PUBLIC LICENSE Version 3, 29 June 2007",
+        "GNU GENERAL PUBLIC LICENSE Version 2, June 1991",
+        "GNU LESSER GENERAL PUBLIC LICENSE Version 3, 29 June 2007",
     ),
     "mit": (
         "Released under the MIT License.",
         "Licensed under the MIT License.",
         "SPDX-License-Identifier: MIT",
+        'Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated documentation files (the "Software"), '
+        "to deal in the Software without restriction, including without limitation the rights to use, copy, modify, merge, publish, distribute, sublicense, "
+        "and/or sell copies of the Software, and to permit persons to whom the Software is furnished to do so, subject to the following conditions:",
     ),
     "mozilla": (
         "This file is subject to the Mozilla Public License, version 2.0.",
         "SPDX-License-Identifier: MPL-2.0",
+        "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0. If a copy of the MPL was not distributed with this file, "
+        "You can obtain one at https://mozilla.org/MPL/2.0/.",
+        "Mozilla Public License Version 2.0",
     ),
 }
 FAMILIES = ("none", *STATEMENTS)
 SLOTS = 1 << 14
-#: Paragraphs of the corpus that stand for "none" in training, at most.
+#: Lines of the corpus that stand for "none" in training, at most.
 SAMPLE_PARAGRAPHS = 2000
 MIN_PROBABILITY = 0.5
-#: Share of a statement's words that the paragraph must hold.
+#: Share of a statement's words that the passage must hold.
 MIN_LIKENESS = 0.7
+#: Words between the first and the last line of a passage, at most, for each word of the statement. Comment marks count as words.
+SLACK = 1.5
 
 
 @dataclass(frozen=True)
@@ -72,14 +96,14 @@ class LicenceModel:
     temperature: float
 
 
-def _paragraphs(chunk: Chunk) -> Chunk:
+def _lines(chunk: Chunk) -> Chunk:
     """The chunk with every line as a text of its own."""
     ends = np.flatnonzero(chunk.data == 10) + 1
     return Chunk(0, chunk.data, np.union1d(chunk.offsets, ends))
 
 
 def _slots(hashes: np.ndarray, first: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Slot of every word and of every word with the next one in its paragraph."""
+    """Slot of every word and of every word with the next one in its text."""
     following = np.append(hashes[1:], np.uint64(0))
     last = first[1:][np.diff(first) > 0] - 1
     following[last] = 0
@@ -87,7 +111,7 @@ def _slots(hashes: np.ndarray, first: np.ndarray) -> tuple[np.ndarray, np.ndarra
 
 
 def _scores(weights: np.ndarray, hashes: np.ndarray, first: np.ndarray) -> np.ndarray:
-    """Family scores of every paragraph, scaled by the root of its length."""
+    """Family scores of every text, scaled by the root of its length."""
     one, two = _slots(hashes, first)
     total = sum_by_text(weights[one] + weights[two], first)
     return total / np.sqrt(np.maximum(np.diff(first), 1))[:, None]
@@ -126,11 +150,11 @@ def train(others: list[str], seed: int = 7, copies: int = 30, steps: int = 150,
 
 
 def fit(docs: DataFrame, sample: int = SAMPLE_PARAGRAPHS) -> LicenceModel:
-    """Train against paragraphs of the corpus that do not speak of licences."""
+    """Train against lines of the corpus from paragraphs that do not speak of licences."""
     texts = docs.filter("text is not null").select("text", F.xxhash64("text").alias("h"))
     some = texts.filter(F.pmod("h", F.lit(1_000_003)) < 1_000_003 * min(1.0, sample / max(1, texts.count())))
-    lines = some.select("h", F.explode(F.split("text", "\n")).alias("line"))
-    lines = lines.filter(~F.lower("line").rlike("licen[cs]|copyright|spdx") & (F.length("line") > 0))
+    parts = some.select("h", F.explode(F.split("text", r"\n\s*\n")).alias("part")).filter(~F.lower("part").rlike("licen[cs]|copyright|spdx|redistribut"))
+    lines = parts.select("h", F.explode(F.split("part", "\n")).alias("line")).filter(F.length("line") > 0)
     found = lines.select(F.xxhash64("h", "line").alias("h"), "line").distinct().orderBy("h", "line").limit(sample)
     return train([r["line"] for r in found.collect()])
 
@@ -140,10 +164,55 @@ def _loaded(pickled: bytes) -> LicenceModel:
     return pickle.loads(pickled)
 
 
+@dataclass(frozen=True)
+class _Statement:
+    words: np.ndarray
+    length: int
+
+
 @lru_cache(maxsize=1)
-def _statement_words() -> dict[str, list[np.ndarray]]:
-    split = lambda t: np.unique(word_hashes(next(chunks(pa.array([t]))))[0])
-    return {family: [split(t) for t in texts] for family, texts in STATEMENTS.items()}
+def _statements() -> tuple[dict[str, list[_Statement]], np.ndarray]:
+    """The statements' distinct words by family, and words of which every passage like a statement holds one."""
+    found, telling = {}, set()
+    for family, texts in STATEMENTS.items():
+        found[family] = []
+        for text in texts:
+            hashes, _ = word_hashes(next(chunks(pa.array([text]))))
+            by_word = dict(zip(text.split(), hashes.tolist(), strict=True))
+            found[family].append(_Statement(np.unique(hashes), len(hashes)))
+            # Whoever lacks all of these lacks too many; long words are the rarest.
+            spare = len(set(by_word.values())) - int(np.ceil(MIN_LIKENESS * len(set(by_word.values())) - 1e-9))
+            longest = dict.fromkeys(by_word[w] for w in sorted(by_word, key=len, reverse=True))
+            telling |= set(list(longest)[: spare + 1])
+    return found, np.array(sorted(telling), np.uint64)
+
+
+def _passages(hashes: np.ndarray, first: np.ndarray, owner: np.ndarray, weights: np.ndarray) -> Iterator[tuple[np.ndarray, int, np.ndarray]]:
+    """(first lines, number of lines, family scores) of all passages that may hold a statement, by number of lines.
+
+    ``owner`` is the text of each line. Scores are sums over lines and over the word pairs across their breaks.
+    """
+    statements, telling = _statements()
+    reach = SLACK * max(s.length for own in statements.values() for s in own)
+    one, two = _slots(hashes, first)
+    sums = sum_by_text(weights[one] + weights[two], first).astype(np.float64)
+    n = np.diff(first)
+    tells = np.concatenate([[0], np.cumsum(telling[np.minimum(np.searchsorted(telling, hashes), len(telling) - 1)] == hashes)])[first]
+    # Whether a line goes on in the next one.
+    on = np.append((n[:-1] > 0) & (n[1:] > 0) & (owner[:-1] == owner[1:]), False)
+    across = np.zeros_like(sums)
+    ends = first[1:][on]
+    across[on] = weights[(mix(hashes[ends - 1] * np.uint64(3) + hashes[ends]) % SLOTS).astype(np.int64)]
+    total = np.concatenate([np.zeros((1, sums.shape[1])), np.cumsum(sums + across, axis=0)])
+    start, lines = np.flatnonzero(n > 0), 1
+    while len(start):
+        last = start + lines - 1
+        held = tells[last + 1] > tells[start]
+        a, b = start[held], last[held]
+        if len(a):
+            yield a, lines, (total[b + 1] - total[a] - across[b]) / np.sqrt(first[b + 1] - first[a])[:, None]
+        start = start[on[last] & (first[last + 1] - first[start + 1] <= reach)]
+        lines += 1
 
 
 _FOUND = "doc_id {}, paragraph int, family string, probability double, likeness double, statement string"
@@ -151,25 +220,36 @@ _FOUND = "doc_id {}, paragraph int, family string, probability double, likeness
 
 def _scanner(pickled: bytes):
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        model, statements = _loaded(pickled), _statement_words()
+        model, (statements, _) = _loaded(pickled), _statements()
         for batch in batches:
             rows: list[tuple] = []
             for chunk in chunks(batch.column(1)):
-                lines = _paragraphs(chunk)
+                lines = _lines(chunk)
                 hashes, first = word_hashes(lines)
-                z = _scores(model.weights, hashes, first) / model.temperature
-                e = np.exp(z - z.max(1, keepdims=True))
-                sure = e / e.sum(1, keepdims=True)
-                best = sure.argmax(1)
-                for i in np.flatnonzero((best > 0) & (sure.max(1) >= MIN_PROBABILITY)):
-                    own, family = hashes[first[i] : first[i + 1]], FAMILIES[best[i]]
-                    likeness = max(float(np.isin(s, own).mean()) for s in statements[family])
-                    if likeness >= MIN_LIKENESS:
-                        start = lines.offsets[i]
-                        doc = int(np.searchsorted(chunk.offsets, start, "right")) - 1
-                        before = int(np.searchsorted(lines.offsets, chunk.offsets[doc]))
-                        text = chunk.data[start : lines.offsets[i + 1]].tobytes().decode("utf-8", "replace").strip()
-                        rows.append((chunk.first + doc, int(i) - before, family, float(sure[i].max()), likeness, text))
+                owner = np.searchsorted(chunk.offsets, lines.offsets[:-1], "right") - 1
+                found = []
+                for starts, size, z in _passages(hashes, first, owner, model.weights):
+                    e = np.exp((z - z.max(1, keepdims=True)) / model.temperature)
+                    sure = e / e.sum(1, keepdims=True)
+                    best = sure.argmax(1)
+                    for k in np.flatnonzero((best > 0) & (sure.max(1) >= MIN_PROBABILITY)):
+                        i, j, family = int(starts[k]), int(starts[k]) + size, FAMILIES[best[k]]
+                        own, between = hashes[first[i] : first[j]], first[max(i + 1, j - 1)] - first[i + 1]
+                        held = [(int(np.isin(s.words, own).sum()), len(s.words)) for s in statements[family] if between <= SLACK * s.length]
+                        held = [(h, h / m) for h, m in held if h / m >= MIN_LIKENESS]
+                        if held:
+                            most, likeness = max(held)
+                            found.append((-most, len(own), i, j, family, float(sure[k].max()), likeness))
+                taken = np.zeros(len(lines), bool)
+                chosen = []
+                for _, _, i, j, *rest in sorted(found):
+                    if not taken[i:j].any():
+                        taken[i:j] = True
+                        chosen.append((i, j, *rest))
+                for i, j, *rest in sorted(chosen):
+                    before = int(np.searchsorted(lines.offsets, chunk.offsets[owner[i]]))
+                    text = chunk.data[lines.offsets[i] : lines.offsets[j]].tobytes().decode("utf-8", "replace").strip()
+                    rows.append((chunk.first + int(owner[i]), i - before, *rest, text))
             columns = list(zip(*rows, strict=True)) or [[]] * 6
             yield pa.RecordBatch.from_arrays(
                 [batch.column(0).take(pa.array(columns[0], pa.int64())), pa.array(columns[1], pa.int32()), pa.array(columns[2], pa.string()),
@@ -181,9 +261,10 @@ def _scanner(pickled: bytes):
 
 
 def licence_statements(docs: DataFrame, model: LicenceModel) -> DataFrame:
-    """(doc_id, paragraph, family, probability, likeness, statement) for every paragraph that names a licence.
+    """(doc_id, paragraph, family, probability, likeness, statement) for every passage that names a licence.
 
-    Paragraphs are lines, counted from 0. Null and empty texts have none.
+    ``paragraph`` is the line that the passage begins with, counted from 0, and
+    ``statement`` its text with the line breaks. Null and empty texts have none.
     Every repeated row and every repeated statement is reported.
     """
     rows = docs.select("doc_id", "text")

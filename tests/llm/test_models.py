@@ -2,6 +2,7 @@
 
 import random
 import re
+import textwrap
 
 import pyarrow as pa
 from pyspark.sql import functions as F
@@ -59,6 +60,26 @@ def test_licence_statements_are_told_from_prose(spark):
     assert [(r["doc_id"], r["paragraph"], r["family"]) for r in rows] == [(1, 3, "mit")]
 
 
+def test_wrapped_notices_and_licence_texts_are_found_whole(spark):
+    prose = ["The river was high that spring.", "Nobody came to the meeting, she said.", "In the evening all of them went home by the old road."]
+    notices = {
+        "gpl": " * This program is free software: you can redistribute it and/or modify\n * it under the terms of the GNU General Public License as published by\n"
+        " * the Free Software Foundation, either version 3 of the License, or\n * (at your option) any later version.",
+        "mozilla": "This Source Code Form is subject to the terms of the Mozilla Public\nLicense, v. 2.0. If a copy of the MPL was not distributed with this\n"
+        "file, You can obtain one at https://mozilla.org/MPL/2.0/.",
+        "mit": "Released under the\nMIT License.",
+        "bsd": "Redistribution and use in source and binary forms, with or without\nmodification, are permitted provided that the following conditions are met:",
+    }
+    grant = next(t for t in licences.STATEMENTS["mit"] if t.startswith("Permission"))
+    texts = [(f, n) for f, n in notices.items()] + [("mit", "\n".join(textwrap.wrap(grant, width))) for width in (20, 72, 1000)]
+    docs = [(i, "\n".join([*prose, notice, *prose])) for i, (_, notice) in enumerate(texts)]
+    docs.append((len(docs), "Released under the\n\nMIT License.\nLicensed under the MIT License.\nLicensed under the Apache License, Version 2.0."))
+    rows = licences.licence_statements(spark.createDataFrame(docs, "doc_id long, text string"), licences.train(prose * 20)).collect()
+    found = sorted((r["doc_id"], r["paragraph"], r["family"], r["statement"]) for r in rows)
+    assert found[:-2] == [(i, 3, family, notice.strip()) for i, (family, notice) in enumerate(texts)]
+    assert [r[1:3] for r in found[-2:]] == [(3, "mit"), (4, "apache")]
+
+
 PLAIN = {
     "email": r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+",
     "ip": r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)",
