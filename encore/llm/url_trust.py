@@ -2,8 +2,12 @@
 
 Hosts that rules allow pass trust along links; hosts that rules block pass
 distrust against the links, to those that lead to them. Both run as
-personalised PageRank. Besides the links found in pages, every host is tied to
-the domain it belongs to.
+personalised PageRank. Trust also passes between a host and the domain it
+belongs to. Distrust never rises to a domain, which may serve many owners; a
+host without links of its own takes on the distrust of its domain.
+
+Both start from the share of a host's pages that rules allow or block, so they
+mean the same in a corpus of any size.
 """
 
 from __future__ import annotations
@@ -19,6 +23,8 @@ DAMPING = 0.85
 ROUNDS = 8
 #: A host is blocked when its distrust is more than this many times its trust.
 TOLERANCE = 1.0
+#: Nor is a host blocked up to this distrust. A host has 1 if rules block all its pages, and 0.85 if all its links lead to such a host.
+LEVEL = 0.5
 
 _AFTER_SCHEME = r"(?s)^.*?://([^/?#]*)([^?#]*)"
 _LINKED_HOST = r"""(?i)<a\s[^>]*?href\s*=\s*["']?[a-z][a-z0-9+.-]*://([^/?#"'\s>]+)"""
@@ -52,46 +58,54 @@ def matching_rule(host: Column, path: Column, rules: list[Rule]) -> Column:
     return F.coalesce(*[F.when(fits(r), F.struct(F.lit(r.host + r.path).alias("rule"), F.lit(r.verdict).alias("verdict"))) for r in longest])
 
 
-def host_links(pages: DataFrame) -> DataFrame:
-    """Distinct (a, b): host ``a`` links to host ``b``, or belongs to it or owns it."""
+def host_links(pages: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Distinct (a, b): host ``a`` links to host ``b``; and host ``a`` belongs to domain ``b``."""
     linked = pages.select(F.col("_host").alias("a"), F.explode(F.regexp_extract_all("html", F.lit(_LINKED_HOST), 1)).alias("b")).withColumn("b", _lower(F.col("b")))
     hosts = linked.select(F.col("b").alias("host")).union(pages.select("_host")).filter("host != ''").distinct()
     # Every domain above a host, itself included, but for the bare top level.
     labels = F.split("host", r"\.")
     above = hosts.select(F.explode(F.transform(F.sequence(F.lit(1), F.greatest(F.lit(1), F.size(labels) - 1)), lambda i: F.array_join(F.slice(labels, i, F.size(labels)), "."))).alias("a")).distinct()
     owned = above.withColumn("b", F.regexp_replace("a", r"^[^.]*\.", "")).filter(F.col("b").contains("."))
-    return linked.union(owned).union(owned.select("b", "a")).filter("a != b and a != '' and b != ''").distinct()
+    real = "a != b and a != '' and b != ''"
+    return linked.filter(real).distinct(), owned.filter(real)
+
+
+def shared_out(links: DataFrame, damping: float = DAMPING) -> DataFrame:
+    """(a, b, share): what each of the links of ``a`` counts, all together ``damping``."""
+    counts = links.groupBy("a").agg(F.count(F.lit(1)).alias("n"))
+    return links.join(counts, "a").select("a", "b", (damping / F.col("n")).alias("share"))
 
 
-def spread(links: DataFrame, seeds: DataFrame, rounds: int = ROUNDS, damping: float = DAMPING) -> DataFrame:
-    """(host, rank): personalised PageRank over (a, b) from the seeds (host, rank)."""
-    shares = links.groupBy("a").agg(F.count(F.lit(1)).alias("n"))
-    links = checkpointed(links.join(shares, "a").select("a", "b", (damping / F.col("n")).alias("share")))
-    start = seeds.select("host", (F.col("rank") * (1 - damping)).alias("rank"))
+def spread(links: DataFrame, seeds: DataFrame, rounds: int = ROUNDS) -> DataFrame:
+    """(host, rank): personalised PageRank over (a, b, share) from the seeds (host, rank), which keep their own rank."""
+    links = checkpointed(links)
     ranks = seeds
     for _ in range(rounds):
         passed = links.join(ranks, F.col("a") == F.col("host")).select(F.col("b").alias("host"), (F.col("share") * F.col("rank")).alias("rank"))
-        ranks = checkpointed(passed.union(start).groupBy("host").agg(F.sum("rank").alias("rank")))
+        ranks = checkpointed(passed.union(seeds).groupBy("host").agg(F.sum("rank").alias("rank")))
     return ranks
 
 
-def judge_urls(pages: DataFrame, rules: list[Rule], tolerance: float = TOLERANCE) -> DataFrame:
+def judge_urls(pages: DataFrame, rules: list[Rule], tolerance: float = TOLERANCE, level: float = LEVEL) -> DataFrame:
     """(page_id, host, path, rule, verdict, trust, distrust) for every page.
 
     Where a rule fits, its verdict holds. Any other page has its host's: block
-    if the host's distrust is above ``tolerance`` times its trust, else allow;
-    a host that neither reaches is allowed. Null urls and those without ``://``
-    have an empty host and path and are allowed. Repeated rows are judged each.
+    if the host's distrust is above ``level`` and above ``tolerance`` times its
+    trust, else allow. Null urls and those without ``://`` have an empty host
+    and path and are allowed. Repeated rows are judged each.
     """
     found = matching_rule(F.col("_host"), F.col("_path"), rules)
     parsed = pages.select("page_id", "html", url_host(F.col("url")).alias("_host"), url_path(F.col("url")).alias("_path")).withColumn("_found", found)
-    links = checkpointed(host_links(parsed))
-    seen = checkpointed(parsed.filter("_found is not null").groupBy(F.col("_host").alias("host"), "_found.verdict").agg(F.count(F.lit(1)).alias("n")))
-    totals = {r["verdict"]: r["n"] for r in seen.groupBy("verdict").agg(F.sum("n").alias("n")).collect()}
-    seeds = lambda verdict: seen.filter(F.col("verdict") == verdict).select("host", (F.col("n") / float(totals.get(verdict, 1))).alias("rank"))
-    trust = spread(links, seeds("allow")).select(F.col("host").alias("_t"), F.col("rank").alias("trust"))
-    distrust = spread(links.select(F.col("b").alias("a"), F.col("a").alias("b")), seeds("block")).select(F.col("host").alias("_d"), F.col("rank").alias("distrust"))
+    linked, owned = (checkpointed(x) for x in host_links(parsed))
+    share = lambda verdict: F.avg(F.coalesce(F.col("_found.verdict") == verdict, F.lit(False)).cast("double")).alias(verdict)
+    seen = checkpointed(parsed.groupBy(F.col("_host").alias("host")).agg(share("allow"), share("block")))
+    seeds = lambda verdict: seen.filter(F.col(verdict) > 0).select("host", F.col(verdict).alias("rank"))
+    either = linked.union(owned).union(owned.select("b", "a")).distinct()
+    trust = spread(shared_out(either), seeds("allow")).select(F.col("host").alias("_t"), F.col("rank").alias("trust"))
+    # Each host shares out its own links, so those that lead to a popular blocked host are not let off for being many.
+    leads = shared_out(linked.union(owned.join(linked.select("a").distinct(), "a", "left_anti")))
+    distrust = spread(leads.select(F.col("b").alias("a"), F.col("a").alias("b"), "share"), seeds("block")).select(F.col("host").alias("_d"), F.col("rank").alias("distrust"))
     scores = trust.join(distrust, F.col("_t") == F.col("_d"), "full").select(F.coalesce("_t", "_d").alias("_scored"), "trust", "distrust").na.fill(0.0)
     judged = parsed.drop("html").join(scores, F.col("_host") == F.col("_scored"), "left").na.fill(0.0, ["trust", "distrust"])
-    own = F.when(F.col("distrust") > F.col("trust") * tolerance, "block").otherwise("allow")
+    own = F.when((F.col("distrust") > level) & (F.col("distrust") > F.col("trust") * tolerance), "block").otherwise("allow")
     return judged.select("page_id", F.col("_host").alias("host"), F.col("_path").alias("path"), "_found.rule", F.coalesce("_found.verdict", own).alias("verdict"), "trust", "distrust")

@@ -65,6 +65,21 @@ def test_distrust_flows_back_to_those_who_link(spark):
     assert {r["page_id"]: r["verdict"] for r in found.collect()} == {1: "block", 2: "block", 3: "allow", 4: "allow", 5: "allow", 6: "allow"}
 
 
+def test_distrust_stays_with_the_host_that_earned_it(spark):
+    urls = ["http://mixed.shared.test/es/1", *[f"http://mixed.shared.test/en/{i}" for i in range(3)], "http://sibling.shared.test/en/", "http://shared.test/en/"]
+    urls += [*[f"http://mostly.shared.test/es/{i}" for i in range(3)], "http://mostly.shared.test/en/", "http://below.mostly.shared.test/en/"]
+    pages = spark.createDataFrame([(i, u, "") for i, u in enumerate(urls)], "page_id long, url string, html string")
+    found = url_trust.judge_urls(pages, [url_trust.Rule("test", "/es/", "block")]).collect()
+    blocked = {urls[r["page_id"]] for r in found if r["verdict"] == "block" and r["rule"] is None}
+    assert blocked == {"http://mostly.shared.test/en/", "http://below.mostly.shared.test/en/"}
+
+
+def test_many_hosts_that_link_to_a_blocked_one_are_all_blocked(spark):
+    rows = [(0, "http://bad.test/", "")] + [(i, f"http://fan{i}.example/", '<a href="http://bad.test/">z</a>') for i in range(1, 30)]
+    found = url_trust.judge_urls(spark.createDataFrame(rows, "page_id long, url string, html string"), [url_trust.Rule("bad.test", "/", "block")])
+    assert {r["verdict"] for r in found.collect()} == {"block"}
+
+
 def _targets(sizes, weights=(1, 2, 3)):
     """Share by weight, cut what is above three times the source, and share the excess again."""
     names = sorted(sizes, key=lambda s: (s is None, s or ""))
