@@ -7,6 +7,11 @@ occur again count: their surroundings are the bytes of all passages that have
 this anchor. Equal surroundings are merged by a hash first, then the first of
 each kind sends its bytes on.
 
+An anchor within a common phrase can have as many different surroundings as
+there are documents. Above :data:`SURROUNDINGS` they are not sorted together:
+each of their passages goes by a hash of its own to where its equals are, and
+only the first is held.
+
 Where an anchor has several different surroundings, suffixes are sorted and the common prefixes of neighbours derived by
 increasing length: intervals of equal prefixes are extended backwards on the
 transform, breadth first, and each boundary gets the length at which it first
@@ -22,6 +27,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -34,6 +40,8 @@ LENGTH = 100
 RUN = 20
 #: Bytes of surroundings whose suffixes are sorted together, unless one anchor alone has more.
 SORTED_BYTES = 1 << 18
+#: Different surroundings of one anchor whose suffixes are sorted together, at most.
+SURROUNDINGS = 5000
 #: Texts are hashed in pieces of about this size, which fit a processor's cache.
 CHUNK_BYTES = 1 << 18
 
@@ -98,8 +106,26 @@ def _marks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             )
 
 
+def _single_passages(batch: pa.RecordBatch, chunk: Chunk, hashes: np.ndarray, first: np.ndarray, last: np.ndarray) -> pa.RecordBatch:
+    sizes = last - first + 1
+    at = np.arange(int(sizes.sum())) + np.repeat(first - (np.cumsum(sizes) - sizes), sizes)
+    marks = range_hash(rolling_sums(chunk.data, _MARK_HASH), at, at + LENGTH)
+    doc = np.searchsorted(chunk.offsets, at, "right") - 1
+    offsets = np.arange(len(at) + 1, dtype=np.int32) * 8
+    return pa.RecordBatch.from_arrays(
+        [pa.array(marks.view(np.int64)), pa.Array.from_buffers(pa.binary(), len(at), [None, pa.py_buffer(offsets), pa.py_buffer(np.repeat(hashes, sizes))]),
+         batch.column("doc_id").take(pa.array(doc + chunk.first)), pa.array(at - chunk.offsets[doc])],
+        names=["anchor", "bytes", "doc_id", "start"],
+    )
+
+
 def _surroundings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The bytes of the surroundings that begin at the places listed in ``firsts``."""
+    """The bytes of the surroundings that begin at the places listed in ``firsts``.
+
+    Inverted places are those of anchors with too many surroundings. Each of
+    their passages gives a row with its own hash in place of the anchor, and
+    with the anchor in place of the bytes.
+    """
     for batch in batches:
         firsts = batch.column("firsts")
         counts = np.diff(firsts.offsets.to_numpy())
@@ -107,8 +133,12 @@ def _surroundings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
         for chunk, hashes, first, last in _repeated(batch):
             own = slice(chunk.first, chunk.first + len(chunk))
             before = int(counts[: chunk.first].sum())
-            wanted = places[before : before + int(counts[own].sum())] + np.repeat(chunk.offsets[:-1], counts[own])
-            picked = np.isin(first, wanted)
+            wanted = places[before : before + int(counts[own].sum())]
+            crowded = wanted < 0
+            wanted = np.where(crowded, ~wanted, wanted) + np.repeat(chunk.offsets[:-1], counts[own])
+            if crowded.any():
+                yield _single_passages(batch, chunk, *(x[np.isin(first, wanted[crowded])] for x in (hashes, first, last)))
+            picked = np.isin(first, wanted[~crowded])
             hashes, first, last = hashes[picked], first[picked], last[picked]
             sizes = last - first + LENGTH
             ends = np.cumsum(sizes)
@@ -220,35 +250,58 @@ def _survivors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         a, b, c = zip(*out, strict=True)
         return pa.RecordBatch.from_arrays([pa.array(a), pa.array(b, pa.int64()), pa.array(c, pa.int64())], names=["doc_id", "start", "n"])
 
+    def passages(places: list[tuple[int, int]]) -> pa.RecordBatch:
+        a, b = zip(*places, strict=True)
+        return pa.RecordBatch.from_arrays([pa.array(a), pa.array(b, pa.int64()), pa.array([1] * len(a), pa.int64())], names=["doc_id", "start", "n"])
+
     rows, size = [], 0
+    # The first place of each single passage with the current hash, and those of hashes before.
+    mark, least, done = None, {}, []
     for batch in batches:
         for row in zip(*[c.to_pylist() for c in batch.columns], strict=True):
+            if len(row[1]) < LENGTH:
+                if row[0] != mark:
+                    done += least.values()
+                    mark, least = row[0], {}
+                least[row[1]] = min(least.get(row[1], row[2:]), row[2:])
+                continue
             if size >= SORTED_BYTES and row[0] != rows[-1][0]:
                 yield solve(rows)
                 rows, size = [], 0
             rows.append(row)
             size += len(row[1])
+        if len(done) >= 10_000:
+            yield passages(done)
+            done = []
     if rows:
         yield solve(rows)
+    done += least.values()
+    if done:
+        yield passages(done)
 
 
 def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        survivors = batch.column("survivors").to_pylist()
+        survivors = batch.column("survivors")
+        counts = pc.fill_null(pc.list_value_length(survivors), 0).to_numpy(zero_copy_only=False).astype(np.int64)
+        runs, ends = survivors.flatten(), np.concatenate([[0], np.cumsum(counts)])
+        starts, sizes = (runs.field(i).to_numpy(zero_copy_only=False).astype(np.int64) for i in (0, 1))
         spans, kept = [], []
         for chunk, _, first, last in _repeated(batch):
             edge = np.zeros(len(chunk.data) + 1, np.int32)
             np.add.at(edge, first, 1)
             np.add.at(edge, last + 1, -1)
             gone = np.cumsum(edge[:-1]) > 0
-            for i in range(len(chunk)):
-                for s in survivors[chunk.first + i] or ():
-                    at = chunk.offsets[i] + s["start"]
-                    gone[at : at + s["n"]] = False
-            starts = np.flatnonzero(gone)
+            own = slice(ends[chunk.first], ends[chunk.first + len(chunk)])
+            at = starts[own] + np.repeat(chunk.offsets[:-1], counts[chunk.first : chunk.first + len(chunk)])
+            edge = np.zeros(len(chunk.data) + 1, np.int32)
+            np.add.at(edge, at, 1)
+            np.add.at(edge, at + sizes[own], -1)
+            gone &= np.cumsum(edge[:-1]) == 0
+            places = np.flatnonzero(gone)
             edge = np.zeros(len(chunk.data) + LENGTH + 1, np.int32)
-            edge[starts] += 1
-            edge[starts + LENGTH] -= 1
+            edge[places] += 1
+            edge[places + LENGTH] -= 1
             removed = np.cumsum(edge)[: len(chunk.data)] > 0
             for a, b in zip(chunk.offsets[:-1], chunk.offsets[1:] - 1, strict=True):
                 own = removed[a:b]
@@ -261,7 +314,7 @@ def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         )
 
 
-def remove_repeats(docs: DataFrame) -> DataFrame:
+def remove_repeats(docs: DataFrame, surroundings: int = SURROUNDINGS) -> DataFrame:
     """(doc_id, removed, kept): byte spans that repeat an earlier passage, and the bytes left.
 
     A byte goes if any passage of :data:`LENGTH` bytes over it also starts
@@ -282,7 +335,11 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
     texts = rows.repartition(parts, "doc_id").join(again, F.col("doc_id") == F.col("_doc"), "left").select("doc_id", "text", F.coalesce("again", none).alias("again"))
     marks = texts.mapInArrow(_marks, f"anchor long, mark long, doc_id {id_type}, start long")
     firsts = marks.groupBy("anchor", "mark").agg(F.min(F.struct("doc_id", "start")).alias("first"))
-    firsts = firsts.groupBy(F.col("first.doc_id").alias("_first")).agg(F.collect_list("first.start").alias("firsts"))
+    # At most one anchor in as many rows as the limit, so the list is short.
+    crowded = firsts.groupBy(F.col("anchor").alias("_crowded")).agg(F.count(F.lit(1)).alias("n")).filter(F.col("n") > surroundings).select("_crowded")
+    firsts = firsts.join(F.broadcast(crowded), F.col("anchor") == F.col("_crowded"), "left")
+    place = F.when(F.col("_crowded").isNull(), F.col("first.start")).otherwise(F.bitwise_not("first.start"))
+    firsts = firsts.groupBy(F.col("first.doc_id").alias("_first")).agg(F.collect_list(place).alias("firsts"))
     places = texts.join(firsts, F.col("doc_id") == F.col("_first"), "left").select("doc_id", "text", "again", F.coalesce("firsts", none).alias("firsts"))
     places = places.mapInArrow(_surroundings, f"anchor long, bytes binary, doc_id {id_type}, start long")
     survivors = places.repartition(parts, "anchor").sortWithinPartitions("anchor").mapInArrow(_survivors, f"doc_id {id_type}, start long, n long")

@@ -6,6 +6,8 @@ import random
 import re
 from itertools import combinations
 
+import pyarrow as pa
+import pytest
 from pyspark.sql import functions as F
 
 from encore.llm import contamination, near_duplicates, queries, repeats
@@ -81,6 +83,25 @@ def test_removed_passages_equal_a_search_for_every_string(spark):
         assert (bytes(r["kept"]), sum(s["end"] - s["start"] for s in r["removed"])) == expected[r["doc_id"]]
 
 
+@pytest.mark.parametrize("surroundings", [1, 20])
+def test_a_phrase_with_other_text_around_it_everywhere(spark, surroundings):
+    rng = random.Random(9)
+    letters = lambda n: "".join(rng.choices("abcdefgh é", k=n))
+    phrase, passage = letters(60), letters(130)
+    docs = [(n, letters(150) + rng.choice([phrase, passage, phrase + passage]) + letters(150)) for n in range(80)]
+    found = repeats.remove_repeats(spark.createDataFrame(docs, DOCS).repartition(5), surroundings).collect()
+    expected = _cut(docs)
+    assert {r["doc_id"]: (bytes(r["kept"]), sum(s["end"] - s["start"] for s in r["removed"])) for r in found} == expected
+    assert any(n for _, n in expected.values())
+
+
+def test_single_passages_are_not_gathered(monkeypatch):
+    monkeypatch.setattr(repeats, "first_passages", None)
+    columns = [[5, 5, 5, 6], [b"anchor_1", b"anchor_1", b"anchor_2", b"anchor_1"], [3, 2, 9, 4], [0, 7, 1, 1]]
+    batch = pa.RecordBatch.from_arrays([pa.array(c) for c in columns], names=["anchor", "bytes", "doc_id", "start"])
+    assert sorted(tuple(r.values()) for b in repeats._survivors(iter([batch])) for r in b.to_pylist()) == [(2, 7, 1), (4, 1, 1), (9, 1, 1)]
+
+
 def test_repeats_query_gives_digests(spark, sf0001):
     row = queries.run_repeats(spark, sf0001).orderBy("doc_id").first()
     text = spark.read.parquet(os.path.join(sf0001, "documents.parquet")).filter(F.col("doc_id") == row["doc_id"]).first()["text"]
