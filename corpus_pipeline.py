@@ -31,8 +31,11 @@ def known_language(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataF
 
 
 def one_of_each(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Keep one document of every group of near duplicates."""
-    return _without(docs, near_duplicates.near_duplicates(docs).filter(~F.col("kept")), "one_of_each")
+    """Keep one document of every group of near duplicates, linked from 80 percent on.
+
+    With 14 hashes in a collection, two documents at 80 percent miss each other about once in 11,000 times.
+    """
+    return _without(docs, near_duplicates.near_duplicates(docs, threshold=80, collection=14).filter(~F.col("kept")), "one_of_each")
 
 
 def without_benchmarks(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

@@ -38,7 +38,6 @@ COLLECTION = 10
 #: Minima that make up a hash.
 ROWS = 3
 
-_FACTORS = np.random.default_rng(5).integers(0, 2**63, 2 * COLLECTION * ROWS, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 _SIGNATURE = "doc_id {}, n_shingles long, set_a long, set_b long, hashes array<long>"
 
 
@@ -46,23 +45,24 @@ def _long_lists(values: np.ndarray, offsets: np.ndarray) -> pa.Array:
     return pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), pa.array(values.view(np.int64)))
 
 
-def _signatures(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _signatures(batches: Iterator[pa.RecordBatch], collection: int) -> Iterator[pa.RecordBatch]:
+    factors = np.random.default_rng(5).integers(0, 2**63, 2 * collection * ROWS, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
     for batch in batches:
         for chunk in chunks(batch.column(1)):
             values, offsets = distinct_sets(*shingles(*word_hashes(chunk)))
             sizes, full = np.diff(offsets), np.diff(offsets) > 0
             at = offsets[:-1][full]
-            hashes = np.zeros((len(chunk), 2 * COLLECTION), np.uint64)
+            hashes = np.zeros((len(chunk), 2 * collection), np.uint64)
             ids = np.zeros((2, len(chunk)), np.uint64)
             if full.any():
-                for i, factor in enumerate(_FACTORS):
+                for i, factor in enumerate(factors):
                     least = np.minimum.reduceat(mix_cheaply(values, factor), at)
                     hashes[full, i // ROWS] = mix(hashes[full, i // ROWS] + least)
                 ids[0, full] = np.add.reduceat(values, at)
                 ids[1, full] = np.add.reduceat(mix(values), at)
             yield pa.RecordBatch.from_arrays(
                 [batch.column(0).slice(chunk.first, len(chunk)), pa.array(sizes), *[pa.array(i.view(np.int64)) for i in ids],
-                 _long_lists(hashes.reshape(-1), np.arange(len(chunk) + 1) * 2 * COLLECTION)],
+                 _long_lists(hashes.reshape(-1), np.arange(len(chunk) + 1) * 2 * collection)],
                 names=["doc_id", "n_shingles", "set_a", "set_b", "hashes"],
             )
 
@@ -79,7 +79,7 @@ def _sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             yield pa.RecordBatch.from_arrays([batch.column(0).slice(chunk.first, len(chunk)), _long_lists(values, offsets)], names=["doc_id", "shingles"])
 
 
-def _table_keys(classes: DataFrame) -> DataFrame:
+def _table_keys(classes: DataFrame, collection: int) -> DataFrame:
     """(key, doc, f, s) for every table (f, s) in which a class representative meets another.
 
     Hashes that only one document has are left out before keys are formed.
@@ -87,7 +87,7 @@ def _table_keys(classes: DataFrame) -> DataFrame:
     parts = classes.select("doc", F.posexplode("hashes").alias("part", "hash"))
     shared = parts.groupBy("part", "hash").agg(F.count(F.lit(1)).alias("_n")).filter("_n > 1").drop("_n")
     own = parts.join(shared, ["part", "hash"]).groupBy("doc").agg(F.collect_list(F.struct("part", "hash")).alias("own"))
-    first, second = F.filter("own", lambda x: x.part < COLLECTION), F.filter("own", lambda x: x.part >= COLLECTION)
+    first, second = F.filter("own", lambda x: x.part < collection), F.filter("own", lambda x: x.part >= collection)
     pairs = own.select("doc", F.explode(first).alias("f"), second.alias("second")).select("doc", "f", F.explode("second").alias("s"))
     keyed = pairs.select(F.xxhash64("f.part", "f.hash", "s.part", "s.hash").alias("key"), "doc", F.col("f.part").alias("f"), F.col("s.part").alias("s"))
     met = keyed.groupBy("key").agg(F.count(F.lit(1)).alias("_n")).filter("_n > 1").select("key")
@@ -107,7 +107,7 @@ def _first_equal(x: str, y: str, parts: range) -> Column:
     return F.coalesce(*[F.when(F.get(F.col(x), F.lit(i)) == F.get(F.col(y), F.lit(i)), F.lit(i)) for i in parts])
 
 
-def near_duplicates(docs: DataFrame, threshold: int = THRESHOLD) -> DataFrame:
+def near_duplicates(docs: DataFrame, threshold: int = THRESHOLD, collection: int = COLLECTION) -> DataFrame:
     """(doc_id, n_shingles, component_id, kept) for every document.
 
     Documents are linked when they share at least ``threshold`` percent of the
@@ -115,16 +115,17 @@ def near_duplicates(docs: DataFrame, threshold: int = THRESHOLD) -> DataFrame:
     links and ``kept`` marks the one document that stands for its group. A text
     with fewer than five words is one shingle; a null text or one without words
     has none and is linked with nothing. doc_id must be unique; a row without
-    one is kept and has no component. Other columns are not read.
+    one is kept and has no component. Other columns are not read. A lower
+    threshold needs a larger ``collection`` of hashes to miss as few pairs.
     """
     spark = docs.sparkSession
     out = storage.new_run_dir(spark, "near_duplicates")
     rows = docs.select("doc_id", "text")
     id_type = rows.schema["doc_id"].dataType.simpleString()
-    signed = storage.write_table(rows.mapInArrow(_signatures, _SIGNATURE.format(id_type)), f"{out}/signatures")
+    signed = storage.write_table(rows.mapInArrow(lambda batches: _signatures(batches, collection), _SIGNATURE.format(id_type)), f"{out}/signatures")
     classes = signed.filter("n_shingles > 0 and doc_id is not null").groupBy("set_a", "set_b", "n_shingles").agg(
         F.min("doc_id").alias("doc"), F.first("hashes").alias("hashes"))
-    keys = storage.write_table(_table_keys(classes), f"{out}/keys")
+    keys = storage.write_table(_table_keys(classes, collection), f"{out}/keys")
 
     candidates = keys.select("doc").distinct()
     texts = rows.join(candidates, F.col("doc_id") == F.col("doc"), "left_semi")
@@ -152,7 +153,7 @@ def near_duplicates(docs: DataFrame, threshold: int = THRESHOLD) -> DataFrame:
     most = F.least("x.common", "y.common")
     likely = most * 100 >= (F.col("x.n") + F.col("y.n") - most) * threshold
     # Of all tables in which two documents meet, only the first gives the pair.
-    first = (F.col("x.f") == _first_equal("x.hashes", "y.hashes", range(COLLECTION))) & (F.col("x.s") == _first_equal("x.hashes", "y.hashes", range(COLLECTION, 2 * COLLECTION)))
+    first = (F.col("x.f") == _first_equal("x.hashes", "y.hashes", range(collection))) & (F.col("x.s") == _first_equal("x.hashes", "y.hashes", range(collection, 2 * collection)))
     rest = x.join(y, (F.col("x.key") == F.col("y.key")) & (F.col("x.part") != F.col("y.part")) & likely & first)
     rest = rest.select(F.least("x.doc", "y.doc").alias("a"), F.greatest("x.doc", "y.doc").alias("b")).distinct()
     more = storage.checkpointed(_linked(rest, sets, threshold))

@@ -115,6 +115,16 @@ def test_mix_of_nothing_and_word_counts(spark):
     assert [r[0] for r in rows.coalesce(1).select(mixing.word_count("text")).collect()] == [2, 0, 0]
 
 
+def test_pipeline_keeps_one_of_documents_that_share_four_fifths(spark, sf0001):
+    import corpus_pipeline
+
+    # 86 of 106 shingles are shared, or 84 of 108.
+    words = lambda n, own, name: " ".join([f"w{n}_{i}" for i in range(100 - own)] + [f"{name}{n}_{i}" for i in range(own)])
+    docs = [(4 * n + k, words(n + 100 * (k // 2), 10 + 2 * (k // 2), "ab"[k % 2])) for n in range(15) for k in range(4)]
+    kept = corpus_pipeline.one_of_each(spark, spark.createDataFrame(docs, "doc_id long, text string"), sf0001)
+    assert sorted(r["doc_id"] for r in kept.collect()) == [i for i, _ in docs if i % 4 != 1]
+
+
 def test_pipeline_stages_keep_the_table(spark, sf0001):
     import corpus_pipeline
 
