@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from encore.llm import contamination, fingerprints, language, licences, mixing, near_duplicates, personal_data, quality, repeats, url_trust
+from encore.llm import contamination, fill_in_middle, fingerprints, language, licences, mixing, near_duplicates, packing, personal_data, quality, repeats, url_trust
 from encore.llm.url_trust import Rule
 
 URL_RULES = [
@@ -105,3 +107,17 @@ def run_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
         F.size("removed").cast("long").alias("n_spans"),
         F.sha2("kept", 256).alias("kept_sha256"),
     )
+
+
+def run_fill_in_middle(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document cut in three between lines, with digests of the new order and of the text rebuilt from it."""
+    cut = fill_in_middle.fill_in_middle(_table(spark, data_dir, "documents"))
+    rebuilt = fill_in_middle.restored(F.col("output"), F.col("form"))
+    return cut.select("doc_id", "n", "form", "prefix_chars", "middle_chars", F.sha2("output", 256).alias("output_sha256"), F.sha2(rebuilt, 256).alias("restored_sha256"))
+
+
+def run_packing(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The place of every document's tokens in full training sequences; the tokenizer lies in the folder TOKENIZER_DIR."""
+    ranks = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
+    packed = packing.pack(_table(spark, data_dir, "documents"), ranks)
+    return packed.select("doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset")
