@@ -2,10 +2,11 @@
 
 Sorting all suffixes of a corpus at once is no work for a cluster, so equal
 passages are first brought to one place. The smallest hash among a passage's
-20-byte runs is its anchor; equal passages have equal anchors. Only anchors that
-occur again count: their surroundings are the bytes of all passages that have
-this anchor. Equal surroundings are merged by a hash first, then the first of
-each kind sends its bytes on.
+20-byte runs is its anchor; equal passages have equal anchors. One pass over the
+texts writes all anchors with a hash of their surroundings, the bytes of all
+passages that have this anchor. Only anchors that occur again count. If all its
+surroundings are equal, the first one survives; otherwise the first of each kind
+sends its bytes on.
 
 An anchor within a common phrase can have as many different surroundings as
 there are documents. Above :data:`SURROUNDINGS` they are not sorted together:
@@ -22,7 +23,6 @@ then part suffixes that share a whole passage. Of equal passages the first in
 
 from __future__ import annotations
 
-from collections import Counter
 from collections.abc import Iterator
 
 import numpy as np
@@ -31,8 +31,8 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from encore import storage
 from encore.llm.text import Chunk, chunks, range_hash, rolling_sums, run_hashes
-from encore.storage import checkpointed
 
 #: Bytes of a passage.
 LENGTH = 100
@@ -78,78 +78,63 @@ def anchors(chunk: Chunk) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
 
 
 def _anchor_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Every anchor with a hash of its surrounding and the ``n`` starts of passages it stands for, from ``start`` on."""
     for batch in batches:
         for chunk in chunks(batch.column(1), CHUNK_BYTES):
-            hashes, first, _ = anchors(chunk)
-            doc = np.searchsorted(chunk.offsets, first, "right") - 1 + chunk.first
-            yield pa.RecordBatch.from_arrays([pa.array(hashes.view(np.int64)), batch.column(0).take(pa.array(doc))], names=["anchor", "doc_id"])
-
-
-def _repeated(batch: pa.RecordBatch) -> Iterator[tuple[Chunk, np.ndarray, np.ndarray, np.ndarray]]:
-    """Each chunk of texts with those of its anchors that occur again."""
-    again = np.unique(batch.column("again").flatten().to_numpy(zero_copy_only=False).astype(np.int64)).view(np.uint64)
-    for chunk in chunks(batch.column("text"), CHUNK_BYTES):
-        hashes, first, last = anchors(chunk) if len(again) else (np.zeros(0, np.uint64), *[np.zeros(0, np.int64)] * 2)
-        known = np.isin(hashes, again)
-        yield chunk, hashes[known], first[known], last[known]
-
-
-def _marks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """A hash of every surrounding, with its place."""
-    for batch in batches:
-        for chunk, hashes, first, last in _repeated(batch):
-            doc = np.searchsorted(chunk.offsets, first, "right") - 1
+            hashes, first, last = anchors(chunk)
             marks = range_hash(rolling_sums(chunk.data, _MARK_HASH), first, last + LENGTH) if len(first) else hashes
+            doc = np.searchsorted(chunk.offsets, first, "right") - 1
             yield pa.RecordBatch.from_arrays(
-                [pa.array(hashes.view(np.int64)), pa.array(marks.view(np.int64)), batch.column("doc_id").take(pa.array(doc + chunk.first)), pa.array(first - chunk.offsets[doc])],
-                names=["anchor", "mark", "doc_id", "start"],
+                [pa.array(hashes.view(np.int64)), pa.array(marks.view(np.int64)), batch.column(0).take(pa.array(doc + chunk.first)),
+                 pa.array(first - chunk.offsets[doc]), pa.array(last - first + 1)],
+                names=["anchor", "mark", "doc_id", "start", "n"],
             )
 
 
-def _single_passages(batch: pa.RecordBatch, chunk: Chunk, hashes: np.ndarray, first: np.ndarray, last: np.ndarray) -> pa.RecordBatch:
-    sizes = last - first + 1
-    at = np.arange(int(sizes.sum())) + np.repeat(first - (np.cumsum(sizes) - sizes), sizes)
-    marks = range_hash(rolling_sums(chunk.data, _MARK_HASH), at, at + LENGTH)
-    doc = np.searchsorted(chunk.offsets, at, "right") - 1
-    offsets = np.arange(len(at) + 1, dtype=np.int32) * 8
-    return pa.RecordBatch.from_arrays(
-        [pa.array(marks.view(np.int64)), pa.Array.from_buffers(pa.binary(), len(at), [None, pa.py_buffer(offsets), pa.py_buffer(np.repeat(hashes, sizes))]),
-         batch.column("doc_id").take(pa.array(doc + chunk.first)), pa.array(at - chunk.offsets[doc])],
-        names=["anchor", "bytes", "doc_id", "start"],
-    )
+def _listed(lists: pa.Array, chunk: Chunk, ends: np.ndarray) -> tuple[pa.Array, np.ndarray]:
+    """What is listed for the texts of a chunk, and where in the chunk each listed ``start`` is."""
+    rows = lists.flatten().slice(ends[chunk.first], ends[chunk.first + len(chunk)] - ends[chunk.first])
+    counts = np.diff(ends[chunk.first : chunk.first + len(chunk) + 1])
+    return rows, rows.field("start").to_numpy(zero_copy_only=False).astype(np.int64) + np.repeat(chunk.offsets[:-1], counts)
+
+
+def _ends(lists: pa.Array) -> np.ndarray:
+    return np.concatenate([[0], np.cumsum(pc.fill_null(pc.list_value_length(lists), 0).to_numpy(zero_copy_only=False))]).astype(np.int64)
 
 
 def _surroundings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The bytes of the surroundings that begin at the places listed in ``firsts``.
+    """The bytes of the surroundings at the listed ``places``.
 
-    Inverted places are those of anchors with too many surroundings. Each of
-    their passages gives a row with its own hash in place of the anchor, and
-    with the anchor in place of the bytes.
+    Where an anchor is ``crowded``, having too many surroundings, each passage
+    gives a row instead, with its own hash as the anchor and with the anchor in
+    place of the bytes.
     """
     for batch in batches:
-        firsts = batch.column("firsts")
-        counts = np.diff(firsts.offsets.to_numpy())
-        places = firsts.flatten().to_numpy(zero_copy_only=False).astype(np.int64)
-        for chunk, hashes, first, last in _repeated(batch):
-            own = slice(chunk.first, chunk.first + len(chunk))
-            before = int(counts[: chunk.first].sum())
-            wanted = places[before : before + int(counts[own].sum())]
-            crowded = wanted < 0
-            wanted = np.where(crowded, ~wanted, wanted) + np.repeat(chunk.offsets[:-1], counts[own])
+        places = batch.column("places")
+        ends = _ends(places)
+        for chunk in chunks(batch.column("text"), CHUNK_BYTES):
+            rows, first = _listed(places, chunk, ends)
+            hashes, n = (rows.field(name).to_numpy(zero_copy_only=False).astype(np.int64) for name in ("anchor", "n"))
+            crowded = rows.field("crowded").to_numpy(zero_copy_only=False).astype(bool)
             if crowded.any():
-                yield _single_passages(batch, chunk, *(x[np.isin(first, wanted[crowded])] for x in (hashes, first, last)))
-            picked = np.isin(first, wanted[~crowded])
-            hashes, first, last = hashes[picked], first[picked], last[picked]
-            sizes = last - first + LENGTH
-            ends = np.cumsum(sizes)
-            data = chunk.data[np.arange(int(ends[-1]) if len(ends) else 0) + np.repeat(first - (ends - sizes), sizes)]
-            doc = np.searchsorted(chunk.offsets, first, "right") - 1
-            offsets = np.concatenate([[0], ends]).astype(np.int32)
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(hashes.view(np.int64)), pa.Array.from_buffers(pa.binary(), len(sizes), [None, pa.py_buffer(offsets), pa.py_buffer(data)]),
-                 batch.column("doc_id").take(pa.array(doc + chunk.first)), pa.array(first - chunk.offsets[doc])],
-                names=["anchor", "bytes", "doc_id", "start"],
-            )
+                sizes = n[crowded]
+                at = np.arange(int(sizes.sum())) + np.repeat(first[crowded] - (np.cumsum(sizes) - sizes), sizes)
+                marks = range_hash(rolling_sums(chunk.data, _MARK_HASH), at, at + LENGTH).view(np.int64)
+                yield _byte_rows(batch, chunk, marks, np.repeat(hashes[crowded], sizes).view(np.uint8), np.full(len(at), 8), at)
+            first, sizes = first[~crowded], n[~crowded] + LENGTH - 1
+            total = np.cumsum(sizes)
+            data = chunk.data[np.arange(int(total[-1]) if len(total) else 0) + np.repeat(first - (total - sizes), sizes)]
+            yield _byte_rows(batch, chunk, hashes[~crowded], data, sizes, first)
+
+
+def _byte_rows(batch: pa.RecordBatch, chunk: Chunk, keys: np.ndarray, data: np.ndarray, sizes: np.ndarray, at: np.ndarray) -> pa.RecordBatch:
+    doc = np.searchsorted(chunk.offsets, at, "right") - 1
+    offsets = np.concatenate([[0], np.cumsum(sizes)]).astype(np.int64)
+    values = pa.Array.from_buffers(pa.large_binary(), len(sizes), [None, pa.py_buffer(offsets), pa.py_buffer(data)]).cast(pa.binary())
+    return pa.RecordBatch.from_arrays(
+        [pa.array(keys), values, batch.column("doc_id").take(pa.array(doc + chunk.first)), pa.array(at - chunk.offsets[doc])],
+        names=["anchor", "bytes", "doc_id", "start"],
+    )
 
 
 def _order_of(major: np.ndarray, minor: np.ndarray) -> np.ndarray:
@@ -239,14 +224,9 @@ def _survivors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Runs of surviving starts by document, from surroundings that arrive sorted by anchor."""
 
     def solve(rows: list[tuple[int, bytes, int, int]]) -> pa.RecordBatch:
-        times = Counter(r[0] for r in rows)
-        # A surrounding that is alone has no equal passages: each of its starts has its anchor elsewhere.
-        out = [(r[2], r[3], len(r[1]) - LENGTH + 1) for r in rows if times[r[0]] == 1]
-        rows = [r for r in rows if times[r[0]] > 1]
-        if rows:
-            docs, starts = np.array([r[2] for r in rows]), np.array([r[3] for r in rows], np.int64)
-            for r, kept in zip(rows, first_passages([r[1] for r in rows], docs, starts), strict=True):
-                out += [(r[2], r[3] + int(run[0]), len(run)) for run in np.split(kept, np.flatnonzero(np.diff(kept) != 1) + 1) if len(run)]
+        out, docs, starts = [], np.array([r[2] for r in rows]), np.array([r[3] for r in rows], np.int64)
+        for r, kept in zip(rows, first_passages([r[1] for r in rows], docs, starts), strict=True):
+            out += [(r[2], r[3] + int(run[0]), len(run)) for run in np.split(kept, np.flatnonzero(np.diff(kept) != 1) + 1) if len(run)]
         a, b, c = zip(*out, strict=True)
         return pa.RecordBatch.from_arrays([pa.array(a), pa.array(b, pa.int64()), pa.array(c, pa.int64())], names=["doc_id", "start", "n"])
 
@@ -280,33 +260,31 @@ def _survivors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield passages(done)
 
 
+def _covered(starts: np.ndarray, sizes: np.ndarray, length: int) -> np.ndarray:
+    """Which of ``length`` positions the ranges cover."""
+    edges = np.zeros(length + LENGTH + 1, np.int32)
+    np.add.at(edges, starts, 1)
+    np.add.at(edges, starts + sizes, -1)
+    return np.cumsum(edges)[:length] > 0
+
+
 def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Remove each passage that starts where an anchor occurs again, unless the passage survives there."""
     for batch in batches:
-        survivors = batch.column("survivors")
-        counts = pc.fill_null(pc.list_value_length(survivors), 0).to_numpy(zero_copy_only=False).astype(np.int64)
-        runs, ends = survivors.flatten(), np.concatenate([[0], np.cumsum(counts)])
-        starts, sizes = (runs.field(i).to_numpy(zero_copy_only=False).astype(np.int64) for i in (0, 1))
+        turns = batch.column("turns")
+        ends = _ends(turns)
         spans, kept = [], []
-        for chunk, _, first, last in _repeated(batch):
-            edge = np.zeros(len(chunk.data) + 1, np.int32)
-            np.add.at(edge, first, 1)
-            np.add.at(edge, last + 1, -1)
-            gone = np.cumsum(edge[:-1]) > 0
-            own = slice(ends[chunk.first], ends[chunk.first + len(chunk)])
-            at = starts[own] + np.repeat(chunk.offsets[:-1], counts[chunk.first : chunk.first + len(chunk)])
-            edge = np.zeros(len(chunk.data) + 1, np.int32)
-            np.add.at(edge, at, 1)
-            np.add.at(edge, at + sizes[own], -1)
-            gone &= np.cumsum(edge[:-1]) == 0
-            places = np.flatnonzero(gone)
-            edge = np.zeros(len(chunk.data) + LENGTH + 1, np.int32)
-            edge[places] += 1
-            edge[places + LENGTH] -= 1
-            removed = np.cumsum(edge)[: len(chunk.data)] > 0
+        for chunk in chunks(batch.column("text"), CHUNK_BYTES):
+            rows, at = _listed(turns, chunk, ends)
+            n = rows.field("n").to_numpy(zero_copy_only=False).astype(np.int64)
+            survives = rows.field("survives").to_numpy(zero_copy_only=False).astype(bool)
+            again, first = (_covered(at[own], n[own], len(chunk.data)) for own in (~survives, survives))
+            places = np.flatnonzero(again & ~first)
+            removed = _covered(places, np.full(len(places), LENGTH), len(chunk.data))
             for a, b in zip(chunk.offsets[:-1], chunk.offsets[1:] - 1, strict=True):
                 own = removed[a:b]
-                turns = np.flatnonzero(np.diff(own.view(np.int8), prepend=np.int8(0), append=np.int8(0)))
-                spans.append([{"start": int(x), "end": int(y)} for x, y in turns.reshape(-1, 2)])
+                edges = np.flatnonzero(np.diff(own.view(np.int8), prepend=np.int8(0), append=np.int8(0)))
+                spans.append([{"start": int(x), "end": int(y)} for x, y in edges.reshape(-1, 2)])
                 kept.append(chunk.data[a:b][~own].tobytes())
         yield pa.RecordBatch.from_arrays(
             [batch.column("doc_id"), pa.array(spans, pa.list_(pa.struct([("start", pa.int64()), ("end", pa.int64())]))), pa.array(kept, pa.binary())],
@@ -323,26 +301,32 @@ def remove_repeats(docs: DataFrame, surroundings: int = SURROUNDINGS) -> DataFra
     texts are empty, and texts shorter than a passage stay whole. doc_id must
     be unique; rows without one have no place in the order and are left out.
     """
+    spark = docs.sparkSession
+    out = storage.new_run_dir(spark, "repeats")
     rows = docs.select("doc_id", "text").filter("doc_id is not null")
     id_type = rows.dtypes[0][1]
-    found = rows.mapInArrow(_anchor_rows, f"anchor long, doc_id {id_type}")
-    again = found.groupBy("anchor").agg(F.count(F.lit(1)).alias("n")).filter("n > 1").select("anchor")
-    again = checkpointed(found.join(again, "anchor").groupBy(F.col("doc_id").alias("_doc")).agg(F.collect_set("anchor").alias("again")))
-
-    # All uses below have the same exchange of texts, which Spark then runs once.
-    parts = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    none = F.array().cast("array<bigint>")
-    texts = rows.repartition(parts, "doc_id").join(again, F.col("doc_id") == F.col("_doc"), "left").select("doc_id", "text", F.coalesce("again", none).alias("again"))
-    marks = texts.mapInArrow(_marks, f"anchor long, mark long, doc_id {id_type}, start long")
-    firsts = marks.groupBy("anchor", "mark").agg(F.min(F.struct("doc_id", "start")).alias("first"))
-    # At most one anchor in as many rows as the limit, so the list is short.
-    crowded = firsts.groupBy(F.col("anchor").alias("_crowded")).agg(F.count(F.lit(1)).alias("n")).filter(F.col("n") > surroundings).select("_crowded")
-    firsts = firsts.join(F.broadcast(crowded), F.col("anchor") == F.col("_crowded"), "left")
-    place = F.when(F.col("_crowded").isNull(), F.col("first.start")).otherwise(F.bitwise_not("first.start"))
-    firsts = firsts.groupBy(F.col("first.doc_id").alias("_first")).agg(F.collect_list(place).alias("firsts"))
-    places = texts.join(firsts, F.col("doc_id") == F.col("_first"), "left").select("doc_id", "text", "again", F.coalesce("firsts", none).alias("firsts"))
+    found = storage.write_table(rows.mapInArrow(_anchor_rows, f"anchor long, mark long, doc_id {id_type}, start long, n long"), f"{out}/anchors")
+    again = found.groupBy("anchor").agg(F.count(F.lit(1)).alias("_times")).filter("_times > 1").select("anchor")
+    again = storage.write_table(found.join(again, "anchor", "left_semi"), f"{out}/again")
+
+    # The first of every kind of surrounding, with how many kinds its anchor has.
+    firsts = again.groupBy("anchor", "mark").agg(F.min(F.struct("doc_id", "start", "n")).alias("first"))
+    firsts = storage.write_table(firsts.select("anchor", "first.*"), f"{out}/firsts")
+    kinds = firsts.groupBy("anchor").agg(F.count(F.lit(1)).alias("kinds")).filter("kinds > 1")
+    firsts = storage.write_table(firsts.join(kinds, "anchor", "left"), f"{out}/kinds")
+
+    # Both uses have the same exchange of texts, which Spark then runs once.
+    parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    texts = rows.repartition(parts, "doc_id")
+    place = F.struct("anchor", "start", "n", (F.col("kinds") > surroundings).alias("crowded"))
+    places = firsts.filter("kinds is not null").groupBy(F.col("doc_id").alias("_doc")).agg(F.collect_list(place).alias("places"))
+    places = texts.join(places, F.col("doc_id") == F.col("_doc")).select("doc_id", "text", "places")
     places = places.mapInArrow(_surroundings, f"anchor long, bytes binary, doc_id {id_type}, start long")
     survivors = places.repartition(parts, "anchor").sortWithinPartitions("anchor").mapInArrow(_survivors, f"doc_id {id_type}, start long, n long")
-    survivors = survivors.groupBy(F.col("doc_id").alias("_kept")).agg(F.collect_list(F.struct("start", "n")).alias("survivors"))
-    cut = texts.join(survivors, F.col("doc_id") == F.col("_kept"), "left").select("doc_id", "text", "again", "survivors")
+    # A surrounding without another kind has no passage in common with an earlier place.
+    survivors = survivors.union(firsts.filter("kinds is null").select("doc_id", "start", "n"))
+
+    turns = again.select("doc_id", "start", "n", F.lit(False).alias("survives")).union(survivors.withColumn("survives", F.lit(True)))
+    turns = turns.groupBy(F.col("doc_id").alias("_doc")).agg(F.collect_list(F.struct("start", "n", "survives")).alias("turns"))
+    cut = texts.join(turns, F.col("doc_id") == F.col("_doc"), "left").select("doc_id", "text", "turns")
     return cut.mapInArrow(_cut, f"doc_id {id_type}, removed array<struct<start: long, end: long>>, kept binary")
