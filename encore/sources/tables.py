@@ -3,8 +3,8 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
+from encore.sources.delimited import read_delimited
 from encore.sources.schemas import CATALOG_RAW, TABLE_SCHEMAS
 from encore.storage import is_folder
 
@@ -24,20 +24,13 @@ def catalog_scan(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def read_catalog_csv(spark: SparkSession, path: str, sep: str = ";") -> DataFrame:
-    """Read a headed, delimited catalog file with every column as text.
+    """Read a delivered catalog: a delimited file, or a folder of them, with header names and every value as text.
 
-    Columns are found by their header names, in any order; other columns are
-    ignored and a missing one is an error. The file carries no key, so
-    ``track_id`` is assigned from the file order
-    (``monotonically_increasing_id`` grows with the position in the file).
-    Persist the result before relying on the key in later runs.
+    ``track_id`` is the row's position in the delivery, counted from 0. See
+    :func:`encore.sources.delimited.read_delimited` for quotes, line breaks and errors.
     """
     names = [f for f in CATALOG_RAW.fieldNames() if f != "track_id"]
-    raw = spark.read.option("header", True).option("sep", sep).csv(path)
-    missing = [name for name in names if name not in raw.columns]
-    if missing:
-        raise ValueError(f"{path} has no column {', '.join(missing)}")
-    return raw.select(F.monotonically_increasing_id().alias("track_id"), *names)
+    return read_delimited(spark, path, names, sep).withColumnRenamed("position", "track_id")
 
 
 def listener_scan(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import random
 
 import numpy as np
 import pytest
@@ -10,7 +11,9 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import functions as F
 
 from encore.operators import clustering, features, taste
-from encore.sources.tables import read_catalog_csv
+from encore.plans.catalog import import_catalog
+from encore.sources.delimited import read_delimited
+from encore.sources.tables import read_catalog_csv, read_table
 from encore.spec import DEFAULT_SPEC, FEATURES
 
 
@@ -30,7 +33,7 @@ def test_delimited_catalog_reads_every_column_as_text(spark, scratch):
     assert all(t == "string" for name, t in df.dtypes if name != "track_id")
     got = df.orderBy("track_id").collect()
     assert got[1]["track_name"] == "Şarkı (Live)" and got[1]["acousticness"] == " 0,53"
-    assert got[0]["track_id"] < got[1]["track_id"]
+    assert [r["track_id"] for r in got] == [0, 1]
     parsed = features.cast_features(df).orderBy("track_id").collect()
     assert parsed[1]["acousticness"] is None and parsed[1]["duration_ms"] == 215373.0
 
@@ -43,6 +46,56 @@ def test_catalog_file_without_a_needed_column_is_refused(spark, scratch):
         read_catalog_csv(spark, path)
 
 
+ODD_VALUES = [None, "", " ", "  padded\t", 'say "hi"', '"', '""', "a;b", ";", "C:\\temp\\", "\\", '\\"', "line\nbreak", "\n", "\n\n;\n", "return\rhere", "cr\r\nlf", "end\r", "null", "NaN", "Ünïcödé 🎵", "\u2028", "#comment", "'", "=1+1", "x" * 3000]
+
+
+def _written(rows, end="\n", quote_all=True):
+    def field(value):
+        value = value or ""
+        plain = not quote_all and not set(value) & set('";\r\n')
+        return value if plain else '"' + value.replace('"', '""') + '"'
+
+    return "".join(";".join(map(field, row)) + end for row in rows)
+
+
+def test_values_of_any_kind_survive_delivery(spark, scratch):
+    rng = random.Random(3)
+    rows = [(str(n), rng.choice(ODD_VALUES), rng.choice(ODD_VALUES), rng.choice(["", "x"])) for n in range(700)]
+    header = ("n", "title", "artist name", "unused")
+    parts = [rows[:300], rows[300:301], [], rows[301:]]
+    for n, part in enumerate(parts):
+        end, quote_all = (("\n", True), ("\r\n", False), ("\n", False), ("\n", False))[n]
+        with open(os.path.join(scratch, f"part-{n}.csv"), "w", encoding="utf-8", newline="") as fh:
+            fh.write(_written([header, *part], end, quote_all) + end * n)
+    before = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    try:
+        for size in ("128m", "700b"):  # whole files, and blocks that begin within records
+            spark.conf.set("spark.sql.files.maxPartitionBytes", size)
+            found = read_delimited(spark, scratch, ["title", "n", "artist name"]).orderBy("position").collect()
+            assert [tuple(r) for r in found] == [(i, r[1] or None, r[0], r[2] or None) for i, r in enumerate(rows)]
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", before)
+
+
+def test_broken_deliveries_are_refused(spark, scratch):
+    for name, texts in {"open": ['a;b\n1;"2\n3;4\n'], "headers": ["a;b\n1;2\n", "b;a\n1;2\n"]}.items():
+        os.makedirs(f"{scratch}/{name}")
+        for n, text in enumerate(texts):
+            with open(f"{scratch}/{name}/{n}.csv", "w", encoding="utf-8") as fh:
+                fh.write(text)
+        with pytest.raises(ValueError, match="never closed" if name == "open" else "different headers"):
+            read_delimited(spark, f"{scratch}/{name}", ["a"])
+
+
+def test_an_imported_catalog_is_the_delivered_one(spark, sf0001, scratch):
+    stored = read_table(spark, sf0001, "track_catalog")
+    rows = [tuple(r) for r in stored.orderBy("track_id").collect()]
+    with open(f"{scratch}/catalog.csv", "w", encoding="utf-8", newline="") as fh:
+        fh.write(_written([stored.columns[1:], *[r[1:] for r in rows]], quote_all=False))
+    found = import_catalog(spark, f"{scratch}/catalog.csv").select(*stored.columns).orderBy("track_id").collect()
+    assert [tuple(r) for r in found] == [(i, *[v or None for v in r[1:]]) for i, r in enumerate(rows)]
+
+
 def test_profile_through_weights_and_fitted_scaler_equals_mean_zscore(spark):
     """Weighting, re-standardising and the fitted scaler cancel on a profile."""
     rng = np.random.default_rng(8)
