@@ -6,11 +6,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from encore import storage
-from encore.operators import features, plays as play_ops, taste
+from encore.operators import features, matching, plays as play_ops, taste, titles
 from encore.operators.clustering import ClusterModel
+from encore.operators.nearest import nearest_songs
 from encore.operators.year_review import year_review
 from encore.plans.catalog import prepare_and_write
 from encore.plans.common import (
+    FEATURE_NAMES,
     assigned_catalog,
     listener_matches,
     prepared_catalog,
@@ -23,6 +25,7 @@ from encore.plans.common import (
 from encore.plans.model import run_label_clusters, train_and_write
 from encore.plans.plays import plays_of_year
 from encore.sources.tables import catalog_scan, read_table
+from encore.storage import checkpointed
 
 
 def run_taste_profile(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -147,3 +150,25 @@ def run_play_year_review(spark: SparkSession, data_dir: str) -> DataFrame:
     labels = _score_plays(plays, prepared, stored_model(spark, data_dir)).select("listener_id", F.col("dominant.label").alias("taste_label"))
     names = read_table(spark, data_dir, "listener_docs").select("listener_id", "display_name")
     return storage.write_table(year_review(plays, prepared.imputed, names, labels), f"{out}/reviews")
+
+
+def run_track_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 20 catalog songs most like each listener's taste that are neither in their list nor among their plays."""
+    prepared = prepared_catalog(spark, data_dir)
+    m = listener_matches(spark, data_dir)
+    distinct = checkpointed(m.distinct.select("listener_id", "matched_key"))
+    profiles = taste.project_profiles(taste.taste_profile(distinct, m.dictionary, taste.title_feature_sums(prepared.zscored)))
+
+    catalog = catalog_scan(spark, data_dir)
+    songs = checkpointed(titles.catalog_songs(features.cast_features(catalog), FEATURE_NAMES).drop("genres"))
+    vectors = prepared.zscored.select(F.col("track_id").alias("song_id"), F.array(*FEATURE_NAMES).alias("vector"))
+    nonzero = F.exists("vector", lambda x: x != 0)
+    named = songs.filter("track_name != ''").join(vectors, "song_id").filter(nonzero)
+
+    matched = matching.matched_catalog_rows(distinct, m.dictionary, catalog).select("listener_id", "track_id")
+    played = read_table(spark, data_dir, "plays").select("listener_id", "track_id")
+    tracks = songs.select("song_id", F.explode("track_ids").alias("track_id"))
+    known = matched.union(played).distinct().join(tracks, "track_id").select("listener_id", "song_id").distinct()
+
+    near = nearest_songs(profiles.filter(nonzero), named, known)
+    return near.join(songs, "song_id").select("listener_id", "rank", "song_id", "track_name", "artist_name", "cosine")
