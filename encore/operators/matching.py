@@ -242,7 +242,11 @@ def match_tracks(tracks: DataFrame, dictionary: DataFrame, threshold=FUZZY_THRES
     """
     keyed = keyed_tracks(tracks)
     keys = keyed.filter(F.col("title_key") != "").select("title_key").distinct()
-    resolved = resolve_title_keys(keys, dictionary, threshold)
+    return with_resolution(keyed, resolve_title_keys(keys, dictionary, threshold))
+
+
+def with_resolution(keyed: DataFrame, resolved: DataFrame) -> DataFrame:
+    """Tracks with their key, joined with how that key was resolved."""
     joined = keyed.join(resolved, "title_key", "left")
     return joined.select(
         "listener_id",

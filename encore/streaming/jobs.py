@@ -5,9 +5,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from encore import storage
-from encore.sources.tables import read_table, stream_table
+from encore.operators import taste, titles
+from encore.plans import common
+from encore.sources.tables import catalog_scan, read_table, stream_table
 from encore.streaming import listener_stream as ls
 from encore.streaming import play_stream as ps
+from encore.streaming import taste_stream as ts
 
 
 def _listener_run(spark: SparkSession, data_dir: str, job: str, merge: bool, cards: bool) -> ls.ListenerStreamPaths:
@@ -38,6 +41,24 @@ def run_streaming_story_refresh(spark: SparkSession, data_dir: str) -> DataFrame
     return ls.read_cards(spark, paths)
 
 
+def taste_scorer(spark: SparkSession, data_dir: str, out_dir: str) -> ts.TasteScorer:
+    """Scoring against the catalog and the stored model of ``data_dir``; its tables are written under ``out_dir``."""
+    prepared, model = common.prepared_catalog(spark, data_dir), common.stored_model(spark, data_dir)
+    factors = common.size_factors(common.assigned_catalog(prepared, model), model, prepared.stats.n_rows)
+    dictionary = storage.write_table(titles.title_dictionary(catalog_scan(spark, data_dir)), f"{out_dir}/dictionary")
+    sums = storage.write_table(taste.title_feature_sums(prepared.zscored), f"{out_dir}/title_sums")
+    return ts.TasteScorer(dictionary, sums, model, factors)
+
+
+def run_streaming_taste_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every listener's taste label after the payload stream, next to the one before it."""
+    paths = ls.ListenerStreamPaths(storage.new_run_dir(spark, "streaming_taste_refresh"))
+    docs = read_table(spark, data_dir, "listener_docs")
+    payloads = stream_table(spark, data_dir, "listener_payloads")
+    ts.start_taste_stream(spark, payloads, docs, taste_scorer(spark, data_dir, paths.root), paths).awaitTermination()
+    return ts.read_labels(spark, paths)
+
+
 def _play_run(spark: SparkSession, data_dir: str, job: str, top: bool, daily: bool) -> ps.PlayStreamPaths:
     paths = ps.PlayStreamPaths(storage.new_run_dir(spark, job))
     query = ps.start_play_stream(spark, stream_table(spark, data_dir, "plays"), paths, top_tracks=top, daily=daily)

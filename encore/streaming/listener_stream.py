@@ -15,6 +15,7 @@ merge; the rest are copied into the new version unchanged.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -100,13 +101,16 @@ def start_listener_stream(
     merge: bool = True,
     cards: bool = False,
     available_now: bool = True,
+    on_change: Callable[[DataFrame, int], None] | None = None,
 ):
     """Start the payload stream; returns the ``StreamingQuery``.
 
     Files may land in any order. Replayed deliveries need no state: the merge
     ignores them, and readers return each snapshot once.
     With ``merge`` the listener table is kept current, with ``cards`` also
-    the year-in-review cards. ``available_now`` drains what has landed and
+    the year-in-review cards. After each merge, ``on_change`` gets the current
+    documents of the listeners in the batch and the table's version, twice if a
+    batch is done again after a stop. ``available_now`` drains what has landed and
     stops; otherwise the query keeps running.
     """
     if merge:
@@ -118,6 +122,9 @@ def start_listener_stream(
         snapshots = _write_ingest(batch, batch_id, paths)
         if merge:
             _merge_version(spark, snapshots, batch_id, paths, cards)
+            if on_change:
+                current = storage.read_version(spark, paths.listeners, batch_id + 1)
+                on_change(current.join(snapshots.select("listener_id"), "listener_id", "left_semi"), batch_id + 1)
 
     writer = payload_stream.writeStream.foreachBatch(process).option("checkpointLocation", paths.checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")

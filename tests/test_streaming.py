@@ -12,11 +12,13 @@ from pyspark.sql import functions as F
 from encore.operators import listeners as listener_ops
 from encore.operators import plays as play_ops
 from encore.operators import stories
+from encore.plans import common
 from encore.sources import payloads
 from encore.sources.tables import read_table, stream_folder
 from encore.streaming import jobs
 from encore.streaming import listener_stream as ls
 from encore.streaming import play_stream as ps
+from encore.streaming import taste_stream as ts
 from tests.compare import assert_same_rows, rows_of
 
 
@@ -126,3 +128,38 @@ def test_play_stream_equals_batch_after_restart(spark, sf001, scratch):
     assert_same_rows(
         _rows(ps.read_latest(spark, paths.days, ps.DAYS_SCHEMA)), _rows(play_ops.daily_play_counts(dedup))
     )
+
+
+def test_taste_labels_equal_the_report_on_merged_documents(spark, sf0001, scratch):
+    docs = read_table(spark, sf0001, "listener_docs")
+    raw = read_table(spark, sf0001, "listener_payloads")
+    parts = _land_in_parts(raw, "received_at", 3, os.path.join(scratch, "parts"))
+    landing = os.path.join(scratch, "landing")
+    paths = ls.ListenerStreamPaths(os.path.join(scratch, "out"))
+    scorer = jobs.taste_scorer(spark, sf0001, os.path.join(scratch, "scorer"))
+    # Files land late and out of order, with a stop after the first.
+    for index, part in enumerate([parts[2], parts[0], parts[1], parts[2]]):
+        _land(part, landing, index)
+        if index != 1:
+            ts.start_taste_stream(spark, stream_folder(spark, landing, "listener_payloads", 1), docs, scorer, paths).awaitTermination()
+
+    accepted, _ = payloads.snapshot_ingest(raw)
+    merged = listener_ops.merge_listeners(docs, accepted)
+
+    def labels(listeners):
+        scored = common.score_listeners(spark, sf0001, listeners=listeners)
+        rows = common.report_rows(scored, listeners).select("listener_id", "matched_count", "dominant_label").distinct().collect()
+        scores = {r["listener_id"]: r["dominant"]["score"] for r in scored.scored.select("listener_id", "dominant").collect()}
+        return {r["listener_id"]: (r["matched_count"], r["dominant_label"], scores[r["listener_id"]]) for r in rows}
+
+    now, before = labels(merged.select(*docs.columns)), labels(docs)
+    found = {r["listener_id"]: r for r in ts.read_labels(spark, paths).collect()}
+    assert found.keys() == now.keys()
+    for name, r in found.items():
+        previous = before[name][1] if name in before else None
+        assert (r["matched_count"], r["dominant_label"], r["previous_label"]) == (*now[name][:2], previous)
+        assert r["score"] == pytest.approx(now[name][2]) and r["changed"] == (r["dominant_label"] != previous)
+    assert any(r["changed"] for r in found.values())
+    # Only titles that were new in a batch were resolved in it.
+    resolved = spark.read.parquet(*[f"{paths.root}/titles/{v}" for v in os.listdir(f"{paths.root}/titles") if v.startswith("v=")])
+    assert resolved.count() == resolved.select("title_key").distinct().count()
