@@ -1,19 +1,14 @@
 """Token-sort similarity: the longest common subsequence of two strings.
 
 ``score = 200 * L / (len(a) + len(b))`` on token-sorted strings, with ``L``
-the LCS length in code points. Candidate pairs are pruned with JVM column
-filters before this runs, so only the final exact check is Python, in
-Arrow batches.
+the LCS length in code points. Pairs are pruned before this runs.
 """
 
 from __future__ import annotations
 
 import sys
 
-import pandas as pd
 from pyspark import cloudpickle
-from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 # Ship these helpers to Python workers by value, so executors need not have
 # the package installed.
@@ -51,8 +46,3 @@ def lcs_length_table(a: str, b: str) -> int:
             cur.append(prev[j] + 1 if ch == other else max(prev[j + 1], cur[j]))
         prev = cur
     return prev[-1]
-
-
-@F.pandas_udf(T.IntegerType())
-def lcs_length_udf(left: pd.Series, right: pd.Series) -> pd.Series:
-    return pd.Series([lcs_length(a, b) for a, b in zip(left, right)], dtype="int32")

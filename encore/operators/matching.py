@@ -4,48 +4,44 @@ Every distinct listener-side key is resolved once, for all listeners: an
 equi-join finds exact hits, and only the remaining keys go to the fuzzy
 similarity join. Results are joined back to the listener rows.
 
-The fuzzy join never compares all pairs. For a token-sorted pair with
-lengths m and n, ``N = m + n`` and LCS length ``L``, a score of at least
-``t`` needs ``200 L >= t N``. Then
-
-* ``(200 - t) * min(m, n) >= t * max(m, n)`` (length filter);
-* the end-padded strings share at least ``3L + 1 - N`` bigrams, counting
-  repeats, since each deleted character breaks at most one bigram of the
-  common subsequence on each side; so they share at least
-  ``ceil(N (3t - 200) / 200) + 1`` of them (count filter, needs t > 200/3);
-* the edit distance is at most ``N - 2L`` (edit-distance filter).
-
-Prefix filtering (Chaudhuri et al., ICDE 2006) turns the count filter into
-an equi-join: order bigram tokens by global rarity and keep only each
-string's first ``tokens - bound + 1`` tokens, with the bound taken at the
-shortest admissible partner. Any qualifying pair shares a token in both
-prefixes. A positional bound (Xiao et al., WWW 2008) then drops pairs whose
-shared prefix tokens, plus the tokens left after the last of them, cannot
-reach the pair's own required overlap. Survivors of the length and
-edit-distance filters get the exact LCS. Rare tokens keep the join small;
-titles built from a small vocabulary prune less. Inside the join, a pair must
-therefore also have enough characters in common, counted by letter: the LCS
-cannot be longer than that. Nearly all chance pairs fail there and are never
-shuffled.
+A fuzzy match is the most similar dictionary key by the longest common
+subsequence of token-sorted titles. For lengths m and n and a subsequence of
+length L, a score of at least ``t`` needs ``200 L >= t (m + n)``. Titles whose
+lengths differ too much for that never meet: both sides are dealt into bands of
+similar length. Within a band, blocks of titles are compared as a whole. L is at
+most what two titles have in common when only letters are counted, and that
+number is one matrix product for a whole pair of blocks. Only pairs that pass
+(about one in a thousand) are compared letter by letter, the most promising
+first. No pair becomes a row, and nothing is capped.
 """
 
 from __future__ import annotations
 
+import sys
 from fractions import Fraction
-from functools import reduce
-from operator import add
-from string import ascii_lowercase
 
+import numpy as np
+import pyarrow as pa
+from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from encore.functions.similarity import lcs_length_udf
+from encore.functions.blocks import deal_blocks, repeat_for
+from encore.functions.similarity import lcs_length
 from encore.functions.text import strip_space, title_key, token_sort
-from encore.spec import FUZZY_CASCADE, FUZZY_THRESHOLD, MISSING_EMAIL
+from encore.spec import FUZZY_THRESHOLD, MISSING_EMAIL
 from encore.storage import checkpointed
 
-_PAD_START = "\u0001"
-_PAD_END = "\u0002"
+# Python workers get the functions below by value, so they need not have the package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
+#: Titles on either side that are compared at once (about twice as many at most).
+BLOCK = 1024
+#: Titles are dealt into bands in which the longest is so many times as long as the shortest.
+BAND_RATIO = 1.25
+LETTER_CLASSES = 64
+#: Up to this count of a letter, counts are compared by the matrix product.
+LEVELS = 8
 
 
 def listener_tracks(listeners: DataFrame) -> DataFrame:
@@ -72,145 +68,82 @@ def keyed_tracks(tracks: DataFrame) -> DataFrame:
     return tracks.withColumn("title_key", title_key(F.col("name")))
 
 
-def _threshold_parts(threshold) -> tuple[int, int]:
-    frac = Fraction(str(threshold)).limit_denominator(10_000)
-    p, q = frac.numerator, frac.denominator
-    if not (3 * p > 200 * q and p <= 100 * q):
-        raise ValueError("fuzzy threshold must lie in (200/3, 100] for the pruned similarity join")
-    return p, q
-
+def _letter_counts(texts: list[str]) -> np.ndarray:
+    """How often each class of characters occurs in each text; different letters of ``a`` to ``z`` are in different classes."""
+    letters = np.frombuffer("".join(texts).encode("utf-32-le"), np.uint32).astype(np.int64) % LETTER_CLASSES
+    row = np.repeat(np.arange(len(texts)), [len(t) for t in texts])
+    return np.bincount(row * LETTER_CLASSES + letters, minlength=len(texts) * LETTER_CLASSES).reshape(len(texts), -1)
 
-def _letter_counts(text: Column) -> Column:
-    """How often each Latin letter occurs, and how many other characters there are."""
-    counts = [F.length(text) - F.length(F.replace(text, F.lit(c))) for c in ascii_lowercase]
-    return F.array(*counts, F.length(text) - reduce(add, counts))
 
+def _common_letters(a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    """Letters that each text of one side has in common with each of the other, order aside.
 
-def _bigram_tokens(keys: DataFrame) -> DataFrame:
-    """Prefix tokens of each key: (key, m, bg, occ) for the first rarest tokens.
-
-    ``m`` is the token-sorted length; tokens are end-padded bigrams numbered
-    by repeat, so shared counts are multiset intersections.
-    """
-    sorted_keys = keys.select("key", token_sort(F.col("key")).alias("sorted")).withColumn(
-        "m", F.length("sorted")
-    ).withColumn("letters", _letter_counts(F.col("sorted")))
-    padded = F.concat(F.lit(_PAD_START), F.col("sorted"), F.lit(_PAD_END))
-    bigrams = F.transform(F.sequence(F.lit(1), F.col("m") + 1), lambda i: F.substring(padded, i, 2))
-    exploded = sorted_keys.select("key", "m", "letters", F.posexplode(bigrams).alias("pos", "bg"))
-    by_repeat = Window.partitionBy("key", "bg").orderBy("pos")
-    return exploded.withColumn("occ", F.row_number().over(by_repeat)).drop("pos")
-
-
-def _prefix_length(m: str, p: int, q: int):
-    d = 200 * q - p
-    n_min = f"(({p} * {m} + {d - 1}) div {d})"
-    n_total = f"({m} + {n_min})"
-    e = 3 * p - 200 * q
-    bound = f"((({n_total} * {e}) + {200 * q - 1}) div {200 * q} + 1)"
-    return F.expr(f"least({m} + 1, greatest(1, {m} + 2 - {bound}))")
-
-
-def _ranked_tokens(cand: DataFrame, dic: DataFrame) -> DataFrame:
-    """Bigram tokens of both sides with each string's tokens ranked by global rarity.
-
-    Any fixed total order keeps prefix filtering exact; ordering by rarity
-    makes prefixes selective. The ranks do not depend on the threshold, so
-    every stage of the cascade reuses them.
+    The smaller of two counts is the number of levels that both reach, so for
+    low levels the sum over all letters is a product of 0-1 matrices.
     """
-    tokens = _bigram_tokens(cand).withColumn("side", F.lit(0)).unionByName(
-        _bigram_tokens(dic).withColumn("side", F.lit(1))
-    )
-    freq = tokens.groupBy("bg", "occ").agg(F.count(F.lit(1)).alias("freq"))
-    return tokens.join(freq, ["bg", "occ"]).withColumn(
-        "r",
-        F.row_number().over(Window.partitionBy("side", "key").orderBy("freq", "bg", "occ")),
-    )
-
-
-def _stage_matches(ranked: DataFrame, remaining: DataFrame, sorted_a: DataFrame, sorted_b: DataFrame,
-                   threshold) -> DataFrame:
-    """Best key scoring at least ``threshold`` for each remaining candidate key."""
-    p, q = _threshold_parts(threshold)
-    prefix = ranked.filter(F.col("r") <= _prefix_length("m", p, q))
-    left = prefix.filter(F.col("side") == 0).join(remaining.select(F.col("title_key").alias("key")), "key", "left_semi")
-    left = left.select(F.col("key").alias("title_key"), F.col("m").alias("m_a"), F.col("r").alias("r_a"), F.col("letters").alias("l_a"), "bg", "occ")
-    right = prefix.filter(F.col("side") == 1).select(
-        F.col("key").alias("matched_key"), F.col("m").alias("m_b"), F.col("r").alias("r_b"), F.col("letters").alias("l_b"), "bg", "occ"
-    )
-    d = 200 * q - p
-    shortest = F.least("m_a", "m_b")
-    longest = F.greatest("m_a", "m_b")
-    common = reduce(add, [F.least(F.get("l_a", F.lit(i)), F.get("l_b", F.lit(i))) for i in range(len(ascii_lowercase) + 1)])
-    shared = (
-        left.join(right, ["bg", "occ"])
-        .filter((F.lit(d) * shortest >= F.lit(p) * longest) & (F.lit(200 * q) * common >= F.lit(p) * (F.col("m_a") + F.col("m_b"))))
-        .groupBy("title_key", "matched_key", "m_a", "m_b")
-        .agg(F.count(F.lit(1)).alias("shared"), F.max("r_a").alias("last_a"), F.max("r_b").alias("last_b"))
-    )
-    # Positional bound: common tokens up to the last shared prefix token are
-    # all in both prefixes (counted in ``shared``); after it, at most the
-    # tokens left on the shorter side. A pair needs 3 * ceil(tN/200) + 1 - N.
-    upper = F.col("shared") + F.least(F.col("m_a") + 1 - F.col("last_a"), F.col("m_b") + 1 - F.col("last_b"))
-    needed = F.expr(f"3 * ((({p} * (m_a + m_b)) + {200 * q - 1}) div {200 * q}) + 1 - (m_a + m_b)")
-    pairs = shared.filter(upper >= needed).select("title_key", "matched_key", "m_a", "m_b")
-    n_total = F.col("m_a") + F.col("m_b")
-    # Largest edit distance a qualifying pair can have; the banded form of
-    # levenshtein stops early and returns -1 beyond it.
-    max_edits = F.expr(f"CAST(((m_a + m_b) * {200 * q - 2 * p}) div {200 * q} AS INT)")
-    scored = (
-        pairs.join(sorted_a, "title_key")
-        .join(sorted_b, "matched_key")
-        .withColumn("max_edits", max_edits)
-        .filter(F.expr("levenshtein(a, b, max_edits)") >= 0)
-        .withColumn("lcs", lcs_length_udf("a", "b"))
-        .filter(F.lit(200 * q) * F.col("lcs") >= F.lit(p) * n_total)
-        .withColumn("match_score", F.lit(200.0) * F.col("lcs") / n_total)
-    )
-    return scored.groupBy("title_key").agg(
-        F.min_by("matched_key", F.struct(-F.col("match_score"), F.col("matched_key"))).alias("matched_key"),
-        F.max("match_score").alias("match_score"),
-    )
-
-
-def best_fuzzy_keys(candidates: DataFrame, dictionary_keys: DataFrame, threshold=FUZZY_THRESHOLD,
-                    cascade: tuple = FUZZY_CASCADE) -> DataFrame:
+    most = np.minimum(a.max(axis=0), b.max(axis=0))
+    letter, level = np.nonzero(np.arange(LEVELS) < most[:, None])
+    common = (a[:, letter] > level).astype(np.float32) @ (b[:, letter] > level).astype(np.float32).T
+    for i in np.flatnonzero(most > LEVELS):
+        common += np.minimum.outer(np.maximum(a[:, i] - LEVELS, 0), np.maximum(b[:, i] - LEVELS, 0))
+    return common
+
+
+def _best_of_blocks(threshold: Fraction):
+    """Group function: each candidate's best key in a block of the dictionary."""
+
+    def best(candidates: pa.Table, dictionary: pa.Table) -> pa.Table:
+        found = []
+        if len(candidates) and len(dictionary):
+            names, keys = candidates["title_key"].to_pylist(), dictionary["title_key"].to_pylist()
+            left, right = candidates["sorted"].to_pylist(), dictionary["sorted"].to_pylist()
+            total = np.add.outer([len(t) for t in left], [len(t) for t in right])
+            common = _common_letters(_letter_counts(left), _letter_counts(right))
+            passes = 200 * threshold.denominator * common.astype(np.int64) >= threshold.numerator * total
+            for i in np.flatnonzero(passes.any(axis=1)):
+                likely = np.flatnonzero(passes[i])
+                score, key = Fraction(0), None
+                for j in likely[np.argsort(-common[i, likely] / total[i, likely], kind="stable")]:
+                    if Fraction(200 * int(common[i, j]), int(total[i, j])) < score:
+                        break
+                    own = Fraction(200 * lcs_length(left[i], right[j]), int(total[i, j]))
+                    if own >= threshold and (own > score or own == score and keys[j] < key):
+                        score, key = own, keys[j]
+                if key is not None:
+                    found.append((names[i], key, float(score)))
+        columns = zip(*found, strict=True) if found else ([], [], [])
+        return pa.table([pa.array(c, t) for c, t in zip(columns, (pa.string(), pa.string(), pa.float64()), strict=True)], names=["title_key", "matched_key", "match_score"])
+
+    return best
+
+
+def _band(length: Column) -> Column:
+    return F.floor(F.log(BAND_RATIO, F.greatest(length, F.lit(1)))).cast("int")
+
+
+def best_fuzzy_keys(candidates: DataFrame, dictionary_keys: DataFrame, threshold=FUZZY_THRESHOLD) -> DataFrame:
     """Best dictionary key for each candidate key, kept when it reaches ``threshold``.
 
     Inputs hold distinct keys in a column ``title_key``. The best score wins,
     ties going to the smallest key by code point. Returns ``title_key``,
     ``matched_key`` and ``match_score`` (0-100).
-
-    The join runs as a cascade of thresholds, highest first, ending at
-    ``threshold``. A candidate matched at stage threshold ``s`` has its
-    overall best there: any key scoring at least as well also clears ``s``.
-    Only candidates without a match move on, and high thresholds prune much
-    harder, so most candidates never meet the loose final stage.
     """
-    _threshold_parts(threshold)
-    stages = [t for t in sorted(set(cascade), reverse=True) if t > threshold] + [threshold]
-    # The key sets are small next to their lineage (listener lists, the
-    # catalog); checkpoint them so each stage starts from the keys alone.
-    staged = len(stages) > 1
-    cand_keys = checkpointed(candidates.select("title_key")) if staged else candidates.select("title_key")
-    dict_keys = checkpointed(dictionary_keys.select("title_key")) if staged else dictionary_keys.select("title_key")
-    cand = cand_keys.select(F.col("title_key").alias("key"))
-    dic = dict_keys.select(F.col("title_key").alias("key"))
-    ranked = checkpointed(_ranked_tokens(cand, dic)) if staged else _ranked_tokens(cand, dic)
-    sorted_a = cand.select(F.col("key").alias("title_key"), token_sort(F.col("key")).alias("a"))
-    sorted_b = dic.select(F.col("key").alias("matched_key"), token_sort(F.col("key")).alias("b"))
-    remaining = cand_keys
-    found = []
-    for stage in stages:
-        hits = _stage_matches(ranked, remaining, sorted_a, sorted_b, stage)
-        if stage != stages[-1]:
-            hits = checkpointed(hits)
-            remaining = remaining.join(hits.select("title_key"), "title_key", "left_anti")
-        found.append(hits)
-    result = found[0]
-    for hits in found[1:]:
-        result = result.unionByName(hits)
-    return result
+    limit = Fraction(str(threshold))
+    if not 0 < limit <= 100:
+        raise ValueError("the fuzzy threshold must be above 0 and at most 100")
+    left, right = (keys.select("title_key", token_sort(F.col("title_key")).alias("sorted")) for keys in (candidates, dictionary_keys))
+    # The other title's length is at most this many times longer or shorter.
+    longest = F.lit(float((200 - limit) / limit))
+    length = F.length("sorted")
+    bands = F.sequence(_band(F.floor(length / longest)), _band(F.ceil(length * longest)))
+    left = checkpointed(deal_blocks(left.withColumn("band", F.explode(bands)), "band", "title_key", BLOCK, "share", "shares"))
+    right = checkpointed(deal_blocks(right.withColumn("band", _band(length)), "band", "title_key", BLOCK, "block", "blocks"))
+    group = ["band", "block", "share"]
+    asked = repeat_for(left, right, "band", "block", "blocks").groupBy(*group)
+    offered = repeat_for(right, left, "band", "share", "shares").groupBy(*group)
+    found = asked.cogroup(offered).applyInArrow(_best_of_blocks(limit), "title_key string, matched_key string, match_score double")
+    best = F.min_by(F.struct("matched_key", "match_score"), F.struct(-F.col("match_score"), F.col("matched_key"))).alias("best")
+    return found.groupBy("title_key").agg(best).select("title_key", "best.*")
 
 
 def resolve_title_keys(keys: DataFrame, dictionary: DataFrame, threshold=FUZZY_THRESHOLD) -> DataFrame:

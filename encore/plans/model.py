@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from encore import storage
 from encore.operators import clustering, evaluation, features, taste
+from encore.operators.cluster_counts import compare_cluster_counts
 from encore.plans.common import FEATURE_NAMES, assigned_catalog, prepared_catalog, stored_model
 from encore.spec import DEFAULT_SPEC
 
@@ -158,3 +159,9 @@ def run_cluster_label_review(spark: SparkSession, data_dir: str) -> DataFrame:
     """Genres of each stored cluster's tracks next to its label, to check labels that are fixed by index."""
     model = stored_model(spark, data_dir)
     return clustering.cluster_genres(assigned_catalog(prepared_catalog(spark, data_dir), model), model)
+
+
+def run_cluster_count_review(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fits of the catalog with 2 to 10 clusters, each with its quality, to check the choice of five."""
+    scaled = clustering.scaled_vectors(prepared_catalog(spark, data_dir).zscored)
+    return compare_cluster_counts(storage.checkpointed(scaled.select(vector_to_array("scaled_features").alias("v"))))

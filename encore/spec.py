@@ -82,11 +82,6 @@ SIZE_FACTOR_SPAN = 0.15
 # Fuzzy title matching keeps a best match scoring at least this (0-100).
 FUZZY_THRESHOLD = 80
 
-# Stricter thresholds to try first (they prune harder and give the same best
-# match). Off by default: each stage is checkpointed, which only pays off when
-# the key sets are already materialised.
-FUZZY_CASCADE = ()
-
 # Ranked lists hold at most this many items.
 LIST_LIMIT = 20
 

@@ -52,8 +52,9 @@ def test_fuzzy_examples(spark):
     assert _best(spark, ["abcde"], ["abcdy", "abcdx"]) == {"abcde": ("abcdx", 80.0)}
 
 
-@pytest.mark.parametrize("seed,cascade", [(1, (95,)), (2, ()), (3, (95, 90, 85))])
-def test_pruned_fuzzy_join_equals_brute_force(spark, seed, cascade):
+@pytest.mark.parametrize("seed,block", [(1, 2048), (2, 2048), (3, 20)])
+def test_pruned_fuzzy_join_equals_brute_force(spark, seed, block, monkeypatch):
+    monkeypatch.setattr(matching, "BLOCK", block)
     rng = random.Random(seed)
 
     def word():
@@ -62,10 +63,12 @@ def test_pruned_fuzzy_join_equals_brute_force(spark, seed, cascade):
     def title():
         return " ".join(word() for _ in range(rng.randint(1, 3)))
 
-    keys = sorted({title() for _ in range(250)})
-    cands = sorted({title() for _ in range(150)} - set(keys))
+    # Long titles repeat letters more often than the quick comparison has levels for.
+    long = [" ".join(title() for _ in range(12)) for _ in range(5)]
+    keys = sorted({title() for _ in range(250)} | {*long, "a" * 400, "日"})
+    cands = sorted(({title() for _ in range(150)} | {t[:-20] for t in long} | {"a" * 390, "b" * 400}) - set(keys))
     got = {r["title_key"]: (r["matched_key"], r["match_score"])
-           for r in matching.best_fuzzy_keys(_keys(spark, cands), _keys(spark, keys), cascade=cascade).collect()}
+           for r in matching.best_fuzzy_keys(_keys(spark, cands), _keys(spark, keys)).collect()}
     for cand in cands:
         want = brute_force_best(cand, keys)
         if want is None:
