@@ -1,14 +1,15 @@
 """Catalog feature cleaning: parse, repair, summarise and standardise.
 
-Preparing the catalog takes two aggregate passes: one for the raw means used
-to repair bad cells, one for the mean and sample deviation of the repaired
-columns. Each pass returns a single row (a few numbers per feature), which
-is brought to the driver and applied as literals, so the row-level work is
-one codegen'd projection.
+Preparing the catalog takes one aggregate pass, from which both the raw means
+that repair bad cells and the mean and sample deviation of the repaired columns
+follow. It returns a single row (a few numbers per feature), which is brought to
+the driver and applied as literals, so the row-level work is one codegen'd
+projection.
 """
 
 from __future__ import annotations
 
+import math
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -99,6 +100,35 @@ def collect_feature_stats(imputed: DataFrame, spec: FeatureSpec = DEFAULT_SPEC)
     )
 
 
+def repaired_stats(parsed: DataFrame, spec: FeatureSpec = DEFAULT_SPEC) -> tuple[dict[str, float], FeatureStats]:
+    """The raw means that repair cells, and the statistics that the repaired columns will have, in one pass.
+
+    A repaired column holds its valid values and as many times the raw mean as
+    there are other cells, so its mean and deviation follow from those of the
+    valid values.
+    """
+    aggs = [F.count(F.lit(1)).alias("n_rows")]
+    for f in spec.names:
+        valid = F.when(~_needs_repair(F.col(f), spec.low(f), spec.high(f)), F.col(f))
+        raw = F.avg(F.when(~F.isnan(f), F.col(f)))
+        parts = {"raw": raw, "n": F.count(valid), "mean": F.avg(valid), "var": F.var_pop(valid), "low": F.min(valid), "high": F.max(valid)}
+        aggs.append(F.struct(*[value.alias(name) for name, value in parts.items()]).alias(f))
+    row = parsed.agg(*aggs).first()
+    n, means, mean, sd = row["n_rows"], {}, {}, {}
+    for f in spec.names:
+        valid = row[f]
+        means[f] = spec.low(f) if valid["raw"] is None else valid["raw"]
+        repaired = n - valid["n"]
+        values = {valid["low"], valid["high"], means[f] if repaired else valid["low"]} - {None}
+        if len(values) <= 1:
+            mean[f], sd[f] = values.pop() if values else means[f], 0.0 if n > 1 else None
+            continue
+        mean[f] = (valid["n"] * valid["mean"] + repaired * means[f]) / n
+        squares = valid["n"] * (valid["var"] + (valid["mean"] - mean[f]) ** 2) + repaired * (means[f] - mean[f]) ** 2
+        sd[f] = math.sqrt(squares / (n - 1))
+    return means, FeatureStats(n, mean, sd)
+
+
 def feature_stats_table(imputed: DataFrame, spec: FeatureSpec = DEFAULT_SPEC) -> DataFrame:
     """One row per feature: position, row count, mean, sample sd and the z-score divisor."""
     wide = imputed.agg(*_stats_aggregates(spec))
@@ -172,9 +202,8 @@ def prepare_catalog(catalog_raw: DataFrame, spec: FeatureSpec = DEFAULT_SPEC) ->
     divided by its own spread (w), so weighting never changes a result.
     """
     parsed = cast_features(catalog_raw, spec)
-    means = raw_means(parsed, spec)
+    means, stats = repaired_stats(parsed, spec)
     imputed = impute_features(parsed, means, spec)
-    stats = collect_feature_stats(imputed, spec)
     return PreparedCatalog(zscore_features(imputed, stats, spec), imputed, means, stats)
 
 

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+import os
 
 import pytest
 from pyspark.sql import functions as F
@@ -101,3 +102,21 @@ def test_constant_columns_standardise_to_zero(spark):
 def test_number_with_a_line_break_is_unreadable(spark):
     row = spark.createDataFrame([("0.5\n", "0.5\t")], "a string, b string").select(features.parse_feature(F.col("a")), features.parse_feature(F.col("b"))).first()
     assert row[0] is None and row[1] == 0.5
+
+
+def test_one_pass_gives_the_statistics_of_the_repaired_columns(spark, sf0001):
+    columns = {
+        "acousticness": ["0.5", "0.5", "9"], "danceability": ["0.5", "0.5", "0.5"], "duration_ms": [None, "x", "NaN"],
+        "energy": ["0.1", "0.9", None], "instrumentalness": ["7", "8", "9"],
+    }
+    rows = [("t", *[columns.get(f, ["0.3", "0.4", "50"])[i] for f in FEATURES]) for i in range(3)]
+    made_up = spark.createDataFrame(rows, "track_name string, " + ", ".join(f"{f} string" for f in FEATURES))
+    stored = spark.read.parquet(os.path.join(sf0001, "track_catalog.parquet"))
+    for catalog in (made_up, made_up.limit(1), stored):
+        parsed = features.cast_features(catalog)
+        means, stats = features.repaired_stats(parsed)
+        assert means == pytest.approx(features.raw_means(parsed))
+        expected = features.collect_feature_stats(features.impute_features(parsed, means))
+        assert stats.n_rows == expected.n_rows and stats.mean == pytest.approx(expected.mean, rel=1e-12)
+        assert stats.sd == pytest.approx(expected.sd, rel=1e-9)
+    assert features.repaired_stats(parsed.limit(0))[1].n_rows == 0
