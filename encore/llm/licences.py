@@ -4,15 +4,17 @@ A passage is a line or several lines in a row without a blank one between, so
 that notices wrapped at any width are read whole. Its word pairs and single words, hashed to slots, feed a multinomial
 logistic regression over licence families and "none". It learns from the
 statements in :data:`STATEMENTS`, from damaged copies of them, and from
-ordinary lines of a bounded sample of the corpus. A probability is
+ordinary lines of a bounded sample of the corpus and notices of other licences. A probability is
 calibrated by one temperature on copies kept aside. A predicted family counts
-only if the passage also shares enough words with one of its statements. Of
+only if the passage also shares enough words with one of its statements, the
+family's name among them where the statement has it. Of
 passages that overlap, the one that holds most of a statement is reported.
 """
 
 from __future__ import annotations
 
 import pickle
+import re
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import lru_cache
@@ -79,6 +81,23 @@ STATEMENTS = {
         "Mozilla Public License Version 2.0",
     ),
 }
+#: How a family's name shows in a text. A passage like a statement that has the name must have it too.
+NAMES = {
+    "apache": r"\bapache\b",
+    "bsd": r"\bbsd\b",
+    "creative-commons": r"\bcreative\s*commons\b|\bcc[ -]by\b",
+    "gpl": r"\bgnu\b|\b[al]?gpl\b",
+    "mit": r"\bmit\b",
+    "mozilla": r"\bmozilla\b|\bmpl\b",
+}
+#: Licences of no known family. They teach "none", with made-up names in place of theirs too.
+OTHER_LICENCES = (
+    "ISC", "zlib", "Eclipse Public", "Boost Software", "Artistic", "Python Software Foundation", "Common Public", "European Union Public", "Microsoft Public", "Academic Free", "Commercial", "Open Font",
+)
+NOTICES = (
+    "Licensed under the {} License.", "Released under the {} License.", "Distributed under the terms of the {} License 2.0.", "Licensed under the {} License, version 2.0.",
+    "This work is licensed under the {} License, version 3.", "This file is subject to the {} License, version 2.0.", "Use of this source code is governed by a {} license.", "SPDX-License-Identifier: {}",
+)
 FAMILIES = ("none", *STATEMENTS)
 SLOTS = 1 << 14
 #: Lines of the corpus that stand for "none" in training, at most.
@@ -125,10 +144,14 @@ def train(others: list[str], seed: int = 7, copies: int = 30, steps: int = 150,
     for label, family in enumerate(FAMILIES[1:], 1):
         for statement in STATEMENTS[family]:
             for _ in range(copies):
-                words = [w for w in statement.split() if rng.random() > 0.1]
+                words = [w for w in statement.split() if rng.random() > 0.1 or re.search(NAMES[family], w, re.IGNORECASE)]
                 around = [list(rng.choice(spare, rng.integers(0, 5))) for _ in range(2)]
                 texts.append(" ".join([*around[0], *words, *around[1]]))
                 labels.append(label)
+    for notice in NOTICES:
+        made_up = [" ".join(rng.choice(spare, rng.integers(1, 3))).title() for _ in OTHER_LICENCES]
+        texts += [notice.format(name) for name in (*OTHER_LICENCES, *made_up)]
+    labels += [0] * (len(texts) - len(labels))
     gold = np.eye(len(FAMILIES))[labels]
     chunk = next(chunks(pa.array(texts), 1 << 30, len(texts)))
     hashes, first = word_hashes(chunk)
@@ -168,6 +191,7 @@ def _loaded(pickled: bytes) -> LicenceModel:
 class _Statement:
     words: np.ndarray
     length: int
+    named: bool
 
 
 @lru_cache(maxsize=1)
@@ -179,7 +203,7 @@ def _statements() -> tuple[dict[str, list[_Statement]], np.ndarray]:
         for text in texts:
             hashes, _ = word_hashes(next(chunks(pa.array([text]))))
             by_word = dict(zip(text.split(), hashes.tolist(), strict=True))
-            found[family].append(_Statement(np.unique(hashes), len(hashes)))
+            found[family].append(_Statement(np.unique(hashes), len(hashes), bool(re.search(NAMES[family], text, re.IGNORECASE))))
             # Whoever lacks all of these lacks too many; long words are the rarest.
             spare = len(set(by_word.values())) - int(np.ceil(MIN_LIKENESS * len(set(by_word.values())) - 1e-9))
             longest = dict.fromkeys(by_word[w] for w in sorted(by_word, key=len, reverse=True))
@@ -235,7 +259,9 @@ def _scanner(pickled: bytes):
                     for k in np.flatnonzero((best > 0) & (sure.max(1) >= MIN_PROBABILITY)):
                         i, j, family = int(starts[k]), int(starts[k]) + size, FAMILIES[best[k]]
                         own, between = hashes[first[i] : first[j]], first[max(i + 1, j - 1)] - first[i + 1]
-                        held = [(int(np.isin(s.words, own).sum()), len(s.words)) for s in statements[family] if between <= SLACK * s.length]
+                        text = chunk.data[lines.offsets[i] : lines.offsets[j]].tobytes().decode("utf-8", "replace")
+                        named = bool(re.search(NAMES[family], text, re.IGNORECASE))
+                        held = [(int(np.isin(s.words, own).sum()), len(s.words)) for s in statements[family] if between <= SLACK * s.length and named >= s.named]
                         held = [(h, h / m) for h, m in held if h / m >= MIN_LIKENESS]
                         if held:
                             most, likeness = max(held)

@@ -2,25 +2,25 @@
 
 E-mail addresses, IP addresses, card numbers and phone numbers in their usual
 form follow patterns with a check (IP parts, Luhn digits, digit counts). Forms
-that no pattern fixes, such as a local phone number after "call", are found by
-a linear-chain conditional random field over the shapes of words and the cue
-words before them. It is trained on :data:`EXAMPLES` when first needed.
+that no pattern fixes, such as a local phone number after "call" or an address
+with "(at)", are found by a linear-chain conditional random field. It sees the
+shape of each word, the words on both sides and the last cue word before it, and
+is trained on :data:`EXAMPLES`.
 
-A word without a digit or an at sign is never personal data on its own, so
-the field is decoded only on runs of words that have one; all runs of a batch
-of texts are decoded together.
+All these forms hold a digit, an at sign or a spelled-out one, so only sentences
+with one of them are decoded, each as a whole and all of a batch together.
 """
 
 from __future__ import annotations
 
-import hashlib
 import re
+from bisect import bisect_left
 from collections.abc import Iterator
 from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
@@ -33,42 +33,104 @@ _EMAIL_PART = re.compile(r"[A-Za-z0-9._%+@-]+")
 _IP = re.compile(r"(?<![0-9])[0-9]++(?:\.[0-9]++){3}")
 _CARD = re.compile(r"[0-9](?:[ -]?[0-9])++")
 _PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
-_DATA_WORD_REST = re.compile(r"[0-9@]\S*")
-
-#: Made-up training rows. Words are separated by spaces; a word's label follows a
+#: What a sentence with personal data holds at least one of.
+_POSSIBLE = re.compile(r"[0-9@]|[(\[{]at[)\]}]|\sat\s+\S+\s+dot\s", re.IGNORECASE)
+#: What the field finds as an address must hold an at sign, or one in brackets, or both "at" and a dot in words.
+_ADDRESS = re.compile(r"@|[(\[{]at[)\]}]|\S\s+at\s+\S+\s+dot\s+\S", re.IGNORECASE)
+_SENTENCE_END = re.compile(r"(?<=[.!?])\s+(?=[^\s0-9a-z])|\n")
+_WORD = re.compile(r"\S+")
+
+#: Made-up training sentences. Words are separated by spaces; a word's label follows a
 #: bar, none meaning "other".
 EXAMPLES = """
 call 555-0134|phone now
+call me at 555-0109|phone after six
 please phone (030)|phone 555-0177|phone after noon
+you can reach us on 0151|phone 5550|phone 123|phone any day
 tel. 030/5550148|phone or write
 tel: 020|phone 5550|phone 0162|phone today
+her number is 555-0183|phone
+my new number is 0171-5550164|phone and the old one is dead
 mobile 0151-5550123|phone please
 fax (212)|phone 555-0190|phone
 telefon 089|phone 5550114|phone
 ring 555.0156|phone or 555.0171|phone
 phone: 555-0102|phone
-mail anna(at)example.org|other soon
+phone number 5550118|phone works
+text 555-0142|phone for help
+dial 0800|phone 555|phone 0199|phone free of charge
+call 1987 a good year
+call 2003 the year of the flood
+phone 2019 was the year of the fold
+phones sold 2015 in all of 12 shops
+the phone of 1998 had 3 buttons
+they call 1914 the end of an age
+call 3 friends and 12 neighbours
+we got 250 calls in 2021
+ring 12 bells at 10:30
+fax machines of 1992 and 1993
+mobile games earned 400 million in 2012
+number 42 is the answer
+the number of 1200 people
+text 14 of the series
+mail anna(at)example.org|email soon
+write to otto[at]example.net|email today
+ask rosa(at)mailhost|email or nobody
+contact jan(at)example(dot)com|email first
+jan(at)example.com|email
+see rosa(at)example.net|email there
+eva[at]example.org|email wrote it
+anna|email at|email example|email dot|email org|email is her address
+reach me via max|email at|email mailhost|email dot|email net|email please
+mail otto|email (at)|email example.org|email now
+write rosa|email [at]|email example|email [dot]|email com|email today
 email otto@localhost|email today
 e-mail: rosa@intranet|email
 write to team@mailhost|email or call 555-0119|phone
 contact max@server1|email
+send it to info@office|email by noon
+we met at noon and left at dawn
+she looked at the dot on the wall
+he was at example number 4
+stay at home said the man at 9
+it came to at least 20
+write to them at 12 or at 14
+he had to at 10:30
+@home with friends
+follow @example now
+thanks to @reader for 20 comments
 card 4000-12XX-XXXX-1234|card expired
 card: 5100-****-****-0042|card
 visa 4111-XXXX-XXXX-0007|card
 card ending XXXX-0029|card
+my card 4000|card 12XX|card XXXX|card 1234|card was stolen
+credit card number 5500-****-****-0019|card declined
+card 12 of 52 is red
+a visa for 90 days in 2018
+the credit of 2008 ran out
 host 10.0.0.0/8|ip is private
 ip 192.168.7.x|ip was blocked
+ip address is 192.168.7.x|ip today
+the address is 10.1.2.x|ip or so
+blocked the ip 172.16.x.x|ip again
 address 2001:db8::17|ip answered
 server fe80::1|ip is down
+from host 2001:db8:0:5::2|ip at 10:30
+server 3 of 12 failed in 2020
+address 12 on page 7
+host of 200 guests
 in 1998 we moved
 born in 1987 and raised
+it was 1975 when they met
 page 12 of 300
 version 3.11.2 is out
+version 2.0.x of the server is old
 chapter 7 begins on page 112
 on 2021-05-04 at 10:30
 from 9:00 to 17:30
 it costs 19.99 or $25
 about 1,250,000 people
+a town of 48000 people
 the ratio was 3:1
 won 21-14 in 2019
 between 1914-1918 and 1939-1945
@@ -76,10 +138,9 @@ section 4.2.1 says
 room 101 on floor 3
 50% of 200
 order 100-200 units
+order number 20394 has shipped
 ISBN 978-3-16 is listed
 3rd and 4th place
-@home with friends
-follow @example now
 item A4 and B12
 token = "9f8e7d6c5b4a39281706f5e4d3c2b1a0"
 secret = "1a2b3c4d5e6f708192a3b4c5d6e7f809"
@@ -88,67 +149,110 @@ General Public License, version 3.
 CC BY-NC 4.0.
 """
 _CUES = {
-    "phone": ("call", "phone", "tel", "telephone", "telefon", "mobile", "fax", "ring"),
-    "email": ("mail", "email", "e-mail", "write", "contact", "to"),
+    "phone": ("call", "phone", "tel", "telephone", "telefon", "mobile", "fax", "ring", "dial", "number", "reach", "text"),
+    "email": ("mail", "email", "e-mail", "write", "contact", "to", "ask"),
     "card": ("card", "visa", "mastercard", "ending"),
     "ip": ("ip", "host", "server", "address"),
 }
 _CUE_OF = {word: kind for kind, found in _CUES.items() for word in found}
-_FEATURES = 4096
+#: Words that a cue reaches ahead.
+_CUE_REACH = 6
 _SHAPE = str.maketrans({**{chr(c): "X" for c in range(65, 91)}, **{chr(c): "x" for c in range(97, 123)}, **{str(d): "9" for d in range(10)}})
 _REPEATS = re.compile(r"([Xx])\1+")
 _LONG_DIGITS = re.compile(r"9{5,}")
+_EDGE = '.,;:!?"'
 
-
-def _slot(name: str) -> int:
-    return int.from_bytes(hashlib.blake2b(name.encode(), digest_size=4).digest()) % _FEATURES
+Words = list[tuple[int, int, str]]
 
 
-@lru_cache(maxsize=20_000)
-def _word_features(word: str, cue: str) -> tuple[int, ...]:
-    """Slots of the word's shape, of its punctuation and digits, and of both with the cue word before."""
-    word = word[:64].strip('.,;:!?"')
+def _own_features(word: str, cue: str) -> list[str]:
+    """The word's shape, punctuation and digits, alone and with the cue before it."""
+    word = word.strip(_EDGE)
     shape = _LONG_DIGITS.sub("9+", _REPEATS.sub(r"\1", word.translate(_SHAPE)))
     marks = "".join(sorted({c for c in word if not c.isalnum()}))
     digits = min(sum(c.isdigit() for c in word), 12)
-    kind = _CUE_OF.get(cue.lower().strip('.,;:!?"'), "none")
-    return tuple(map(_slot, ("all", f"shape {shape}", f"marks {marks}", f"digits {digits}", f"cue {kind}", f"cue {kind} marks {marks}", f"cue {kind} digits {digits}")))
-
-
-def _runs(text: str) -> list[list[tuple[int, int, str, str]]]:
-    """Runs of neighbouring words that hold a digit or an at sign: (start, end, word, cue word before the run)."""
-    found: list[list[tuple[int, int, str, str]]] = []
-    for m in _DATA_WORD_REST.finditer(text):
-        start, end = m.span()
-        while start and not text[start - 1].isspace():
-            start -= 1
-        if found and text[found[-1][-1][1] : start].isspace():
-            found[-1].append((start, end, text[start:end], found[-1][-1][3]))
-        else:
-            before = text[max(0, start - 24) : start].split()
-            found.append([(start, end, text[start:end], before[-1] if before else "")])
+    year = len(word) == digits == 4 and word[:2] in ("17", "18", "19", "20")
+    looks = (f"shape {shape}", f"marks {marks}", f"digits {digits} {marks}", f"year {year}")
+    spelled = re.findall(r"[(\[{](?:at|dot)[)\]}]|^(?:at|dot)$", word.lower())
+    return ["all", f"cue {cue}", *looks, *[f"cue {cue} {look}" for look in looks[1:]], *[f"spelled {s}" for s in spelled]]
+
+
+def _side_features(word: str, side: str) -> list[str]:
+    """What a neighbour says: the word itself, and its kind of shape."""
+    word = word.strip(_EDGE).lower()
+    kind = "digits" if any(c.isdigit() for c in word) else "letters" if word.isalpha() else "marks"
+    return [f"{side} {word}", f"{side} is {kind}"]
+
+
+def _cues(words: Words) -> list[str]:
+    """For each word, the kind of the last cue among the words shortly before it."""
+    found, last, at = [], "none", -_CUE_REACH - 1
+    for i, (_, _, word) in enumerate(words):
+        found.append(last if i - at <= _CUE_REACH else "none")
+        kind = _CUE_OF.get(word.lower().strip(_EDGE))
+        if kind:
+            last, at = kind, i
     return found
 
 
-def _emissions(runs: list[list[tuple[int, int, str, str]]], weights: np.ndarray) -> list[np.ndarray]:
-    return [weights[np.array([_word_features(w, cue) for _, _, w, cue in run])].sum(1) for run in runs]
+class Field:
+    """A trained field: a row of label weights for every feature, and weights for label pairs."""
+
+    def __init__(self, weights: dict[str, np.ndarray], moves: np.ndarray) -> None:
+        self.weights, self.moves = weights, moves
+        self._known: dict[tuple[str, str], np.ndarray] = {}
+
+    def _sum(self, make, word: str, other: str) -> np.ndarray:
+        found = self._known.get((word, other))
+        if found is None:
+            if len(self._known) > 100_000:
+                self._known.clear()
+            rows = [self.weights[name] for name in make(word, other) if name in self.weights]
+            found = self._known[word, other] = np.sum(rows, axis=0) if rows else np.zeros(len(LABELS))
+        return found
+
+    def scores(self, words: Words) -> np.ndarray:
+        """Label scores of every word of a sentence."""
+        total = np.array([self._sum(_own_features, word, cue) for (_, _, word), cue in zip(words, _cues(words), strict=True)])
+        total[1:] += np.array([self._sum(_side_features, word, "before") for _, _, word in words[:-1]]).reshape(-1, len(LABELS))
+        total[:-1] += np.array([self._sum(_side_features, word, "after") for _, _, word in words[1:]]).reshape(-1, len(LABELS))
+        return total
+
+
+def _sentences(text: str) -> Iterator[Words]:
+    """The words, with start and end, of every sentence that may hold personal data."""
+    start = 0
+    while possible := _POSSIBLE.search(text, start):
+        # The sentence around the place: from the last end before it to the next one after it.
+        for end in _SENTENCE_END.finditer(text, start, possible.start() + 1):
+            start = end.end()
+        after = _SENTENCE_END.search(text, possible.end() - 1)
+        stop = after.start() if after else len(text)
+        words = [(*m.span(), m[0]) for m in _WORD.finditer(text, start, stop)]
+        if words:
+            yield words
+        if not after:
+            return
+        start = max(after.end(), possible.end())
 
 
 @lru_cache(maxsize=1)
-def train(epochs: int = 60, rate: float = 0.3, decay: float = 1e-3) -> tuple[np.ndarray, np.ndarray]:
-    """Weights (feature by label) and transitions (label by label) that make the examples likeliest."""
+def train(epochs: int = 40, rate: float = 0.2, decay: float = 2e-3) -> Field:
+    """The weights that make the labels of the examples likeliest."""
+    names: dict[str, int] = {}
     rows = []
     for line in EXAMPLES.strip().splitlines():
-        text, label_at = "", {}
-        for item in line.split():
-            word, _, label = item.partition("|")
-            label_at[len(text)] = LABELS.index(label or "other")
-            text += word + " "
-        rows += [(np.array([_word_features(w, cue) for _, _, w, cue in run]), np.array([label_at[s] for s, *_ in run])) for run in _runs(text)]
-    weights, moves = np.zeros((_FEATURES, len(LABELS))), np.zeros((len(LABELS), len(LABELS)))
+        items = [item.partition("|") for item in line.split()]
+        words = [(0, 0, word) for word, _, _ in items]
+        features = [_own_features(word, cue) for (_, _, word), cue in zip(words, _cues(words), strict=True)]
+        for i in range(len(words) - 1):
+            features[i + 1] += _side_features(words[i][2], "before")
+            features[i] += _side_features(words[i + 1][2], "after")
+        rows.append(([np.array([names.setdefault(f, len(names)) for f in own]) for own in features], np.array([LABELS.index(label or "other") for _, _, label in items])))
+    weights, moves = np.zeros((len(names), len(LABELS))), np.zeros((len(LABELS), len(LABELS)))
     for _ in range(epochs):
         for slots, gold in rows:
-            score = weights[slots].sum(1)
+            score = np.array([weights[own].sum(0) for own in slots])
             n = len(score)
             ahead, back = score.copy(), np.zeros_like(score)
             for t in range(1, n):
@@ -161,15 +265,15 @@ def train(epochs: int = 60, rate: float = 0.3, decay: float = 1e-3) -> tuple[np.
             for t in range(1, n):
                 moves -= rate * np.exp(ahead[t - 1][:, None] + moves + (score[t] + back[t])[None] - total)
                 moves[gold[t - 1], gold[t]] += rate
-            for k in range(slots.shape[1]):
-                np.add.at(weights, slots[:, k], rate * miss)
+            for own, change in zip(slots, miss, strict=True):
+                np.add.at(weights, own, rate * change)
         weights *= 1 - decay
         moves *= 1 - decay
-    return weights, moves
+    return Field({name: weights[i] for name, i in names.items()}, moves)
 
 
 def viterbi(scores: list[np.ndarray], moves: np.ndarray) -> list[np.ndarray]:
-    """The likeliest labels of every run, all runs stepped together, longest first."""
+    """The likeliest labels of every sentence, all sentences stepped together, longest first."""
     order = sorted(range(len(scores)), key=lambda i: -len(scores[i]))
     lengths = np.array([len(scores[i]) for i in order])
     if not order:
@@ -219,36 +323,34 @@ def pattern_spans(text: str) -> dict[str, list[tuple[int, int]]]:
     }
 
 
-def find_spans(texts: list[str]) -> list[tuple[dict[str, list[tuple[int, int]]], dict[str, list[tuple[int, int]]]]]:
-    """For every text, what the patterns find, and that together with what the field adds."""
-    weights, moves = train()
+def find_spans(texts: list[str], field: Field | None = None) -> list[tuple[dict[str, list[tuple[int, int]]], dict[str, list[tuple[int, int]]]]]:
+    """For every text, what the patterns find, and that together with what the field adds elsewhere."""
+    field = field or train()
     exact = [pattern_spans(t) for t in texts]
-    runs, owner = [], []
-    for i, text in enumerate(texts):
-        taken = sorted(s for spans in exact[i].values() for s in spans)
-        starts = np.array([s for s, _ in taken])
-        for run in _runs(text):
-            free: list[tuple[int, int, str, str]] = []
-            for word in run:
-                k = int(np.searchsorted(starts, word[1])) - 1 if taken else -1
-                if k >= 0 and taken[k][1] > word[0]:
-                    runs, owner, free = (runs + [free], owner + [i], []) if free else (runs, owner, free)
-                else:
-                    free.append(word)
-            if free:
-                runs.append(free)
-                owner.append(i)
     every = [{k: list(v) for k, v in spans.items()} for spans in exact]
-    for i, run, path in zip(owner, runs, viterbi(_emissions(runs, weights), moves), strict=True):
+    owner, sentences = [], []
+    for i, text in enumerate(texts):
+        for words in _sentences(text):
+            owner.append(i)
+            sentences.append(words)
+    taken = [sorted(s for spans in found.values() for s in spans) for found in exact]
+    for i, words, path in zip(owner, sentences, viterbi([field.scores(words) for words in sentences], field.moves), strict=True):
         previous = 0
-        for (start, end, word, _), label in zip(run, path, strict=True):
-            if label:
-                start, end = start + len(word) - len(word.lstrip('"')), end - len(word) + len(word.rstrip('.,;:!?"'))
-                spans = every[i][LABELS[label]]
-                if label == previous:
-                    start = spans.pop()[0]
+        for k in np.flatnonzero(path):
+            start, end, word = words[k]
+            before = bisect_left(taken[i], (end, 0)) - 1
+            if before >= 0 and taken[i][before][1] > start:
+                previous = 0
+                continue
+            start, end = start + len(word) - len(word.lstrip('"')), end - len(word) + len(word.rstrip(_EDGE))
+            spans = every[i][LABELS[path[k]]]
+            if previous == path[k] and path[k - 1] == path[k]:
+                start = spans.pop()[0]
+            if end > start:
                 spans.append((start, end))
-            previous = label
+            previous = path[k] if end > start else 0
+    for text, found, spans in zip(texts, exact, every, strict=True):
+        spans["email"] = found["email"] + [(a, b) for a, b in spans["email"][len(found["email"]) :] if _ADDRESS.search(text, a, b)]
     return list(zip(exact, [{k: sorted(v) for k, v in spans.items()} for spans in every], strict=True))
 
 
@@ -271,14 +373,17 @@ def _batches(texts: pa.Array, limit: int = 4 << 20) -> Iterator[list[str]]:
 _FOUND = "doc_id {}, n_email long, n_ip long, n_card long, n_phone long, exact_spans string, spans string"
 
 
-def _find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        found = [x for part in _batches(batch.column(1)) for x in find_spans(part)]
-        columns = [[len(exact[kind]) for exact, _ in found] for kind in KINDS]
-        yield pa.RecordBatch.from_arrays(
-            [batch.column(0), *[pa.array(c, pa.int64()) for c in columns], *[pa.array([_joined(x[k]) for x in found], pa.string()) for k in (0, 1)]],
-            names=["doc_id", *[f"n_{k}" for k in KINDS], "exact_spans", "spans"],
-        )
+def _finder(field: Field):
+    def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            found = [x for part in _batches(batch.column(1)) for x in find_spans(part, field)]
+            columns = [[len(exact[kind]) for exact, _ in found] for kind in KINDS]
+            yield pa.RecordBatch.from_arrays(
+                [batch.column(0), *[pa.array(c, pa.int64()) for c in columns], *[pa.array([_joined(x[k]) for x in found], pa.string()) for k in (0, 1)]],
+                names=["doc_id", *[f"n_{k}" for k in KINDS], "exact_spans", "spans"],
+            )
+
+    return find
 
 
 def personal_spans(docs: DataFrame) -> DataFrame:
@@ -290,19 +395,24 @@ def personal_spans(docs: DataFrame) -> DataFrame:
     gives one row, repeated ones too.
     """
     rows = docs.select("doc_id", "text")
-    return rows.mapInArrow(_find, _FOUND.format(rows.schema["doc_id"].dataType.simpleString()))
+    return rows.mapInArrow(_finder(train()), _FOUND.format(rows.schema["doc_id"].dataType.simpleString()))
 
 
-@F.arrow_udf(StringType())
-def masked(texts: pa.Array) -> pa.Array:
+def masked(text: str) -> Column:
     """The text with each piece of personal data replaced by its kind in angle brackets; null stays null."""
-    out: list[str] = []
-    for part in _batches(texts):
-        for text, (_, spans) in zip(part, find_spans(part), strict=True):
-            made, at = [], 0
-            for start, end, kind in sorted((a, b, kind) for kind, found in spans.items() for a, b in found):
-                if end > at:
-                    made += [text[at : max(at, start)], f"<{kind}>"]
-                    at = end
-            out.append("".join([*made, text[at:]]))
-    return pa.array([o if v else None for o, v in zip(out, texts.is_valid().to_pylist(), strict=True)], pa.string())
+    field = train()
+
+    @F.arrow_udf(StringType())
+    def mask(texts: pa.Array) -> pa.Array:
+        out: list[str] = []
+        for part in _batches(texts):
+            for one, (_, spans) in zip(part, find_spans(part, field), strict=True):
+                made, at = [], 0
+                for start, end, kind in sorted((a, b, kind) for kind, found in spans.items() for a, b in found):
+                    if end > at:
+                        made += [one[at : max(at, start)], f"<{kind}>"]
+                        at = end
+                out.append("".join([*made, one[at:]]))
+        return pa.array([o if v else None for o, v in zip(out, texts.is_valid().to_pylist(), strict=True)], pa.string())
+
+    return mask(text)

@@ -1,9 +1,11 @@
 """Language, quality, licences and personal data on small made-up rows, and held-out accuracy on the sample tables."""
 
+import itertools
 import random
 import re
 import textwrap
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import functions as F
 
@@ -60,6 +62,19 @@ def test_licence_statements_are_told_from_prose(spark):
     assert [(r["doc_id"], r["paragraph"], r["family"]) for r in rows] == [(1, 3, "mit")]
 
 
+def test_other_licences_are_no_known_family(spark):
+    others = ["Licensed under the ISC License.", "Released under the zlib License.", "Licensed under the Acme Commercial License.", "Distributed under the terms of the Foo License 2.0.",
+              "Licensed under the Eclipse Public License, version 2.0.", "Use of this source code is governed by a Foo-style license.", "Released under the Boost Software License.",
+              "This file is subject to the Common Public License, version 1.0.", "SPDX-License-Identifier: ISC"]
+    known = {"mit": "Licensed under the MIT license", "apache": "Distributed under the Apache License, Version 2.0.", "gpl": "Licensed under the GNU General Public License, version 2."}
+    frame = spark.createDataFrame(list(enumerate([*others, *known.values(), None, ""])), "doc_id long, text string").withColumn("family", F.lit("clash"))
+    prose = ["The river was high that spring.", "Nobody came to the meeting, she said.", "In the evening all of them went home by the old road."]
+    model = licences.train(prose * 20)
+    rows = licences.licence_statements(frame, model).orderBy("doc_id").collect()
+    assert [(r["doc_id"], r["family"]) for r in rows] == [(len(others) + i, family) for i, family in enumerate(known)]
+    assert licences.licence_statements(frame.limit(0), model).count() == 0
+
+
 def test_wrapped_notices_and_licence_texts_are_found_whole(spark):
     prose = ["The river was high that spring.", "Nobody came to the meeting, she said.", "In the evening all of them went home by the old road."]
     notices = {
@@ -116,6 +131,79 @@ def test_field_adds_what_no_pattern_finds():
     assert not any(found[1][1].values()) and found[2][1]["email"] == [(5, 16)]
 
 
+# Made-up sentences that the field does not learn from, with fictional data in braces.
+HELD_OUT = """
+Please call {phone:555-0161} before noon.
+You can phone me at {phone:555-0127}, or come by.
+Her office number is {phone:(040) 555-0188} as far as I know.
+Dial {phone:0800 555 0141} for a taxi.
+My mobile is {phone:0170/5550136} now.
+Tel. {phone:555-0104}, ask for Maria.
+Fax {phone:030-5550172} or write a letter.
+We ring {phone:555.0129} every week.
+Mail {email:peter(at)example.org} about it.
+Contact {email:lena[at]example.net} if it breaks.
+Write to {email:sam@devbox} today.
+Ask {email:nora at example dot com} for the key.
+The email of Ben is {email:ben@intranet} since May.
+The server {ip:10.20.x.x} is blocked.
+His ip was {ip:192.168.12.x} last night.
+They moved host {ip:2001:db8::42} in March.
+My card {card:4000-99XX-XXXX-4321} was lost.
+The visa {card:5100-****-****-0077} expired.
+Call 1968 what you like, it was a wild year.
+They phone 12 people a day.
+In 1954 the number of 300 workers fell by half.
+A mobile home costs 45000 or more.
+The server of 2009 had 16 cores.
+Visa rules changed in 2011 and 2014.
+Write 20 lines on page 7.
+She wrote version 2.4.1 of the text.
+The card game of 1890 needs 52 cards.
+He was at home at 10:15 on 2020-03-01.
+Contact sports in 1996 drew 1,200 fans.
+Between 1939 and 1945 nobody rang the 8 bells.
+The host served 120 guests at 19:00.
+Order 4711 was sent to 3 shops.
+"""
+
+
+def test_field_on_sentences_it_has_not_seen():
+    found = expected = right = 0
+    for line in HELD_OUT.strip().splitlines():
+        text, gold = "", set()
+        for part in re.split(r"(\{[^}]*\})", line):
+            kind, _, value = part[1:-1].partition(":") if part.startswith("{") else ("", "", part)
+            if kind:
+                gold.add((kind, len(text), len(text) + len(value)))
+            text += value
+        spans = {(kind, *span) for kind, own in personal_data.find_spans([text])[0][1].items() for span in own}
+        found, expected, right = found + len(spans), expected + len(gold), right + len(spans & gold)
+    assert right / found >= 0.9 and right / expected >= 0.85
+
+
+def test_years_after_cue_words_and_spelled_out_addresses():
+    texts = ["call 1987 a good year", "phone 2019 was the year", "the ip address is 192.168.7.x", "anna(at)example.org", "x" * 70 + " call " + " " * 40 + "555-0123"]
+    kinds = [{k: [t[a:b] for a, b in v] for k, v in found.items() if v} for t, (_, found) in zip(texts, personal_data.find_spans(texts), strict=True)]
+    assert kinds == [{}, {}, {"ip": ["192.168.7.x"]}, {"email": ["anna(at)example.org"]}, {"phone": ["555-0123"]}]
+
+
+def test_viterbi_equals_all_paths():
+    rng = np.random.default_rng(3)
+    moves = rng.normal(size=(3, 3))
+    scores = [rng.normal(size=(n, 3)) for n in (1, 5, 3, 6, 1, 2)]
+    total = lambda own, path: sum(own[i, k] for i, k in enumerate(path)) + sum(moves[a, b] for a, b in zip(path, path[1:]))
+    for own, path in zip(scores, personal_data.viterbi(scores, moves), strict=True):
+        assert tuple(path) == max(itertools.product(range(3), repeat=len(own)), key=lambda p: total(own, p))
+
+
+def test_personal_data_of_odd_tables(spark):
+    docs = spark.createDataFrame([(1, None), (1, None), (None, "call 555-0123"), (2, "1 " * 30_000)], "doc_id long, text string").withColumn("spans", F.lit(3))
+    rows = personal_data.personal_spans(docs).collect()
+    assert sorted(r["spans"] for r in rows) == ["", "", "", "phone:5:13"]
+    assert personal_data.personal_spans(docs.limit(0)).count() == 0
+
+
 def test_masking_keeps_the_rest(spark):
     rows = spark.createDataFrame([(1, "é a@b.example, 192.0.2.7!"), (2, None), (3, "")], "doc_id long, text string")
     got = [r[0] for r in rows.orderBy("doc_id").select(personal_data.masked("text")).collect()]
