@@ -205,7 +205,7 @@ class Field:
     def _sum(self, make, word: str, other: str) -> np.ndarray:
         found = self._known.get((word, other))
         if found is None:
-            if len(self._known) > 100_000:
+            if len(self._known) > 20_000:
                 self._known.clear()
             rows = [self.weights[name] for name in make(word, other) if name in self.weights]
             found = self._known[word, other] = np.sum(rows, axis=0) if rows else np.zeros(len(LABELS))
@@ -358,7 +358,7 @@ def _joined(spans: dict[str, list[tuple[int, int]]]) -> str:
     return ",".join(f"{kind}:{a}:{b}" for kind in KINDS for a, b in spans[kind])
 
 
-def _batches(texts: pa.Array, limit: int = 4 << 20) -> Iterator[list[str]]:
+def _batches(texts: pa.Array, limit: int = 1 << 19) -> Iterator[list[str]]:
     part, size = [], 0
     for text in texts:
         part.append(text.as_py() or "")
