@@ -13,6 +13,7 @@ expand into all pairs:
 * a document with too many shingles that no other candidate has cannot reach
   the threshold with any of them, and drops out;
 * in each table group, all are first compared with its most typical member;
+* those unlike it are compared with a few more members of the largest part;
 * only groups that are then still in several parts compare the documents
   outside their largest part with the rest.
 """
@@ -23,7 +24,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from encore import storage
@@ -38,6 +39,9 @@ COLLECTION = 10
 #: Minima that make up a hash.
 ROWS = 3
 
+#: Members of a group's largest part that the documents outside it are compared with before all others.
+OTHERS = 16
+
 _SIGNATURE = "doc_id {}, n_shingles long, set_a long, set_b long, hashes array<long>"
 
 
@@ -107,6 +111,14 @@ def _first_equal(x: str, y: str, parts: range) -> Column:
     return F.coalesce(*[F.when(F.get(F.col(x), F.lit(i)) == F.get(F.col(y), F.lit(i)), F.lit(i)) for i in parts])
 
 
+def _split_groups(keys: DataFrame, names: DataFrame) -> DataFrame:
+    """The table groups that are still in several parts, with each document's part and the largest one."""
+    keys = keys.join(names.withColumnRenamed("node", "doc"), "doc", "left").withColumn("part", F.coalesce("component", "doc"))
+    parts = keys.groupBy("key", "part").agg(F.count(F.lit(1)).alias("n"))
+    largest = parts.groupBy("key").agg(F.max(F.struct("n", "part"))["part"].alias("largest"), F.count(F.lit(1)).alias("parts"))
+    return keys.join(largest.filter("parts > 1"), "key")
+
+
 def near_duplicates(docs: DataFrame, threshold: int = THRESHOLD, collection: int = COLLECTION) -> DataFrame:
     """(doc_id, n_shingles, component_id, kept) for every document.
 
@@ -143,10 +155,15 @@ def near_duplicates(docs: DataFrame, threshold: int = THRESHOLD, collection: int
     links = storage.checkpointed(_linked(stars, sets, threshold))
     names = components(links)
 
-    keys = keys.join(names.withColumnRenamed("node", "doc"), "doc", "left").withColumn("part", F.coalesce("component", "doc"))
-    parts = keys.groupBy("key", "part").agg(F.count(F.lit(1)).alias("n"))
-    largest = parts.groupBy("key").agg(F.max(F.struct("n", "part"))["part"].alias("largest"), F.count(F.lit(1)).alias("parts"))
-    split = keys.join(largest.filter("parts > 1"), "key").join(classes.select("doc", "hashes"), "doc")
+    # Whoever is unlike the most typical member is often like another one: try a few of the largest part.
+    split = _split_groups(keys, names)
+    order = Window.partitionBy("key").orderBy(F.xxhash64("doc"), "doc")
+    others = split.filter("part = largest").withColumn("_i", F.row_number().over(order)).filter(F.col("_i") <= OTHERS)
+    tried = split.filter("part != largest").select("key", F.col("doc").alias("b")).join(others.select("key", F.col("doc").alias("a")), "key")
+    links = links.union(storage.checkpointed(_linked(tried.select("a", "b").distinct(), sets, threshold)))
+    names = components(links)
+
+    split = _split_groups(keys, names).join(classes.select("doc", "hashes"), "doc")
     split = storage.checkpointed(split.select("key", "doc", "f", "s", "part", "largest", "n", "common", "hashes"))
     x, y = split.filter("part != largest").alias("x"), split.alias("y")
     # Two sets share at most what each has in common with any other candidate.
