@@ -118,5 +118,6 @@ def test_one_pass_gives_the_statistics_of_the_repaired_columns(spark, sf0001):
         assert means == pytest.approx(features.raw_means(parsed))
         expected = features.collect_feature_stats(features.impute_features(parsed, means))
         assert stats.n_rows == expected.n_rows and stats.mean == pytest.approx(expected.mean, rel=1e-12)
-        assert stats.sd == pytest.approx(expected.sd, rel=1e-9)
+        for f, sd in expected.sd.items():
+            assert stats.sd[f] == (None if sd is None else pytest.approx(sd, rel=1e-9))
     assert features.repaired_stats(parsed.limit(0))[1].n_rows == 0
