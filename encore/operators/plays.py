@@ -9,7 +9,7 @@ apply a per-partition group limit before the shuffle.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from encore.functions.timeutil import MICROS_PER_HOUR, MICROS_PER_SECOND, delay_micros, in_utc_year, utc_date
@@ -220,26 +220,46 @@ def listener_genre_mix(plays: DataFrame, catalog: DataFrame, year: int = 2025) -
     )
 
 
-def listening_sessions(plays: DataFrame, gap_minutes: int = 30) -> DataFrame:
-    """Per listener: number and mean length of listening sessions, and the longest one.
+def _slot(at: Column, gap_minutes: int) -> Column:
+    """Start of the clock slot, ``gap_minutes`` wide, that a time in microseconds falls into."""
+    return at - F.pmod(at, F.lit(gap_minutes * 60 * MICROS_PER_SECOND))
+
+
+def _session_slots(plays: DataFrame, gap_minutes: int) -> DataFrame:
+    """Clock slots with plays, each with its session and the listener's number of plays before it.
 
     A play ``gap_minutes`` or more after the previous one opens a session. Two
     plays in one clock slot of that width are always closer, so each slot is
     first summed up to one row. What is then ordered per listener grows with
     the time covered, not with the number of plays.
     """
-    width = F.lit(gap_minutes * 60 * MICROS_PER_SECOND)
     at = F.unix_micros("played_at")
-    slots = plays.groupBy("listener_id", (at - F.pmod(at, width)).alias("slot")).agg(
+    slots = plays.groupBy("listener_id", _slot(at, gap_minutes).alias("slot")).agg(
         F.min(at).alias("first"), F.max(at).alias("last"), F.count(F.lit(1)).alias("n")
     )
     in_order = Window.partitionBy("listener_id").orderBy("slot")
     gap = F.col("first") - F.lag("last").over(in_order)
-    opened = slots.withColumn("opens", F.when(gap < width, 0).otherwise(1))
-    sessions = (
-        opened.withColumn("session", F.sum("opens").over(in_order))
-        .groupBy("listener_id", "session")
-        .agg(F.min("first").alias("first"), (F.max("last") - F.min("first")).alias("length"), F.sum("n").alias("n"))
+    opened = slots.withColumn("opens", F.when(gap < gap_minutes * 60 * MICROS_PER_SECOND, 0).otherwise(1))
+    return opened.withColumns({"session": F.sum("opens").over(in_order), "before": F.sum("n").over(in_order) - F.col("n")})
+
+
+def plays_in_sessions(plays: DataFrame, gap_minutes: int = 30) -> DataFrame:
+    """(listener_id, session, place, track_id): every play with its session and its place among the listener's plays.
+
+    Plays are ordered by time, then ``play_id``. Only the plays of one clock
+    slot are sorted together, so a listener with very many plays is spread out.
+    """
+    slots = _session_slots(plays, gap_minutes).select("listener_id", "slot", "session", "before")
+    timed = plays.withColumn("slot", _slot(F.unix_micros("played_at"), gap_minutes))
+    within = Window.partitionBy("listener_id", "slot").orderBy("played_at", "play_id")
+    placed = timed.withColumn("within", F.row_number().over(within)).join(slots, ["listener_id", "slot"])
+    return placed.select("listener_id", "session", (F.col("before") + F.col("within")).alias("place"), "track_id")
+
+
+def listening_sessions(plays: DataFrame, gap_minutes: int = 30) -> DataFrame:
+    """Per listener: number and mean length of listening sessions, and the longest one."""
+    sessions = _session_slots(plays, gap_minutes).groupBy("listener_id", "session").agg(
+        F.min("first").alias("first"), (F.max("last") - F.min("first")).alias("length"), F.sum("n").alias("n")
     )
     longest = F.max_by(F.struct("first", "length", "n"), F.struct(F.col("length"), -F.col("first")))
     per_listener = sessions.groupBy("listener_id").agg(

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from encore import storage
 from encore.operators import clustering, evaluation, features, taste
 from encore.operators.cluster_counts import compare_cluster_counts
+from encore.operators.model_refresh import carry_labels, refreshed_clusters
 from encore.plans.common import FEATURE_NAMES, assigned_catalog, prepared_catalog, stored_model
 from encore.spec import DEFAULT_SPEC
 
@@ -61,11 +62,14 @@ def _label_expr(model: clustering.ClusterModel):
     return F.element_at(F.create_map(*pairs), F.col("cluster")) if pairs else F.lit(None).cast("string")
 
 
+def labelled_tracks(prepared: features.PreparedCatalog, model: clustering.ClusterModel) -> DataFrame:
+    """(track_id, track_name, cluster, label) of every catalog track."""
+    return assigned_catalog(prepared, model).select("track_id", "track_name", "cluster", _label_expr(model).alias("label"))
+
+
 def run_label_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every catalog track's assigned cluster with its stored display label."""
-    model = stored_model(spark, data_dir)
-    assigned = assigned_catalog(prepared_catalog(spark, data_dir), model)
-    return assigned.select("track_id", "track_name", "cluster", _label_expr(model).alias("label"))
+    return labelled_tracks(prepared_catalog(spark, data_dir), stored_model(spark, data_dir))
 
 
 def _sample(spark: SparkSession, data_dir: str) -> tuple[DataFrame, clustering.ClusterModel]:
@@ -165,3 +169,19 @@ def run_cluster_count_review(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fits of the catalog with 2 to 10 clusters, each with its quality, to check the choice of five."""
     scaled = clustering.scaled_vectors(prepared_catalog(spark, data_dir).zscored)
     return compare_cluster_counts(storage.checkpointed(scaled.select(vector_to_array("scaled_features").alias("v"))))
+
+
+def run_model_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Clusters refitted on the current catalog, each with the label of the stored one most like it.
+
+    The new model and each track's new cluster are written as tables.
+    """
+    out = storage.new_run_dir(spark, "model_refresh")
+    stored = stored_model(spark, data_dir)
+    prepared = prepared_catalog(spark, data_dir)
+    fitted = clustering.kmeans_fit(clustering.scaled_vectors(prepared.zscored), k=len(stored.ids))
+    model = carry_labels(fitted, stored)
+    storage.write_table(clustering.model_table(spark, model), f"{out}/model")
+    assigned = clustering.assign_clusters(prepared.zscored, model).withColumnRenamed("cluster", "new_cluster").drop("cosine")
+    both = clustering.assign_clusters(assigned, stored).select("track_id", F.col("new_cluster").alias("cluster"), F.col("cluster").alias("stored_cluster"))
+    return refreshed_clusters(storage.write_table(both, f"{out}/assignments"), model, stored)

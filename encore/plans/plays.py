@@ -7,8 +7,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from encore import storage
-from encore.functions.timeutil import in_utc_year
-from encore.operators import plays as ops
+from encore.functions.timeutil import in_utc_year, utc_date
+from encore.operators import audience, features, plays as ops, titles
+from encore.operators.companions import song_companions
+from encore.operators.session_runs import longest_runs, repeated_runs
+from encore.plans.common import FEATURE_NAMES
 from encore.sources.tables import catalog_scan, read_table
 
 
@@ -88,3 +91,36 @@ def run_listener_genre_mix(spark: SparkSession, data_dir: str) -> DataFrame:
 def run_listening_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each listener's sessions, split at pauses of 30 minutes, for a "your longest session" card."""
     return ops.listening_sessions(_plays(spark, data_dir))
+
+
+def run_session_patterns(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Runs of tracks that several sessions play in the same order, to build queues; written as a table."""
+    out = storage.new_run_dir(spark, "session_patterns")
+    runs = repeated_runs(ops.plays_in_sessions(_plays(spark, data_dir)), f"{out}/levels")
+    return storage.write_table(longest_runs(runs), f"{out}/runs")
+
+
+def run_artist_audience(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every artist's different listeners in the 28 days up to each date.
+
+    The sketches per artist and date are written as a table, from which
+    :func:`encore.operators.audience.audience_between` tells any other range.
+    """
+    plays = read_table(spark, data_dir, "plays")
+    out = storage.new_run_dir(spark, "artist_audience")
+    daily = storage.write_table(audience.daily_audience(plays, catalog_scan(spark, data_dir)), f"{out}/daily")
+    last = plays.agg(F.max(utc_date(F.col("played_at")))).first()[0]
+    return audience.rolling_audience(daily, last)
+
+
+def run_track_companions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every song, the 20 whose listeners overlap most with its own; written as a table."""
+    parsed = features.cast_features(catalog_scan(spark, data_dir))
+    songs = storage.checkpointed(titles.catalog_songs(parsed, FEATURE_NAMES).drop("genres"))
+    tracks = songs.select("song_id", F.explode("track_ids").alias("track_id"))
+    played = read_table(spark, data_dir, "plays").select("listener_id", "track_id").distinct()
+    near = song_companions(played.join(tracks, "track_id").select("listener_id", "song_id").distinct())
+    names = songs.select(F.col("song_id").alias("companion_id"), "track_name", "artist_name")
+    named = near.join(names, "companion_id").select(
+        "song_id", "rank", "companion_id", "track_name", "artist_name", "n_shared", "likeness")
+    return storage.write_table(named, f"{storage.new_run_dir(spark, 'track_companions')}/companions")

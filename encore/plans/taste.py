@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from encore import storage
 from encore.operators import features, matching, plays as play_ops, taste, titles
 from encore.operators.clustering import ClusterModel
+from encore.operators.label_history import document_versions, version_at_play
 from encore.operators.nearest import nearest_songs
 from encore.operators.year_review import year_review
 from encore.plans.catalog import prepare_and_write
@@ -22,8 +23,9 @@ from encore.plans.common import (
     stored_model,
     weighted_report,
 )
-from encore.plans.model import run_label_clusters, train_and_write
+from encore.plans.model import labelled_tracks, run_label_clusters, train_and_write
 from encore.plans.plays import plays_of_year
+from encore.sources import payloads
 from encore.sources.tables import catalog_scan, read_table
 from encore.storage import checkpointed
 
@@ -172,3 +174,23 @@ def run_track_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
 
     near = nearest_songs(profiles.filter(nonzero), named, known)
     return near.join(songs, "song_id").select("listener_id", "rank", "song_id", "track_name", "artist_name", "cosine")
+
+
+def run_label_at_play(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every play with the taste label its listener had at that moment and the track's own label; written as a table.
+
+    Each version of a listener's document is scored as if it were a listener.
+    """
+    prepared, model = prepared_catalog(spark, data_dir), stored_model(spark, data_dir)
+    accepted, _ = payloads.snapshot_ingest(read_table(spark, data_dir, "listener_payloads"))
+    versions = checkpointed(document_versions(read_table(spark, data_dir, "listener_docs"), accepted))
+    as_listeners = versions.select(F.col("version").alias("listener_id"), F.lit(None).cast("string").alias("email"), "top_tracks")
+    scored = score_listeners(spark, data_dir, model, prepared, as_listeners).scored
+    labels = scored.select(F.col("listener_id").alias("version"), F.col("dominant.label").alias("label"))
+    labelled = checkpointed(versions.drop("top_tracks").join(labels, "version", "left"))
+
+    plays = play_ops.plays_dedup(read_table(spark, data_dir, "plays"))
+    tracks = labelled_tracks(prepared, model).select("track_id", F.col("label").alias("track_label"))
+    rows = version_at_play(plays, labelled).join(tracks, "track_id", "left").select(
+        "play_id", "listener_id", "played_at", "version_at", "taste_label", "track_label")
+    return storage.write_table(rows, f"{storage.new_run_dir(spark, 'label_at_play')}/plays")
