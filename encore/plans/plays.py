@@ -10,6 +10,7 @@ from encore import storage
 from encore.functions.timeutil import in_utc_year, utc_date
 from encore.operators import audience, features, plays as ops, titles
 from encore.operators.companions import song_companions
+from encore.operators.listening_model import fit_vectors, suitable_songs
 from encore.operators.session_runs import longest_runs, repeated_runs
 from encore.plans.common import FEATURE_NAMES
 from encore.sources.tables import catalog_scan, read_table
@@ -113,14 +114,39 @@ def run_artist_audience(spark: SparkSession, data_dir: str) -> DataFrame:
     return audience.rolling_audience(daily, last)
 
 
-def run_track_companions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """For every song, the 20 whose listeners overlap most with its own; written as a table."""
+def _songs(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
+    """The songs of the catalog, and (song_id, track_id) of all their catalog rows."""
     parsed = features.cast_features(catalog_scan(spark, data_dir))
     songs = storage.checkpointed(titles.catalog_songs(parsed, FEATURE_NAMES).drop("genres"))
-    tracks = songs.select("song_id", F.explode("track_ids").alias("track_id"))
+    return songs, songs.select("song_id", F.explode("track_ids").alias("track_id"))
+
+
+def run_track_companions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every song, the 20 whose listeners overlap most with its own; written as a table."""
+    songs, tracks = _songs(spark, data_dir)
     played = read_table(spark, data_dir, "plays").select("listener_id", "track_id").distinct()
     near = song_companions(played.join(tracks, "track_id").select("listener_id", "song_id").distinct())
     names = songs.select(F.col("song_id").alias("companion_id"), "track_name", "artist_name")
     named = near.join(names, "companion_id").select(
         "song_id", "rank", "companion_id", "track_name", "artist_name", "n_shared", "likeness")
     return storage.write_table(named, f"{storage.new_run_dir(spark, 'track_companions')}/companions")
+
+
+def run_shared_listening_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A vector for every listener and played song, learned from who plays what, and 20 new songs for each listener.
+
+    Vectors and recommendations are written as tables.
+    """
+    out = storage.new_run_dir(spark, "shared_listening_model")
+    _, tracks = _songs(spark, data_dir)
+    played = ops.track_counts(_plays(spark, data_dir)).join(tracks, "track_id")
+    counts = storage.checkpointed(played.groupBy("listener_id", "song_id").agg(F.sum("n_plays").alias("n")))
+    listeners, songs = fit_vectors(counts)
+    vectors = listeners.select(F.lit("listener").alias("kind"), F.col("listener_id").alias("id"), "vector").unionByName(
+        songs.select(F.lit("song").alias("kind"), F.col("song_id").cast("string").alias("id"), "vector"))
+    vectors = storage.write_table(vectors, f"{out}/vectors")
+    suited = storage.write_table(suitable_songs(listeners, songs, counts.drop("n")), f"{out}/recommendations")
+    in_order = F.transform(F.array_sort(F.collect_list(F.struct("rank", "song_id"))), lambda x: x["song_id"])
+    lists = suited.groupBy(F.lit("listener").alias("kind"), F.col("listener_id").alias("id")).agg(in_order.alias("song_ids"))
+    none = F.when(F.col("kind") == "listener", F.array().cast("array<bigint>"))
+    return vectors.join(lists, ["kind", "id"], "left").select("kind", "id", "vector", F.coalesce("song_ids", none).alias("song_ids"))
