@@ -4,9 +4,10 @@ from __future__ import annotations
 
 import random
 
+import numpy as np
 import pytest
 
-from encore.functions.similarity import lcs_length_table
+from encore.functions.similarity import lcs_length_table, lcs_of_pairs, letter_masks
 from encore.operators import matching, titles
 from encore.sources.schemas import CATALOG_RAW, LISTENERS
 from encore.spec import FEATURES
@@ -78,6 +79,37 @@ def test_pruned_fuzzy_join_equals_brute_force(spark, seed, block, monkeypatch):
             assert got[cand][1] == pytest.approx(want[1])
 
 
+def test_rows_are_repeated_for_few_blocks(spark, monkeypatch):
+    """A title is sent to one group per band and large block, not to one for every thousand titles of the other side."""
+    rows = spark.sparkContext.accumulator(0)
+    search = matching._best_of_blocks
+
+    def counted(threshold):
+        best = search(threshold)
+
+        def count(candidates, dictionary):
+            rows.add(len(candidates) + len(dictionary))
+            return best(candidates, dictionary)
+
+        return count
+
+    monkeypatch.setattr(matching, "_best_of_blocks", counted)
+    titles_of = spark.range(6000).selectExpr("substr(sha2(cast(id as string), 256), 1, 14) AS title_key")
+    asked = spark.range(6000).selectExpr("substr(sha2(concat('other', id), 256), 1, 14) AS title_key")
+    matching.best_fuzzy_keys(asked, titles_of).collect()
+    assert 0 < rows.value <= 2 * 12000
+
+
+def test_many_pairs_equal_single_comparisons():
+    rng = np.random.default_rng(5)
+    for m, n in ((3, 9), (64, 50), (65, 80), (200, 130)):
+        a, b = rng.integers(0, 4, (20, m)), rng.integers(0, 4, (30, n))
+        i, j = rng.integers(0, 20, 50), rng.integers(0, 30, 50)
+        got = lcs_of_pairs(letter_masks(a, 4), i, b, j)
+        text = ["".join("abcd"[x] for x in row) for row in (*a, *b)]
+        assert got.tolist() == [lcs_length_table(text[x], text[20 + y]) for x, y in zip(i, j, strict=True)]
+
+
 def _catalog(spark, names):
     rows = [(i, n, "artist", "pop", *["0.5"] * len(FEATURES)) for i, n in enumerate(names)]
     return spark.createDataFrame(rows, CATALOG_RAW)
