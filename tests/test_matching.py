@@ -110,6 +110,40 @@ def test_many_pairs_equal_single_comparisons():
         assert got.tolist() == [lcs_length_table(text[x], text[20 + y]) for x, y in zip(i, j, strict=True)]
 
 
+def test_letters_far_apart_are_skipped_only_where_they_cannot_matter():
+    rng = np.random.default_rng(6)
+    a = rng.integers(0, 4, (20, 300))
+    b = np.array([np.delete(row, rng.choice(300, 40, replace=False)) for row in a])
+    same, full = np.arange(20), lcs_of_pairs(letter_masks(a, 4), np.arange(20), b, np.arange(20))
+    assert full.tolist() == [260] * 20
+    assert lcs_of_pairs(letter_masks(a, 4), same, b, same, 40).tolist() == full.tolist()
+    other = np.roll(same, 1)
+    assert (lcs_of_pairs(letter_masks(a, 4), same, b, other, 40) <= lcs_of_pairs(letter_masks(a, 4), same, b, other)).all()
+
+
+def test_long_titles_are_compared_in_smaller_groups(spark, monkeypatch):
+    """One comparison of long titles takes long, so their groups must not hold as many as those of short ones."""
+    pairs = spark.sparkContext.accumulator(0)
+    search = matching._best_of_blocks
+
+    def counted(threshold):
+        best = search(threshold)
+
+        def count(candidates, dictionary):
+            pairs.add(len(candidates) * len(dictionary))
+            assert len(candidates) <= 60 and len(dictionary) <= 60
+            return best(candidates, dictionary)
+
+        return count
+
+    monkeypatch.setattr(matching, "BLOCK", 640)
+    monkeypatch.setattr(matching, "_best_of_blocks", counted)
+    long = "concat_ws('', transform(sequence(1, 4), i -> sha2(concat('{}', id, ' ', i), 256))) AS title_key"
+    asked, offered = (spark.range(100).selectExpr(long.format(side)) for side in ("asked", "offered"))
+    assert matching.best_fuzzy_keys(asked, offered).count() == 0
+    assert pairs.value >= 100 * 100
+
+
 def _catalog(spark, names):
     rows = [(i, n, "artist", "pop", *["0.5"] * len(FEATURES)) for i, n in enumerate(names)]
     return spark.createDataFrame(rows, CATALOG_RAW)
