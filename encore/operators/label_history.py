@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from encore.functions.timeutil import utc_date
+from encore.operators.plays import plays_dedup
 
 VERSION = "struct<at: timestamp, has_id: boolean, id: bigint, label: string>"
 
@@ -26,27 +27,30 @@ def document_versions(docs: DataFrame, snapshots: DataFrame) -> DataFrame:
 
 
 def version_at_play(plays: DataFrame, versions: DataFrame) -> DataFrame:
-    """Add ``version_at`` and ``taste_label`` of the listener's latest version at or before each play.
+    """Every distinct play with ``version_at`` and ``taste_label`` of the listener's latest version at or before it.
 
-    ``versions`` has (listener_id, at, has_id, id, label). Plays meet the versions
-    of their own UTC date, and the last one of earlier dates is carried over to
-    each date. So at most one listener's date is ordered together, not all of
-    the plays of a very active one.
+    ``plays`` may hold repeated deliveries. ``versions`` has (listener_id, at,
+    has_id, id, label). Plays meet the versions of their own UTC date, and the
+    last one of earlier dates is carried over to each date with plays. So at most
+    one listener's date is ordered together, not all of the plays of a very active one.
     """
     version = F.struct("at", "has_id", "id", "label").cast(VERSION).alias("version")
     changes = versions.select("listener_id", utc_date(F.col("at")).alias("day"), version)
-    timed = plays.withColumn("day", utc_date(F.col("played_at")))
-    dates = timed.select("listener_id", "day", F.lit(None).cast(VERSION).alias("version")).distinct().unionByName(changes)
-    latest = dates.groupBy("listener_id", "day").agg(F.max("version").alias("version"))
-    earlier = Window.partitionBy("listener_id").orderBy("day").rowsBetween(Window.unboundedPreceding, -1)
-    carried = latest.withColumn("version", F.last("version", ignorenulls=True).over(earlier)).filter(F.col("version").isNotNull())
-
-    # A version counts for plays at its own time, so it comes before them.
-    known = carried.unionByName(changes).select("listener_id", "day", F.col("version.at").alias("at"), F.lit(False).alias("is_play"), "version")
-    play = F.struct("play_id", "track_id", "played_at").alias("play")
-    asked = timed.select("listener_id", "day", F.col("played_at").alias("at"), F.lit(True).alias("is_play"), play)
-    so_far = Window.partitionBy("listener_id", "day").orderBy("at", "is_play", "version").rowsBetween(Window.unboundedPreceding, 0)
+    asked = plays.select("listener_id", utc_date(F.col("played_at")).alias("day"), F.col("played_at").alias("at"), "play_id", "track_id")
+
+    # A date counts its own versions below, so its row comes before them here.
+    dates = asked.select("listener_id", "day").distinct().withColumn("version", F.lit(None).cast(VERSION))
+    last_of_date = changes.groupBy("listener_id", "day").agg(F.max("version").alias("version"))
+    earlier = Window.partitionBy("listener_id").orderBy("day", "version").rowsBetween(Window.unboundedPreceding, 0)
+    carried = dates.unionByName(last_of_date).select(
+        "listener_id", "day", F.col("version").isNull().alias("is_date"), F.last("version", ignorenulls=True).over(earlier).alias("version"))
+    carried = carried.filter(F.col("is_date") & F.col("version").isNotNull()).drop("is_date")
+
+    # A version counts for plays at its own time: without a play_id, it comes before them.
+    known = carried.unionByName(changes).select("listener_id", "day", F.col("version.at").alias("at"), "version")
+    so_far = Window.partitionBy("listener_id", "day").orderBy("at", "play_id", "version").rowsBetween(Window.unboundedPreceding, 0)
     rows = known.unionByName(asked, allowMissingColumns=True).withColumn("version", F.last("version", ignorenulls=True).over(so_far))
-    return rows.filter("is_play").select(
-        "play.play_id", "listener_id", "play.track_id", "play.played_at", F.col("version.at").alias("version_at"),
+    # The window leaves copies of a play next to each other, in the order of these columns.
+    return plays_dedup(rows.filter("play_id IS NOT NULL"), "listener_id", "day", "at").select(
+        "play_id", "listener_id", "track_id", F.col("at").alias("played_at"), F.col("version.at").alias("version_at"),
         F.col("version.label").alias("taste_label"))

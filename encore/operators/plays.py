@@ -16,9 +16,13 @@ from encore.functions.timeutil import MICROS_PER_HOUR, MICROS_PER_SECOND, delay_
 from encore.spec import LIST_LIMIT
 
 
-def plays_dedup(plays: DataFrame) -> DataFrame:
-    """One row per distinct ``play_id`` with all its columns."""
-    return plays.dropDuplicates(["play_id"])
+def plays_dedup(plays: DataFrame, *within: str) -> DataFrame:
+    """One row per distinct ``play_id`` with all its columns.
+
+    Copies of a play are identical, so they also agree in the columns
+    ``within``. Naming those by which rows already lie together saves a shuffle.
+    """
+    return plays.dropDuplicates([*within, "play_id"])
 
 
 def track_counts(plays: DataFrame) -> DataFrame:

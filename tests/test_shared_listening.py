@@ -123,6 +123,29 @@ def test_plays_take_the_latest_version_by_then(spark):
     assert sorted(tuple(r) for r in found.selectExpr("play_id", "unix_seconds(version_at)", "taste_label").collect()) == expected
 
 
+def _labels_at_play(spark, log):
+    versions = [("ann", START, True, 1, "calm"), ("ann", START + timedelta(days=3), True, 2, None), ("bo", START + timedelta(days=9), False, None, "loud")]
+    return label_history.version_at_play(
+        spark.createDataFrame(log, "play_id long, listener_id string, track_id long, played_at timestamp"),
+        spark.createDataFrame(versions, "listener_id string, at timestamp, has_id boolean, id long, label string"))
+
+
+def test_a_play_that_was_delivered_again_gets_one_label(spark):
+    log = [(1, "ann", 7, START), (2, "ann", None, START), (3, "ann", 7, START + timedelta(days=2)), (4, "ann", 7, START + timedelta(days=4)),
+           (5, "bo", 7, START), (6, "cy", 7, START)]
+    found = _labels_at_play(spark, log + log[::-1] + log[:1]).select("play_id", "track_id", "taste_label").collect()
+    assert sorted(map(tuple, found)) == [(1, 7, "calm"), (2, None, "calm"), (3, 7, "calm"), (4, 7, None), (5, 7, None), (6, 7, None)]
+    assert _labels_at_play(spark, []).count() == 0
+
+
+def test_labels_at_play_shuffle_whole_plays_once(spark):
+    found = _labels_at_play(spark, [(1, "ann", 7, START)])
+    plan = found._jdf.queryExecution().executedPlan().toString()
+    assert "hashpartitioning(play_id" not in plan
+    # Dates of plays, the versions of a date, both by listener, and plays with their versions.
+    assert plan.count("Exchange hashpartitioning") == 4
+
+
 @pytest.mark.parametrize("n", [1, 2, 5, 6])
 def test_labels_are_paired_for_the_highest_sum(n):
     rng = np.random.default_rng(n)
