Session runs: shuffle the plays once and start from pairs of tracks (session_patterns)

Symptom: session_patterns wrote 861 MB of shuffle data for 0.05 GB of input.
Evidence: plays were deduplicated twice and dealt out again by clock slot; then single tracks were counted and joined back, which left out 6,865 of 1,790,895 plays, and the rest was joined with itself to find each next track.
Fix: sessions and places come from one shuffle of the raw log, where copies of a play lie together; each play also gets the next track of its session, so counting starts with pairs.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 761 -> 392 s, shuffle 9.41 -> 2.23 GB, spill 0.00 -> 0.00 GB, read 0.68 -> 0.37 GB, longest task 6 -> 8 s, peak JVM execution memory of a task 470 -> 201 MB; at 6 GB of input CPU 3025 -> 1475 s, shuffle 58.04 -> 14.65 GB, spill 0.00 -> 0.00 GB, read 4.12 -> 2.23 GB, longest task 7 -> 7 s, peak JVM execution memory of a task 369 -> 336 MB; with hot keys, at 1 GB of input CPU 692 -> 442 s, shuffle 8.23 -> 2.05 GB, spill 0.00 -> 0.00 GB, read 0.60 -> 0.33 GB, longest task 5 -> 8 s, peak JVM execution memory of a task 537 -> 218 MB.

@@ -241,6 +241,11 @@ def _session_slots(plays: DataFrame, gap_minutes: int) -> DataFrame:
     slots = plays.groupBy("listener_id", _slot(at, gap_minutes).alias("slot")).agg(
         F.min(at).alias("first"), F.max(at).alias("last"), F.count(F.lit(1)).alias("n")
     )
+    return _number_sessions(slots, gap_minutes)
+
+
+def _number_sessions(slots: DataFrame, gap_minutes: int) -> DataFrame:
+    """Add ``session`` and ``before`` to clock slots that have the time of their ``first`` and ``last`` play and their number ``n``."""
     in_order = Window.partitionBy("listener_id").orderBy("slot")
     gap = F.col("first") - F.lag("last").over(in_order)
     opened = slots.withColumn("opens", F.when(gap < gap_minutes * 60 * MICROS_PER_SECOND, 0).otherwise(1))
@@ -248,16 +253,33 @@ def _session_slots(plays: DataFrame, gap_minutes: int) -> DataFrame:
 
 
 def plays_in_sessions(plays: DataFrame, gap_minutes: int = 30) -> DataFrame:
-    """(listener_id, session, place, track_id): every play with its session and its place among the listener's plays.
+    """(listener_id, session, place, track_id, next_track_id): every distinct play with its session and its place among the listener's plays.
 
-    Plays are ordered by time, then ``play_id``. Only the plays of one clock
-    slot are sorted together, so a listener with very many plays is spread out.
+    ``plays`` may hold repeated deliveries. Plays are ordered by time, then
+    ``play_id``; ``next_track_id`` is the track of the session's next play. Only
+    the plays of one clock slot are sorted together, so a listener with very many
+    plays is spread out.
     """
-    slots = _session_slots(plays, gap_minutes).select("listener_id", "slot", "session", "before")
-    timed = plays.withColumn("slot", _slot(F.unix_micros("played_at"), gap_minutes))
-    within = Window.partitionBy("listener_id", "slot").orderBy("played_at", "play_id")
-    placed = timed.withColumn("within", F.row_number().over(within)).join(slots, ["listener_id", "slot"])
-    return placed.select("listener_id", "session", (F.col("before") + F.col("within")).alias("place"), "track_id")
+    slot = _slot(F.unix_micros("played_at"), gap_minutes).alias("slot")
+    in_slot = Window.partitionBy("listener_id", "slot").orderBy("played_at", "play_id")
+    # With the filter of the join below, both its sides read the same shuffled plays.
+    timed = plays.select("listener_id", slot, "played_at", "play_id", "track_id").filter("listener_id IS NOT NULL AND slot IS NOT NULL")
+    # Copies of a play share a rank and lie next to each other, in the order of these columns.
+    ranked = timed.withColumn("within", F.dense_rank().over(in_slot)).withColumn("track", F.struct("track_id")).drop("track_id")
+    placed = plays_dedup(ranked, "listener_id", "slot", "played_at").withColumns({
+        "opening": F.first(F.struct("played_at", "track")).over(in_slot), "next": F.lead("track").over(in_slot)})
+
+    # The last play of a slot tells how many there are; the next one is in a later slot.
+    slots = placed.filter("next IS NULL").select(
+        "listener_id", "slot", F.unix_micros("opening.played_at").alias("first"), F.unix_micros("played_at").alias("last"),
+        F.col("within").alias("n"), "opening.track")
+    later = Window.partitionBy("listener_id").orderBy("slot")
+    goes_on = F.lead("session").over(later) == F.col("session")
+    slots = _number_sessions(slots, gap_minutes).select(
+        "listener_id", "slot", "session", "before", F.when(goes_on, F.lead("track").over(later)).alias("next_slot"))
+    return placed.join(slots, ["listener_id", "slot"]).select(
+        "listener_id", "session", (F.col("before") + F.col("within")).alias("place"), "track.track_id",
+        F.coalesce("next", "next_slot")["track_id"].alias("next_track_id"))
 
 
 def listening_sessions(plays: DataFrame, gap_minutes: int = 30) -> DataFrame:

@@ -1,6 +1,6 @@
 """Runs of tracks that several listening sessions play in the same order.
 
-Runs grow by one track a level. Only places where a repeated run starts and
+Runs grow by one track a level, from pairs of tracks on. Only places where a repeated run starts and
 another one starts right behind it can hold a longer one, so the rows shrink
 from level to level. There are as many levels as the longest repeated run has
 tracks.
@@ -33,21 +33,21 @@ def _grown(starts: DataFrame) -> DataFrame:
 def repeated_runs(placed: DataFrame, levels_dir: str) -> DataFrame:
     """(track_ids, n_sessions, n_listeners) of every run of two or more tracks in two or more sessions.
 
-    ``placed`` has (listener_id, session, place, track_id); a null track ends a
-    run. Each level is written to a folder of its own below ``levels_dir``.
+    ``placed`` has (listener_id, session, place, track_id, next_track_id); a null
+    track ends a run. Each level is written to a folder of its own below ``levels_dir``.
     """
     spark = placed.sparkSession
-    known = placed.filter(F.col("track_id").isNotNull())
-    starts = checkpointed(known.select("listener_id", "session", "place", F.array("track_id").alias("track_ids")))
-    repeated, length = _repeated(starts), 1
+    pairs = placed.filter("track_id IS NOT NULL AND next_track_id IS NOT NULL")
+    starts = checkpointed(pairs.select("listener_id", "session", "place", F.array("track_id", "next_track_id").alias("track_ids")))
+    length = 2
     while True:
-        starts = checkpointed(_grown(starts.join(repeated, "track_ids", "left_semi")))
-        length += 1
         path = f"{levels_dir}/length={length}"
         _repeated(starts).write.parquet(path)
         repeated = spark.read.schema(RUNS).parquet(path)
         if repeated.isEmpty():
             return spark.read.schema(RUNS).parquet(*[f"{levels_dir}/length={n}" for n in range(2, length + 1)])
+        starts = checkpointed(_grown(starts.join(repeated, "track_ids", "left_semi")))
+        length += 1
 
 
 def longest_runs(runs: DataFrame) -> DataFrame:

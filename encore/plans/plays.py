@@ -97,7 +97,7 @@ def run_listening_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
 def run_session_patterns(spark: SparkSession, data_dir: str) -> DataFrame:
     """Runs of tracks that several sessions play in the same order, to build queues; written as a table."""
     out = storage.new_run_dir(spark, "session_patterns")
-    runs = repeated_runs(ops.plays_in_sessions(_plays(spark, data_dir)), f"{out}/levels")
+    runs = repeated_runs(ops.plays_in_sessions(read_table(spark, data_dir, "plays")), f"{out}/levels")
     return storage.write_table(longest_runs(runs), f"{out}/runs")
 
 

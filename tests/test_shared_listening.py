@@ -15,14 +15,14 @@ from encore.operators.clustering import ClusterModel
 START = datetime(2025, 3, 1, tzinfo=timezone.utc)
 
 
-def _runs(spark, scratch, sessions):
-    """Runs found in ``sessions``: (listener, tracks), each a day after the one before."""
+def _runs(spark, scratch, sessions, deliveries=1):
+    """Runs found in ``sessions``: (listener, tracks), each a day after the one before; all plays come ``deliveries`` times."""
     log, play_id = [], 0
     for day, (listener, tracks) in enumerate(sessions):
         for minute, track in enumerate(tracks):
             play_id += 1
             log.append((play_id, listener, track, START + timedelta(days=day, minutes=7 * (minute // 2))))
-    rows = spark.createDataFrame(log[::-1], "play_id long, listener_id string, track_id long, played_at timestamp")
+    rows = spark.createDataFrame(log[::-1] * deliveries, "play_id long, listener_id string, track_id long, played_at timestamp")
     found = session_runs.longest_runs(session_runs.repeated_runs(plays.plays_in_sessions(rows), f"{scratch}/levels"))
     return sorted(tuple(r) for r in found.collect())
 
@@ -53,6 +53,21 @@ def test_session_runs_equal_brute_force(spark, scratch):
     assert _runs(spark, scratch, sessions) == _expected_runs(sessions)
 
 
+def test_repeated_deliveries_change_no_session_run(spark, scratch):
+    sessions = [("ann", [1, 1, 2, 3, 4, 5, 6, 7, 8, 9, 1]), ("bo", [1, 2, 3, 4, 5, 6, None, 8, 9, 1]), ("ann", [5]), ("cy", [8, 9])]
+    assert _runs(spark, scratch, sessions, deliveries=3) == _expected_runs(sessions)
+
+
+def test_each_play_knows_the_next_one_of_its_session(spark):
+    minutes = {1: 0, 2: 29, 3: 31, 4: 59, 5: 89, 6: 89, 7: 150}
+    log = [(i, "ann", None if i == 3 else i * 10, START + timedelta(minutes=m)) for i, m in minutes.items()]
+    rows = spark.createDataFrame(log * 2, "play_id long, listener_id string, track_id long, played_at timestamp")
+    found = plays.plays_in_sessions(rows)
+    assert sorted(map(tuple, found.select("place", "session", "track_id", "next_track_id").collect())) == [
+        (1, 1, 10, 20), (2, 1, 20, None), (3, 1, None, 40), (4, 1, 40, None), (5, 2, 50, 60), (6, 2, 60, None), (7, 3, 70, None)]
+    assert "hashpartitioning(play_id" not in found._jdf.queryExecution().executedPlan().toString()
+
+
 def test_no_repeated_run_gives_no_rows(spark, scratch):
     assert _runs(spark, scratch, [("ann", [1, 2]), ("ann", [2, 1]), ("bo", [None, None])]) == []
 
