@@ -46,6 +46,16 @@ def test_rank_and_dominant_follow_signed_and_absolute_order(spark):
     assert row["dominant"]["cluster"] == 0
 
 
+def test_affinity_rows_compute_affinities_once_for_every_listener(spark):
+    model = _basis_model()
+    profiles = _profiles(spark, {"L": [0.7] * D, "zero": [0.0] * D}).unionByName(
+        spark.range(1).select(F.lit("null").alias("listener_id"), *[F.lit(None).cast("double").alias(f) for f in FEATURES]))
+    rows = taste.affinity_rows(taste.score_profiles(profiles, model, {c: 1.0 for c in model.ids}), "listener_id")
+    found = {(r["listener_id"], r["cluster"]): r["cosine"] for r in rows.collect()}
+    assert len(found) == 15 and all(found[who, c] == 0 for who in ("zero", "null") for c in model.ids)
+    assert "Filter" not in rows._jdf.queryExecution().optimizedPlan().toString()
+
+
 def test_tiers_and_percent_are_strict(spark):
     scored = spark.createDataFrame(
         [("L", [(1, 1, "b", -0.8, -0.8), (2, 0, "a", 0.7, 0.7), (3, 2, "c", 0.4, 0.4), (4, 3, "d", 0.2, 0.2),
