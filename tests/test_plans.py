@@ -10,6 +10,7 @@ from encore.functions.timeutil import in_utc_year
 from encore.operators import plays as play_ops
 from encore.operators import taste
 from encore.operators.clustering import ClusterModel
+from encore.plans.common import listener_matches
 from encore.sources.tables import read_table
 from encore.spec import FEATURES
 
@@ -32,6 +33,11 @@ def test_year_filter_reaches_the_parquet_scan(spark, sf001):
     assert "ReadSchema: struct<play_id:bigint,played_at:timestamp>" in plan
 
 
+def test_title_matches_do_not_normalise_the_catalog_again(spark, sf0001):
+    found = listener_matches(spark, sf0001)
+    assert not [f for df in (found.distinct, found.dictionary) for f in df.inputFiles() if "track_catalog" in f]
+
+
 def _profiles(spark, n: int):
     rows = [(f"L{i}", *[float((i * 7 + j) % 5 - 2) for j in range(len(FEATURES))]) for i in range(n)]
     return spark.createDataFrame(rows, "listener_id string, " + ", ".join(f"{f} double" for f in FEATURES))
